@@ -39,10 +39,10 @@ def clean_candidates(locus_genes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def annotate_candidates(candidates: DataFrame, counts: DataFrame) -> DataFrame:
-    """Attach both network counts (0 for genes outside the network)."""
-    return (candidates.join(counts, "Gene", "left")
-            .select(*LOCUS_GENE_COLUMNS,
+def annotate_candidates(candidates: DataFrame, counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Attach both network counts (0 for genes outside the network), matching on ``by`` too."""
+    return (candidates.join(counts, [*by, "Gene"], "left")
+            .select(*by, *LOCUS_GENE_COLUMNS,
                     F.coalesce("direct_PPI_count", F.lit(0).cast("long")).alias("direct_PPI_count"),
                     F.coalesce("secondary_PPI_count", F.lit(0).cast("long")).alias("secondary_PPI_count")))
 
@@ -52,13 +52,15 @@ def scaled_score(c: str = "RF_Score") -> F.Column:
     return F.round(F.col(c) * F.lit(float(SCORE_SCALE))).try_cast("decimal(38,0)")
 
 
-def locus_statistics(candidates: DataFrame, with_members: bool = True) -> DataFrame:
+def locus_statistics(candidates: DataFrame, with_members: bool = True,
+                     by: tuple[str, ...] = ()) -> DataFrame:
     """One row per locus key: row and score counts, mean, spread, gap to top, members.
 
     Mean, variance, SD and IQR skip missing scores; the mean gap to the top is
     NULL when any score of the locus is missing or the locus has one row.
     Quartiles are exact with linear interpolation; ``percentile`` keeps a
     value -> count map, which stays small for scores of limited precision.
+    ``by`` names extra key columns that split the input into independent runs.
     """
     x = F.col("RF_Score")
     v = scaled_score()
@@ -77,7 +79,7 @@ def locus_statistics(candidates: DataFrame, with_members: bool = True) -> DataFr
     ]
     if with_members:
         aggs.append(F.array_join(F.array_sort(F.collect_list("Gene")), ", ").alias("LocusGenes"))
-    stats = with_locus_key(candidates).groupBy(*LOCUS_KEY).agg(*aggs)
+    stats = with_locus_key(candidates).groupBy(*by, *LOCUS_KEY).agg(*aggs)
     # Mean and spread from the exact integer sums: one rounding per step, the
     # same in every engine and independent of summation order.  The double
     # aggregates above remain the fallback when the integers overflow.

@@ -113,3 +113,27 @@ def network_from_tables(gene_list: DataFrame, aliases: DataFrame, links: DataFra
     """Raw tables -> ``(Gene, neighbour)`` pairs."""
     mapping = map_genes(listed_genes(gene_list), aliases)
     return interactor_pairs(links, mapping, min_evidence)
+
+
+def links_by_level(links: DataFrame, levels: tuple[int, ...]) -> DataFrame:
+    """Kept links once per evidence level they pass, tagged ``min_evidence``.
+
+    Level 0 means no threshold.  One scan of the link table serves every level.
+    """
+    best = F.when(F.col("coexpression").isNotNull() & F.col("experiments").isNotNull()
+                  & F.col("database").isNotNull(),
+                  F.greatest("coexpression", "experiments", "database"))
+    passing = F.filter(F.array(*[F.lit(int(v)) for v in levels]),
+                       lambda t: (t == 0) | F.coalesce(best >= t, F.lit(False)))
+    return network_links(links).select("*", F.explode(passing).alias("min_evidence"))
+
+
+def pairs_by_level(level_links: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``(min_evidence, Gene, neighbour)`` from :func:`links_by_level` rows."""
+    m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("g1"))
+    m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
+    ends = (level_links.select("min_evidence", "protein1", "protein2")
+            .join(m1, "protein1").join(m2, "protein2").select("min_evidence", "g1", "g2"))
+    both = ends.select("min_evidence", F.col("g1").alias("Gene"), F.col("g2").alias("neighbour")) \
+        .unionByName(ends.select("min_evidence", F.col("g2").alias("Gene"), F.col("g1").alias("neighbour")))
+    return both.distinct()

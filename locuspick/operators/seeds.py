@@ -33,17 +33,26 @@ def seed_neighbourhood(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("seeds_linked")))
 
 
-def network_counts(pairs: DataFrame, seeds: DataFrame, genes: DataFrame) -> DataFrame:
-    """``(Gene, direct_PPI_count, secondary_PPI_count)`` for every gene of ``genes``; 0 without links."""
+def network_counts(pairs: DataFrame, seeds: DataFrame, genes: DataFrame,
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """``(Gene, direct_PPI_count, secondary_PPI_count)`` for every gene of ``genes``; 0 without links.
+
+    ``by`` names extra key columns of ``pairs`` (for example an evidence
+    level) that hold independent networks; the result then has one row per
+    key value and gene.
+    """
     seed_flag = seeds.select(F.col("Gene").alias("neighbour"), F.lit(True).alias("is_seed"))
-    near_seed = (pairs.join(seeds, "Gene", "left_semi").select("neighbour").distinct()
+    near_seed = (pairs.join(seeds, "Gene", "left_semi").select(*by, "neighbour").distinct()
                  .withColumn("near_seed", F.lit(True)))
     counts = (pairs.join(genes, "Gene", "left_semi")
               .join(seed_flag, "neighbour", "left")
-              .join(near_seed, "neighbour", "left")
-              .groupBy("Gene")
+              .join(near_seed, [*by, "neighbour"], "left")
+              .groupBy(*by, "Gene")
               .agg(F.count_if(F.col("is_seed").isNotNull()).cast("long").alias("direct_PPI_count"),
                    F.count_if(F.col("near_seed").isNotNull()).cast("long").alias("secondary_PPI_count")))
+    if by:
+        # Keyed networks: only genes with links get a row; callers fill the rest with 0.
+        return counts
     return (genes.join(counts, "Gene", "left")
             .select("Gene",
                     F.coalesce("direct_PPI_count", F.lit(0).cast("long")).alias("direct_PPI_count"),

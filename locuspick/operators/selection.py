@@ -53,18 +53,21 @@ def _exact_flags() -> dict[str, F.Column]:
     }
 
 
-def flag_candidates(annotated: DataFrame, with_members: bool = False) -> DataFrame:
+def flag_candidates(annotated: DataFrame, with_members: bool = False,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Every candidate row with its locus statistics, tier, eligibility and selection flag.
 
     Added columns: the statistics of :func:`locus_statistics`, ``n_rows``,
     ``above_mean``, ``at_or_above_mean``, ``above_upper``, ``tier`` (of the
     locus, NULL when it selects nothing), ``eligible``, ``top_direct``
-    (eligible with the highest direct count) and ``selected``.
+    (eligible with the highest direct count) and ``selected``.  ``by`` names
+    extra key columns that split the input into independent selections.
     """
-    stats = locus_statistics(annotated, with_members=with_members)
-    rows = with_locus_key(annotated).join(stats, LOCUS_KEY).withColumns(_exact_flags())
+    key = [*by, *LOCUS_KEY]
+    stats = locus_statistics(annotated, with_members=with_members, by=by)
+    rows = with_locus_key(annotated).join(stats, key).withColumns(_exact_flags())
     pair = F.struct(F.col("direct_PPI_count").alias("d"), F.col("secondary_PPI_count").alias("s"))
-    per_locus = rows.groupBy(*LOCUS_KEY).agg(
+    per_locus = rows.groupBy(*key).agg(
         F.count_if("above_upper").alias("_n_above_upper"),
         F.count_if("above_mean").alias("_n_above_mean"),
         F.max(F.when(F.col("above_upper"), pair)).alias("_best_upper"),
@@ -74,7 +77,7 @@ def flag_candidates(annotated: DataFrame, with_members: bool = False) -> DataFra
             .when(F.col("_n_above_upper") > 0, 1)
             .when(F.col("_n_above_mean") == 1, 2)
             .when(F.col("n_scores") > 0, 3))
-    flagged = rows.join(per_locus, LOCUS_KEY).withColumn("tier", tier.cast("int"))
+    flagged = rows.join(per_locus, key).withColumn("tier", tier.cast("int"))
     eligible = (F.when(F.col("tier") == 1, (F.col("n_rows") == 1) | F.col("above_upper"))
                 .when(F.col("tier") == 2, F.col("above_mean"))
                 .when(F.col("tier") == 3, F.col("at_or_above_mean"))
@@ -116,14 +119,14 @@ def direct_stage_outcome(flagged: DataFrame) -> DataFrame:
             .select("loci", "Gene", "direct_PPI_count", (F.col("_left") == 1).alias("settled")))
 
 
-def selection_funnel(flagged: DataFrame) -> DataFrame:
+def selection_funnel(flagged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Six counts of how loci were settled; counted before any removal of repeated rows."""
-    per_locus = flagged.groupBy(*LOCUS_KEY).agg(
+    per_locus = flagged.groupBy(*by, *LOCUS_KEY).agg(
         F.max("tier").alias("tier"),
         F.count_if("selected").alias("selected"),
         F.count_if(F.col("top_direct") & (F.col("tier") == 3)).alias("top_direct"),
     )
-    return per_locus.agg(
+    return per_locus.groupBy(*by).agg(
         F.count_if(F.col("selected") > 1).cast("long").alias("tied_loci"),
         F.coalesce(F.sum(F.when(F.col("tier") == 1, F.col("selected"))), F.lit(0)).cast("long").alias("tier1_genes"),
         F.coalesce(F.sum(F.when(F.col("tier") == 2, F.col("selected"))), F.lit(0)).cast("long").alias("tier2_genes"),
