@@ -125,3 +125,10 @@ def redelivered_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 REDELIVERED_REVISIONS_SQL = ("SELECT revision_id, CAST(count(*) AS BIGINT) AS copies FROM score_revisions "
                              "GROUP BY revision_id HAVING count(*) > 1")
+
+
+HOURLY_REVISION_COUNTS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, revised_at) AS window_start, model_run,
+       CAST(count(DISTINCT revision_id) AS BIGINT) AS revisions,
+       CAST(count(DISTINCT (loci, {trim('Gene')})) AS BIGINT) AS genes
+FROM score_revisions GROUP BY 1, 2"""
