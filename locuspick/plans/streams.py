@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from locuspick.session import new_run_dir
 from locuspick.sources import validate as vd
-from locuspick.streaming import jobs
+from locuspick.streaming import jobs, reselection
 
 
 def streaming_latest_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,3 +37,10 @@ def streaming_hourly_revision_counts(spark: SparkSession, base_dir: str) -> Data
     for query in jobs.start_hourly_revision_counts(spark, base_dir, f"{run}/out", f"{run}/checkpoint"):
         query.awaitTermination()
     return jobs.hourly_counts(spark, f"{run}/out")
+
+
+def streaming_reselection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-locus selection kept current over the revision stream, recomputing changed loci only."""
+    run = new_run_dir(spark, "streaming_reselection")
+    reselection.start_reselection(spark, base_dir, f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    return reselection.current_selection(spark, f"{run}/state")
