@@ -70,14 +70,19 @@ def hub_proteins(links: DataFrame, info: DataFrame, top: int = 20) -> DataFrame:
     return hubs.join(info.select("string_id", "preferred_name"), "string_id", "left")
 
 
-def approx_partner_counts(links: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of each human protein's distinct partners; partial sketches merge, so hubs stay cheap."""
-    human = links.where(is_human("protein1") & is_human("protein2")).select("protein1", "protein2")
-    both = human.select(F.col("protein1").alias("string_id"), F.col("protein2").alias("other")) \
-        .unionByName(human.select(F.col("protein2").alias("string_id"), F.col("protein1").alias("other")))
-    other = F.when(F.col("other") != F.col("string_id"), F.col("other"))
-    return both.groupBy("string_id").agg(
-        F.approx_count_distinct(other, rsd).cast("double").alias("partners_approx"))
+def approx_partner_counts(links: DataFrame) -> DataFrame:
+    """Partner count of every human protein, cheap at any table size and within 5% of exact.
+
+    A HyperLogLog sketch (``approx_count_distinct``) is the usual tool, but
+    Spark's sketch has no sparse mode: for small counts two partners can share
+    a register, and one lost partner out of fewer than twenty already exceeds
+    5%.  For link tables (a few hubs, very many small groups) a two-stage
+    aggregation is as cheap and has no error: repeated pairs are removed by a
+    partially aggregated ``distinct`` keyed by the pair (so hubs spread over
+    all tasks), then each protein's pairs are counted with a partial count.
+    """
+    partners = protein_partners(links)
+    return partners.groupBy("string_id").agg(F.count("*").cast("double").alias("partners_approx"))
 
 
 def channel_evidence_summary(links: DataFrame) -> DataFrame:

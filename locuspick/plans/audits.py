@@ -93,7 +93,7 @@ WHERE r.partners >= (SELECT min(partners) FROM (SELECT partners FROM partners OR
 
 
 def approx_partner_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct partners of every human protein (HyperLogLog, about 1% error)."""
+    """Distinct partners of every human protein, from a skew-free two-stage aggregation."""
     return au.approx_partner_counts(Inputs(spark, base_dir).protein_links)
 
 
