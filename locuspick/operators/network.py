@@ -79,19 +79,25 @@ def label_edges(links: DataFrame, mapping: DataFrame, min_evidence: int | None =
                     "coexpression", "experiments", "database"))
 
 
+def _both_directions(ends: DataFrame, *keep: str) -> DataFrame:
+    """``(Gene, neighbour)`` in both directions from ``(g1, g2)`` rows, from one pass over them."""
+    flipped = F.explode(F.array(F.struct(F.col("g1").alias("Gene"), F.col("g2").alias("neighbour")),
+                                F.struct(F.col("g2").alias("Gene"), F.col("g1").alias("neighbour"))))
+    return ends.select(*keep, flipped.alias("_p")).select(*keep, "_p.Gene", "_p.neighbour")
+
+
 def interactor_pairs(links: DataFrame, mapping: DataFrame, min_evidence: int | None = None) -> DataFrame:
     """The network in long form, ``(Gene, neighbour)``, symmetric and without repeats.
 
     Each kept link row joins the genes of its two proteins; both directions are
-    emitted and repeats removed with a partially pre-aggregated ``distinct``.
+    emitted from one scan and repeats removed with a partially pre-aggregated
+    ``distinct`` keyed by the pair, so a hub's rows spread over all tasks.
     """
     m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("g1"))
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
     ends = (network_links(links, min_evidence).select("protein1", "protein2")
-            .join(m1, "protein1").join(m2, "protein2").select("g1", "g2"))
-    both = ends.select(F.col("g1").alias("Gene"), F.col("g2").alias("neighbour")).unionByName(
-        ends.select(F.col("g2").alias("Gene"), F.col("g1").alias("neighbour")))
-    return both.distinct()
+            .join(m1, "protein1").join(m2, "protein2"))
+    return _both_directions(ends).distinct()
 
 
 def interactor_lists(pairs: DataFrame) -> DataFrame:
@@ -133,7 +139,5 @@ def pairs_by_level(level_links: DataFrame, mapping: DataFrame) -> DataFrame:
     m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("g1"))
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
     ends = (level_links.select("min_evidence", "protein1", "protein2")
-            .join(m1, "protein1").join(m2, "protein2").select("min_evidence", "g1", "g2"))
-    both = ends.select("min_evidence", F.col("g1").alias("Gene"), F.col("g2").alias("neighbour")) \
-        .unionByName(ends.select("min_evidence", F.col("g2").alias("Gene"), F.col("g1").alias("neighbour")))
-    return both.distinct()
+            .join(m1, "protein1").join(m2, "protein2"))
+    return _both_directions(ends, "min_evidence").distinct()

@@ -37,26 +37,29 @@ def network_counts(pairs: DataFrame, seeds: DataFrame, genes: DataFrame,
                    by: tuple[str, ...] = ()) -> DataFrame:
     """``(Gene, direct_PPI_count, secondary_PPI_count)`` for every gene of ``genes``; 0 without links.
 
-    ``by`` names extra key columns of ``pairs`` (for example an evidence
-    level) that hold independent networks; the result then has one row per
-    key value and gene.
+    A gene is in N(K) exactly when it has a seed among its neighbours, that is
+    when its direct count is positive, so N(K) comes from the direct counts and
+    the pairs are read by two joins on ``neighbour`` with the same plan, which
+    Spark computes once and reuses.  ``by`` names extra key columns of
+    ``pairs`` (for example an evidence level) holding independent networks;
+    the result then has one row per key value and gene that has links, and
+    callers fill the rest with 0.
     """
-    seed_flag = seeds.select(F.col("Gene").alias("neighbour"), F.lit(True).alias("is_seed"))
-    near_seed = (pairs.join(seeds, "Gene", "left_semi").select(*by, "neighbour").distinct()
-                 .withColumn("near_seed", F.lit(True)))
-    counts = (pairs.join(genes, "Gene", "left_semi")
-              .join(seed_flag, "neighbour", "left")
-              .join(near_seed, [*by, "neighbour"], "left")
-              .groupBy(*by, "Gene")
-              .agg(F.count_if(F.col("is_seed").isNotNull()).cast("long").alias("direct_PPI_count"),
-                   F.count_if(F.col("near_seed").isNotNull()).cast("long").alias("secondary_PPI_count")))
+    seed_flag = seeds.select(F.col("Gene").alias("neighbour"))
+    direct = (pairs.join(seed_flag, "neighbour")
+              .groupBy(*by, "Gene").agg(F.count("*").alias("direct_PPI_count")))
+    near_seed = direct.select(*by, F.col("Gene").alias("neighbour"))
+    secondary = (pairs.join(near_seed, [*by, "neighbour"])
+                 .groupBy(*by, "Gene").agg(F.count("*").alias("secondary_PPI_count")))
+    counts = direct.join(secondary, [*by, "Gene"], "full")
     if by:
-        # Keyed networks: only genes with links get a row; callers fill the rest with 0.
-        return counts
+        return counts.select(*by, "Gene",
+                             F.coalesce("direct_PPI_count", F.lit(0)).cast("long").alias("direct_PPI_count"),
+                             F.coalesce("secondary_PPI_count", F.lit(0)).cast("long").alias("secondary_PPI_count"))
     return (genes.join(counts, "Gene", "left")
             .select("Gene",
-                    F.coalesce("direct_PPI_count", F.lit(0).cast("long")).alias("direct_PPI_count"),
-                    F.coalesce("secondary_PPI_count", F.lit(0).cast("long")).alias("secondary_PPI_count")))
+                    F.coalesce("direct_PPI_count", F.lit(0)).cast("long").alias("direct_PPI_count"),
+                    F.coalesce("secondary_PPI_count", F.lit(0)).cast("long").alias("secondary_PPI_count")))
 
 
 def seed_subgraph_edges(pairs: DataFrame, seeds: DataFrame) -> DataFrame:

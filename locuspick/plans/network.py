@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from locuspick.functions.columns import best_channel
 from locuspick.operators import network as net
 from locuspick.plans.sqlparts import network_ctes
+from locuspick.session import materialize
 from locuspick.sources.tables import Inputs
 
 MIN_CONFIDENCE = 150  # lowest confidence level of the link scores
@@ -17,8 +18,10 @@ def _mapping(inp: Inputs) -> DataFrame:
     return net.map_genes(net.listed_genes(inp.gene_list), inp.protein_aliases)
 
 
-def network_pairs(inp: Inputs, min_evidence: int | None = None) -> DataFrame:
-    return net.interactor_pairs(inp.protein_links, _mapping(inp), min_evidence)
+def network_pairs(inp: Inputs, min_evidence: int | None = None, materialized: bool = False) -> DataFrame:
+    """The gene network of the inputs; ``materialized`` writes it once for jobs that read it repeatedly."""
+    pairs = net.interactor_pairs(inp.protein_links, _mapping(inp), min_evidence)
+    return materialize(pairs) if materialized else pairs
 
 
 def human_aliases(spark: SparkSession, base_dir: str) -> DataFrame:

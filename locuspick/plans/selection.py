@@ -26,7 +26,7 @@ def annotate(locus_genes: DataFrame, pairs: DataFrame) -> DataFrame:
 def flagged_candidates(inp: Inputs, locus_genes: DataFrame | None = None,
                        min_evidence: int | None = None, with_members: bool = False) -> DataFrame:
     lg = inp.locus_genes if locus_genes is None else locus_genes
-    return sel.flag_candidates(annotate(lg, network_pairs(inp, min_evidence)), with_members)
+    return sel.flag_candidates(annotate(lg, network_pairs(inp, min_evidence, materialized=True)), with_members)
 
 
 # --- seeds and network counts ----------------------------------------------------
@@ -43,7 +43,7 @@ def direct_seed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeds among each candidate gene's neighbours."""
     inp = Inputs(spark, base_dir)
     lg = inp.locus_genes
-    return sd.network_counts(network_pairs(inp), sd.seed_genes(lg), sd.candidate_genes(lg)) \
+    return sd.network_counts(network_pairs(inp, materialized=True), sd.seed_genes(lg), sd.candidate_genes(lg)) \
         .select("Gene", "direct_PPI_count")
 
 
@@ -68,7 +68,7 @@ def secondary_seed_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Neighbours of each candidate gene that also touch a seed."""
     inp = Inputs(spark, base_dir)
     lg = inp.locus_genes
-    return sd.network_counts(network_pairs(inp), sd.seed_genes(lg), sd.candidate_genes(lg)) \
+    return sd.network_counts(network_pairs(inp, materialized=True), sd.seed_genes(lg), sd.candidate_genes(lg)) \
         .select("Gene", "secondary_PPI_count")
 
 
@@ -81,7 +81,7 @@ SECONDARY_SEED_COUNTS_SQL = (f"WITH {network_ctes()},{candidate_ctes()} "
 def annotated_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean, de-duplicated candidate rows with both network counts."""
     inp = Inputs(spark, base_dir)
-    return annotate(inp.locus_genes, network_pairs(inp))
+    return annotate(inp.locus_genes, network_pairs(inp, materialized=True))
 
 
 ANNOTATED_CANDIDATES_SQL = (f"WITH {network_ctes()},{candidate_ctes()} "

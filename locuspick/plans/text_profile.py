@@ -48,7 +48,7 @@ def locus_gene_report_as_written(spark: SparkSession, base_dir: str) -> DataFram
 def as_written_count_differences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candidate genes whose counts differ between the whole-symbol and the text profile."""
     inp = Inputs(spark, base_dir)
-    exact = annotate(inp.locus_genes, network_pairs(inp)).select(
+    exact = annotate(inp.locus_genes, network_pairs(inp, materialized=True)).select(
         "Gene", F.col("direct_PPI_count").alias("direct_exact"),
         F.col("secondary_PPI_count").alias("secondary_exact")).distinct()
     text = _text_counts(inp).select(

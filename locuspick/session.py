@@ -67,3 +67,14 @@ def _current_checkpoint_dir(spark: SparkSession) -> str | None:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused sub-folder of the shared work folder for one run."""
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate tables that a job reads several times (the gene
+    network above all), so their inputs are scanned once and a lost executor
+    re-reads the checkpoint instead of recomputing the history.
+    """
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
