@@ -58,3 +58,9 @@ def as_written_count_differences(spark: SparkSession, base_dir: str) -> DataFram
     return both.where((F.col("direct_exact") != F.col("direct_as_written"))
                       | (F.col("secondary_exact") != F.col("secondary_as_written"))) \
         .select("Gene", "direct_exact", "direct_as_written", "secondary_exact", "secondary_as_written")
+
+
+def annotated_candidates_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean candidate rows with the text-profile network counts attached."""
+    inp = Inputs(spark, base_dir)
+    return cand.annotate_candidates(cand.clean_candidates(inp.locus_genes), _text_counts(inp))

@@ -99,3 +99,26 @@ def test_no_revisions_reselects_the_same(spark, scratch):
     after = normalized([tuple(r) for r in revp.reselect_after_revisions(spark, scratch).collect()])
     assert before == after
     assert revp.selection_changes_after_revisions(spark, scratch).count() == 0
+
+
+def test_link_text_round_trip(spark, scratch):
+    from locuspick.sources.delimited import scan_links_text
+    links = read_table(spark, data_dir("sf0.001"), "protein_links")
+    (links.write.option("sep", " ").option("header", True).option("nullValue", "NA")
+     .csv(f"{scratch}/links.txt"))
+    back = scan_links_text(spark, f"{scratch}/links.txt")
+    assert back.schema == links.schema
+    assert normalized([tuple(r) for r in back.collect()]) == normalized([tuple(r) for r in links.collect()])
+
+
+def test_gene_list_text_keeps_missing_values(spark, scratch):
+    from locuspick.sources.delimited import scan_table_text
+    # Made-up symbols for the test: padded, lower-case, missing and the text NA.
+    path = f"{scratch}/genes.tsv"
+    with open(path, "w") as handle:
+        handle.write("Gene\nABC1\n  abc1\t\nNA\n\nLOCX9\n")
+    genes = scan_table_text(spark, path, "gene_list")
+    values = [r.Gene for r in genes.collect()]
+    assert values.count(None) >= 1
+    from locuspick.operators.network import listed_genes
+    assert sorted(r.Gene for r in listed_genes(genes).collect()) == ["ABC1", "LOCX9", "abc1"]
