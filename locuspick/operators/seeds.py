@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from locuspick.functions.columns import trim_ws
 
 
+def seed_rows(locus_genes: DataFrame) -> DataFrame:
+    """Trimmed symbol of every row labelled exactly 1 (repeats kept; use in semi joins)."""
+    return locus_genes.where(F.col("Training_Score") == 1).select(trim_ws("Gene").alias("Gene"))
+
+
 def seed_genes(locus_genes: DataFrame) -> DataFrame:
     """Distinct trimmed symbols of rows labelled exactly 1."""
-    return (locus_genes.where(F.col("Training_Score") == 1)
-            .select(trim_ws("Gene").alias("Gene")).distinct())
+    return seed_rows(locus_genes).distinct()
 
 
 def candidate_genes(locus_genes: DataFrame) -> DataFrame:
@@ -33,35 +37,35 @@ def seed_neighbourhood(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("seeds_linked")))
 
 
-def network_counts(pairs: DataFrame, seeds: DataFrame, genes: DataFrame,
-                   by: tuple[str, ...] = ()) -> DataFrame:
-    """``(Gene, direct_PPI_count, secondary_PPI_count)`` for every gene of ``genes``; 0 without links.
+def gene_counts(pairs: DataFrame, seeds: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``(*by, Gene, direct_PPI_count, secondary_PPI_count)`` for every gene with a neighbour.
 
     A gene is in N(K) exactly when it has a seed among its neighbours, that is
-    when its direct count is positive, so N(K) comes from the direct counts and
-    the pairs are read by two joins on ``neighbour`` with the same plan, which
-    Spark computes once and reuses.  ``by`` names extra key columns of
-    ``pairs`` (for example an evidence level) holding independent networks;
-    the result then has one row per key value and gene that has links, and
-    callers fill the rest with 0.
+    when its direct count is positive, so N(K) is read off the direct counts.
+    Seed membership is a semi join, so repeated seed rows never multiply a
+    count.  ``by`` names extra key columns of ``pairs`` (for example an
+    evidence level) that hold independent networks.
     """
-    seed_flag = seeds.select(F.col("Gene").alias("neighbour"))
-    direct = (pairs.join(seed_flag, "neighbour")
+    seed_keys = seeds.select(F.col("Gene").alias("neighbour"))
+    direct = (pairs.join(seed_keys, "neighbour", "left_semi")
               .groupBy(*by, "Gene").agg(F.count("*").alias("direct_PPI_count")))
     near_seed = direct.select(*by, F.col("Gene").alias("neighbour"))
-    secondary = (pairs.join(near_seed, [*by, "neighbour"])
+    secondary = (pairs.join(near_seed, [*by, "neighbour"], "left_semi")
                  .groupBy(*by, "Gene").agg(F.count("*").alias("secondary_PPI_count")))
-    counts = direct.join(secondary, [*by, "Gene"], "full")
-    if by:
-        return counts.select(*by, "Gene",
-                             F.coalesce("direct_PPI_count", F.lit(0)).cast("long").alias("direct_PPI_count"),
-                             F.coalesce("secondary_PPI_count", F.lit(0)).cast("long").alias("secondary_PPI_count"))
-    return (genes.join(counts, "Gene", "left")
-            .select("Gene",
+    return (direct.join(secondary, [*by, "Gene"], "full")
+            .select(*by, "Gene",
                     F.coalesce("direct_PPI_count", F.lit(0)).cast("long").alias("direct_PPI_count"),
                     F.coalesce("secondary_PPI_count", F.lit(0)).cast("long").alias("secondary_PPI_count")))
 
 
+def network_counts(pairs: DataFrame, seeds: DataFrame, genes: DataFrame) -> DataFrame:
+    """``(Gene, direct_PPI_count, secondary_PPI_count)`` for every gene of ``genes``; 0 without links."""
+    return (genes.join(gene_counts(pairs, seeds), "Gene", "left")
+            .select("Gene",
+                    F.coalesce("direct_PPI_count", F.lit(0).cast("long")).alias("direct_PPI_count"),
+                    F.coalesce("secondary_PPI_count", F.lit(0).cast("long")).alias("secondary_PPI_count")))
+
+
 def seed_subgraph_edges(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Unordered seed pairs that are neighbours, ``gene_a < gene_b`` in byte order."""
     other = seeds.select(F.col("Gene").alias("neighbour"))

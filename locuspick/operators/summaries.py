@@ -36,7 +36,7 @@ def locus_members(candidates: DataFrame) -> DataFrame:
             .select(loci_from_key(), "LocusGenes"))
 
 
-def selection_report(flagged: DataFrame) -> DataFrame:
+def selection_report(flagged: DataFrame, ordered: bool = True) -> DataFrame:
     """The 25-column report of selected rows, repeated rows removed, ordered by locus then gene.
 
     The member list is one value per locus, so it is aggregated per locus and
@@ -48,7 +48,7 @@ def selection_report(flagged: DataFrame) -> DataFrame:
     report = (chosen.join(members, LOCUS_KEY)
               .select(*[F.col(src).alias(dst) for src, dst in REPORT_COLUMNS])
               .distinct())
-    return report.orderBy(F.asc_nulls_last("Loci"), F.asc("Gene"))
+    return report.orderBy(F.asc_nulls_last("Loci"), F.asc("Gene")) if ordered else report
 
 
 def score_histogram(scores: DataFrame, column: str) -> DataFrame:

@@ -13,6 +13,7 @@ from locuspick.operators import selection as sel
 from locuspick.plans.network import network_pairs
 from locuspick.plans.selection import select_genes_per_locus
 from locuspick.plans.sqlparts import network_ctes, selection_sql, trim
+from locuspick.session import materialize
 from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS
 from locuspick.sources.tables import Inputs
 
@@ -195,11 +196,11 @@ def evidence_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("Gene2"))
     labelled = (level_links.join(m1, "protein1").join(m2, "protein2")
                 .groupBy("min_evidence").agg(F.count("*").alias("labelled_rows")))
-    pairs = net.pairs_by_level(level_links, mapping)
+    pairs = materialize(net.pairs_by_level(level_links, mapping))
     with_neighbours = pairs.groupBy("min_evidence").agg(F.countDistinct("Gene").alias("genes_with_neighbours"))
     lg = inp.locus_genes
     by = ("min_evidence",)
-    counts = sd.network_counts(pairs, sd.seed_genes(lg), sd.candidate_genes(lg), by=by)
+    counts = sd.gene_counts(pairs, sd.seed_rows(lg), by=by)
     levels = F.explode(F.array(*[F.lit(v) for v in SWEEP_LEVELS])).alias("min_evidence")
     candidates = cand.clean_candidates(lg).select(levels, *LOCUS_GENE_COLUMNS)
     flagged = sel.flag_candidates(cand.annotate_candidates(candidates, counts, by=by), by=by)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from locuspick.operators import revisions as rv
 from locuspick.operators import selection as sel
+from locuspick.plans.network import network_pairs
 from locuspick.plans.selection import flagged_candidates
 from locuspick.plans.sqlparts import SELECTION_OUTPUT, selection_sql, trim
 from locuspick.session import new_run_dir
@@ -89,8 +90,9 @@ RESELECT_AFTER_REVISIONS_SQL = selection_sql(SELECTION_OUTPUT, source="applied",
 def selection_changes_after_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     """(locus, gene) pairs that enter or leave the selection with the revised scores."""
     inp = Inputs(spark, base_dir)
-    before = sel.selected_rows(flagged_candidates(inp))
-    after = sel.selected_rows(flagged_candidates(inp, locus_genes=applied_candidates(inp)))
+    pairs = network_pairs(inp, materialized=True)
+    before = sel.selected_rows(flagged_candidates(inp, pairs=pairs))
+    after = sel.selected_rows(flagged_candidates(inp, locus_genes=applied_candidates(inp), pairs=pairs))
     return rv.selection_changes(before, after)
 
 

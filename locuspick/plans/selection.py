@@ -13,20 +13,26 @@ from locuspick.plans.network import network_pairs
 from locuspick.plans.sqlparts import (
     CANDIDATE_COLUMNS, SELECTION_OUTPUT, candidate_ctes, cands_cte, network_ctes, selection_sql, trim,
 )
+from locuspick.session import materialize
 from locuspick.sources.tables import Inputs
 
 
 def annotate(locus_genes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Clean candidate rows with both network counts; seeds come from ``locus_genes`` itself."""
     candidates = cand.clean_candidates(locus_genes)
-    counts = sd.network_counts(pairs, sd.seed_genes(locus_genes), sd.candidate_genes(locus_genes))
-    return cand.annotate_candidates(candidates, counts)
+    return cand.annotate_candidates(candidates, sd.gene_counts(pairs, sd.seed_rows(locus_genes)))
 
 
 def flagged_candidates(inp: Inputs, locus_genes: DataFrame | None = None,
-                       min_evidence: int | None = None, with_members: bool = False) -> DataFrame:
+                       min_evidence: int | None = None, with_members: bool = False,
+                       pairs: DataFrame | None = None) -> DataFrame:
+    """Candidate rows flagged by the selection rule; ``pairs`` reuses an already built network."""
     lg = inp.locus_genes if locus_genes is None else locus_genes
-    return sel.flag_candidates(annotate(lg, network_pairs(inp, min_evidence, materialized=True)), with_members)
+    if pairs is None:
+        pairs = network_pairs(inp, min_evidence, materialized=True)
+    # The selection reads its candidates several times with different column
+    # needs; materialising them keeps the network counts from being recomputed.
+    return sel.flag_candidates(materialize(annotate(lg, pairs)), with_members)
 
 
 # --- seeds and network counts ----------------------------------------------------
@@ -263,7 +269,8 @@ def locus_gene_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def selected_score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty-bin histogram of the report's scores, empty bins included."""
-    return summ.score_histogram(locus_gene_report(spark, base_dir), "RF Score")
+    report = summ.selection_report(flagged_candidates(Inputs(spark, base_dir)), ordered=False)
+    return summ.score_histogram(report, "RF Score")
 
 
 SELECTED_SCORE_HISTOGRAM_SQL = selection_sql("""

@@ -62,9 +62,8 @@ class ReselectionTables:
     def select(self, spark: SparkSession, rows: DataFrame, all_rows: DataFrame | None = None) -> DataFrame:
         """Selection over ``rows`` with seeds taken from ``all_rows`` (default: ``rows``)."""
         pairs = spark.read.parquet(self.pairs)
-        seeds = sd.seed_genes(rows if all_rows is None else all_rows)
-        counts = sd.network_counts(pairs, seeds, sd.candidate_genes(rows))
-        annotated = cand.annotate_candidates(cand.clean_candidates(rows), counts)
+        seeds = sd.seed_rows(rows if all_rows is None else all_rows)
+        annotated = cand.annotate_candidates(cand.clean_candidates(rows), sd.gene_counts(pairs, seeds))
         return sel.selected_rows(sel.flag_candidates(annotated)).select(*sel.SELECTION_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
