@@ -11,7 +11,8 @@ from locuspick.operators import selection as sel
 from locuspick.operators import summaries as summ
 from locuspick.plans.network import network_pairs
 from locuspick.plans.sqlparts import (
-    CANDIDATE_COLUMNS, SELECTION_OUTPUT, candidate_ctes, cands_cte, network_ctes, selection_sql, trim,
+    CANDIDATE_COLUMNS, SELECTION_OUTPUT, candidate_ctes, cands_cte, locus_stats_cte, network_ctes,
+    selection_sql, trim,
 )
 from locuspick.session import materialize
 from locuspick.sources.tables import Inputs
@@ -126,26 +127,10 @@ def locus_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 LOCUS_STATISTICS_SQL = f"""
-WITH {cands_cte()},
-sums AS (
-  SELECT loci, CAST(count(*) AS BIGINT) AS n_rows, count(RF_Score) AS n,
-         sum(CAST(round(RF_Score * 1e9) AS HUGEINT)) AS S,
-         sum(CAST(round(RF_Score * 1e9) AS HUGEINT) * CAST(round(RF_Score * 1e9) AS HUGEINT)) AS T,
-         CASE WHEN count(*) > 1 AND count(RF_Score) = count(*)
-              THEN CAST(count(*) * max(CAST(round(RF_Score * 1e9) AS HUGEINT))
-                        - sum(CAST(round(RF_Score * 1e9) AS HUGEINT)) AS DOUBLE) / 1e9 / (count(*) - 1)
-              END AS Avg_TopGene_Diff_Per_Locus,
-         quantile_cont(RF_Score, 0.75) - quantile_cont(RF_Score, 0.25) AS IQR_Per_Locus,
-         string_agg(Gene, ', ' ORDER BY Gene) AS LocusGenes
-  FROM cands GROUP BY loci),
-moments AS (
-  SELECT *, CAST(S AS DOUBLE) / n / 1e9 AS mean,
-         CASE WHEN n > 1 THEN CAST(n * T - S * S AS DOUBLE) / CAST(n * (n - 1) AS DOUBLE) / 1e18 END AS var
-  FROM sums)
-SELECT loci, n_rows, mean AS AvgScore_Per_Locus, Avg_TopGene_Diff_Per_Locus,
-       var AS Variance_Per_Locus, IQR_Per_Locus, sqrt(var) AS SD_Per_Locus,
-       mean + sqrt(var) AS Upper_SD_Threshold, LocusGenes
-FROM moments"""
+WITH {cands_cte()},{locus_stats_cte()}
+SELECT loci, n_rows, AvgScore_Per_Locus, Avg_TopGene_Diff_Per_Locus, Variance_Per_Locus, IQR_Per_Locus,
+       SD_Per_Locus, Upper_SD_Threshold, LocusGenes
+FROM lstats"""
 
 
 def locus_score_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,6 +252,15 @@ def locus_gene_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return summ.selection_report(flagged_candidates(Inputs(spark, base_dir)))
 
 
+LOCUS_GENE_REPORT_SQL = selection_sql(f""",{locus_stats_cte("annotated")}
+SELECT DISTINCT s.loci AS Loci, s.Gene, s.RF_Score AS "RF Score", s.Training_Score,
+       t.LocusGenes AS "LocusGene(s)", t.AvgScore_Per_Locus, t.SD_Per_Locus, t.Upper_SD_Threshold,
+       s.direct_PPI_count, s.secondary_PPI_count, t.Avg_TopGene_Diff_Per_Locus, t.Variance_Per_Locus,
+       t.IQR_Per_Locus, s.LocusName, s.rsID_LEAD_SNP, s.Source, s.Type, s.CP_LEADSNP, s.CPs, s.minTRAIT,
+       s.min_pvalue, s.GPrior_Score, s.ToppGene_Score, s.Mantis_probability, s.GTEx_signif_sexbias
+FROM selection s JOIN lstats t ON s.loci IS NOT DISTINCT FROM t.loci""")
+
+
 def selected_score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty-bin histogram of the report's scores, empty bins included."""
     report = summ.selection_report(flagged_candidates(Inputs(spark, base_dir)), ordered=False)

@@ -122,3 +122,28 @@ def selection_sql(final_select: str, source: str = "locus_genes", min_evidence:
 
 SELECTION_OUTPUT = ("SELECT loci, Gene, RF_Score, Training_Score, direct_PPI_count, "
                     "secondary_PPI_count, CAST(tier AS INTEGER) AS tier FROM selection")
+
+
+def locus_stats_cte(source: str = "cands") -> str:
+    """CTE ``lstats``: per-locus statistics over a candidate source, from exact integer sums."""
+    return f"""
+lsums AS (
+  SELECT loci, CAST(count(*) AS BIGINT) AS n_rows, count(RF_Score) AS n,
+         sum(CAST(round(RF_Score * 1e9) AS HUGEINT)) AS S,
+         sum(CAST(round(RF_Score * 1e9) AS HUGEINT) * CAST(round(RF_Score * 1e9) AS HUGEINT)) AS T,
+         CASE WHEN count(*) > 1 AND count(RF_Score) = count(*)
+              THEN CAST(count(*) * max(CAST(round(RF_Score * 1e9) AS HUGEINT))
+                        - sum(CAST(round(RF_Score * 1e9) AS HUGEINT)) AS DOUBLE) / 1e9 / (count(*) - 1)
+              END AS Avg_TopGene_Diff_Per_Locus,
+         quantile_cont(RF_Score, 0.75) - quantile_cont(RF_Score, 0.25) AS IQR_Per_Locus,
+         string_agg(Gene, ', ' ORDER BY Gene) AS LocusGenes
+  FROM {source} GROUP BY loci),
+lmoments AS (
+  SELECT *, CAST(S AS DOUBLE) / n / 1e9 AS mean,
+         CASE WHEN n > 1 THEN CAST(n * T - S * S AS DOUBLE) / CAST(n * (n - 1) AS DOUBLE) / 1e18 END AS var
+  FROM lsums),
+lstats AS (
+  SELECT loci, n_rows, mean AS AvgScore_Per_Locus, Avg_TopGene_Diff_Per_Locus,
+         var AS Variance_Per_Locus, IQR_Per_Locus, sqrt(var) AS SD_Per_Locus,
+         mean + sqrt(var) AS Upper_SD_Threshold, LocusGenes
+  FROM lmoments)"""
