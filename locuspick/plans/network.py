@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from locuspick.functions.columns import best_channel
 from locuspick.operators import network as net
 from locuspick.plans.sqlparts import network_ctes
-from locuspick.session import materialize
+from locuspick.session import materialize, new_run_dir
+from locuspick.sources import sinks
 from locuspick.sources.tables import Inputs
 
 MIN_CONFIDENCE = 150  # lowest confidence level of the link scores
@@ -112,9 +113,17 @@ GENE_DEGREE_SQL = (f"WITH {network_ctes()} SELECT Gene, CAST(count(*) AS BIGINT)
                    "FROM pairs GROUP BY Gene")
 
 
+def interactor_lists_to(spark: SparkSession, base_dir: str, out_path: str,
+                        min_evidence: int | None = None) -> DataFrame:
+    """Build the neighbour lists once, write them as tab-separated text, and return them."""
+    lists = materialize(net.interactor_lists(network_pairs(Inputs(spark, base_dir), min_evidence)))
+    sinks.write_interactor_lists(lists, out_path)
+    return lists
+
+
 def build_interactor_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One sorted neighbour list per gene with at least one neighbour."""
-    return net.interactor_lists(network_pairs(Inputs(spark, base_dir)))
+    """One sorted neighbour list per gene with at least one neighbour, also written as text."""
+    return interactor_lists_to(spark, base_dir, f"{new_run_dir(spark, 'interactor_lists')}/lists.tsv")
 
 
 BUILD_INTERACTOR_LISTS_SQL = (f"WITH {network_ctes()} SELECT Gene, list(neighbour ORDER BY neighbour) "

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuspick.operators import candidates as cand
+from locuspick.operators import network as net_ops
 from locuspick.operators import seeds as sd
 from locuspick.operators import selection as sel
 from locuspick.operators import summaries as summ
@@ -15,6 +16,7 @@ from locuspick.plans.sqlparts import (
     selection_sql, trim,
 )
 from locuspick.session import materialize
+from locuspick.sources import sinks
 from locuspick.sources.tables import Inputs
 
 
@@ -280,3 +282,17 @@ SELECT CAST(b.bin AS INTEGER) AS bin, origin + b.bin * w AS lower, origin + b.bi
        CAST(count(binned.bin) AS BIGINT) AS count
 FROM range(30) AS b(bin) CROSS JOIN geo LEFT JOIN binned ON binned.bin = b.bin
 GROUP BY b.bin, origin, w""")
+
+
+def write_selection_outputs(spark: SparkSession, base_dir: str, out_dir: str,
+                            min_evidence: int | None = None) -> None:
+    """Raw tables to files in one call: neighbour lists as text and the selection report as CSV.
+
+    The network is built once and serves both outputs; each output folder is
+    replaced as a whole when the job is rerun.
+    """
+    inp = Inputs(spark, base_dir)
+    pairs = network_pairs(inp, min_evidence, materialized=True)
+    sinks.write_interactor_lists(net_ops.interactor_lists(pairs), f"{out_dir}/interactor_lists")
+    report = summ.selection_report(flagged_candidates(inp, pairs=pairs))
+    sinks.write_report_csv(report, f"{out_dir}/locus_gene_report")

@@ -122,3 +122,13 @@ def test_gene_list_text_keeps_missing_values(spark, scratch):
     assert values.count(None) >= 1
     from locuspick.operators.network import listed_genes
     assert sorted(r.Gene for r in listed_genes(genes).collect()) == ["ABC1", "LOCX9", "abc1"]
+
+
+def test_selection_outputs_are_written_whole(spark, scratch):
+    base = data_dir("sf0.001")
+    selp.write_selection_outputs(spark, base, f"{scratch}/out")
+    selp.write_selection_outputs(spark, base, f"{scratch}/out")
+    lists = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/out/interactor_lists")
+    report = spark.read.option("header", True).csv(f"{scratch}/out/locus_gene_report")
+    assert lists.count() == netp.build_interactor_lists(spark, base).count()
+    assert report.count() == selp.locus_gene_report(spark, base).count()
