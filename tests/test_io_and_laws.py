@@ -132,3 +132,22 @@ def test_selection_outputs_are_written_whole(spark, scratch):
     report = spark.read.option("header", True).csv(f"{scratch}/out/locus_gene_report")
     assert lists.count() == netp.build_interactor_lists(spark, base).count()
     assert report.count() == selp.locus_gene_report(spark, base).count()
+
+
+def test_raising_the_evidence_level_never_raises_counts(spark):
+    from locuspick.operators import seeds as sd
+    from locuspick.sources.tables import Inputs
+    base = data_dir(SCALE)
+    inp = Inputs(spark, base)
+    seeds = sd.seed_rows(inp.locus_genes)
+    wide = {r.Gene: (r.direct_PPI_count, r.secondary_PPI_count)
+            for r in sd.gene_counts(netp.network_pairs(inp), seeds).collect()}
+    narrow = {r.Gene: (r.direct_PPI_count, r.secondary_PPI_count)
+              for r in sd.gene_counts(netp.network_pairs(inp, 150), seeds).collect()}
+    for gene, (direct, secondary) in narrow.items():
+        assert direct <= wide[gene][0] and secondary <= wide[gene][1]
+    from locuspick.plans import audits as aup
+    sweep = sorted(aup.evidence_threshold_sweep(spark, base).collect(), key=lambda r: r.min_evidence)
+    for lower, higher in zip(sweep, sweep[1:]):
+        assert higher.labelled_rows <= lower.labelled_rows
+        assert higher.genes_with_neighbours <= lower.genes_with_neighbours
