@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from locuspick.operators import candidates as cand
 from locuspick.operators import network as net_ops
