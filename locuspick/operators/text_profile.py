@@ -50,19 +50,21 @@ def text_mapping(gene_list: DataFrame, aliases: DataFrame) -> DataFrame:
 def text_edges(links: DataFrame, mapping: DataFrame) -> DataFrame:
     """Labelled edge rows with their repeat count ``reps`` and file position ``ord``.
 
-    Identical link rows are collapsed first (count ``k``, first position), and
-    ``reps = k²`` records how often the natural self-join would repeat them,
-    without materialising those rows.
+    Link rows are labelled first (the mapping join keeps only rows whose two
+    proteins are listed genes), then identical rows are collapsed with their
+    count ``k`` and first position; ``reps = k²`` records how often the
+    natural self-join of the original would repeat them, without
+    materialising those rows.  Only labelled rows are shuffled.
     """
     channels = ["coexpression", "experiments", "database"]
-    ordered = links.select("protein1", "protein2", *channels,
-                           F.monotonically_increasing_id().alias("ord"))
-    tuples = (ordered.groupBy("protein1", "protein2", *channels)
-              .agg(F.count("*").alias("k"), F.min("ord").alias("ord"))
-              .where(has_evidence()))
     m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("Gene1"))
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("Gene2"))
-    return (tuples.join(m1, "protein1").join(m2, "protein2")
+    labelled = (links.select("protein1", "protein2", *channels,
+                             F.monotonically_increasing_id().alias("ord"))
+                .where(has_evidence())
+                .join(m1, "protein1").join(m2, "protein2"))
+    return (labelled.groupBy("protein1", "protein2", *channels, "Gene1", "Gene2")
+            .agg(F.count("*").alias("k"), F.min("ord").alias("ord"))
             .select("protein1", "protein2", "ord", "Gene1", "Gene2",
                     (F.col("k") * F.col("k")).alias("reps")))
 

@@ -11,6 +11,7 @@ from locuspick.operators import summaries as summ
 from locuspick.operators import text_profile as tp
 from locuspick.plans.selection import annotate
 from locuspick.plans.network import network_pairs
+from locuspick.session import materialize
 from locuspick.sources.tables import Inputs
 
 
@@ -20,7 +21,8 @@ def _text_lists(inp: Inputs) -> DataFrame:
 
 
 def _text_counts(inp: Inputs) -> DataFrame:
-    return tp.text_counts(inp.locus_genes, _text_lists(inp))
+    # The counts read the lists three times; they are written once.
+    return tp.text_counts(inp.locus_genes, materialize(_text_lists(inp)))
 
 
 def build_interactor_lists_as_written(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def locus_gene_report_as_written(spark: SparkSession, base_dir: str) -> DataFram
     """The selection report with the text-profile network counts."""
     inp = Inputs(spark, base_dir)
     annotated = cand.annotate_candidates(cand.clean_candidates(inp.locus_genes), _text_counts(inp))
-    return summ.selection_report(sel.flag_candidates(annotated))
+    return summ.selection_report(sel.flag_candidates(materialize(annotated)))
 
 
 def as_written_count_differences(spark: SparkSession, base_dir: str) -> DataFrame:
