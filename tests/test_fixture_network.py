@@ -1,7 +1,8 @@
 """A hand-sized network with known neighbour lists and counts, in both profiles.
 
 Genes ACE, BACE1, LMNA, NPPA, TP53 and SOLO map to P1..P6; ORPHAN and P9 are
-unmapped.  ACE and SOLO are seeds; TP53 sits in two loci.
+unmapped.  ACE and SOLO are seeds; TP53 sits in two loci.  The symbols are
+real gene names, but the links, scores and labels are made up for the test.
 """
 
 import pytest

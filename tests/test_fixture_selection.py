@@ -1,4 +1,7 @@
-"""Forty-one candidate rows covering every tier and boundary of the selection rule."""
+"""Forty-one candidate rows covering every tier and boundary of the selection rule.
+
+Scores and counts are made up for the test; a few rows borrow real gene names.
+"""
 
 import pytest
 
