@@ -35,10 +35,15 @@ def is_human(c: str | Column) -> Column:
 
 
 def has_evidence(channels=EVIDENCE_CHANNELS) -> Column:
-    """At least one channel is non-null and non-zero (out-of-range values count)."""
-    cond = F.lit(False)
+    """At least one channel is non-null and non-zero (out-of-range values count).
+
+    Written with ``IS NOT NULL AND <> 0`` so the test reaches the Parquet scan
+    as a pushed filter.
+    """
+    cond = None
     for c in channels:
-        cond = cond | F.coalesce(F.col(c) != 0, F.lit(False))
+        term = F.col(c).isNotNull() & (F.col(c) != 0)
+        cond = term if cond is None else cond | term
     return cond
 
 

@@ -13,6 +13,7 @@ def test_link_scan_gets_species_and_evidence_filters(spark):
     plan = _plan(netp.interactor_pairs(spark, data_dir("sf0.001")))
     scan = next(line for line in plan.splitlines() if "protein_links" in line)
     assert "StringStartsWith(protein1,9606.)" in scan
+    assert "Not(EqualTo(coexpression,0))" in scan
     assert "ReadSchema: struct<protein1:string,protein2:string,coexpression:int,experiments:int,database:int>" in scan
 
 
@@ -20,3 +21,8 @@ def test_selection_runs_without_python(spark):
     plan = _plan(selp.select_genes_per_locus(spark, data_dir("sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in plan
+
+
+def test_network_reads_the_link_table_once(spark):
+    plan = _plan(netp.interactor_pairs(spark, data_dir("sf0.001")))
+    assert sum(1 for line in plan.splitlines() if "FileScan parquet" in line and "protein_links" in line) == 1
