@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuspick.functions.columns import (
-    has_evidence, is_human, meets_min_evidence, trim_ws,
+    EVIDENCE_CHANNELS, has_evidence, is_human, meets_min_evidence, trim_ws,
 )
 
 
@@ -61,22 +61,28 @@ def evidence_links(links: DataFrame) -> DataFrame:
             .select("protein1", "protein2", "coexpression", "experiments", "database"))
 
 
-def network_links(links: DataFrame, min_evidence: int | None = None) -> DataFrame:
-    """Human-to-human evidence links that build the network, optionally above a best-channel level."""
+def network_links(links: DataFrame, min_evidence: int | None = None,
+                  channels: tuple[str, ...] = EVIDENCE_CHANNELS) -> DataFrame:
+    """Human-to-human evidence links that build the network, optionally above a best-channel level.
+
+    ``channels`` chooses the evidence columns that count (by default
+    coexpression, experiments and curated databases); they are kept in the output.
+    """
+    channels = tuple(channels)
     return (links.where(is_human("protein1") & is_human("protein2")
-                        & has_evidence() & meets_min_evidence(min_evidence))
-            .select("protein1", "protein2", "coexpression", "experiments", "database"))
+                        & has_evidence(channels) & meets_min_evidence(min_evidence, channels))
+            .select("protein1", "protein2", *channels))
 
 
-def label_edges(links: DataFrame, mapping: DataFrame, min_evidence: int | None = None) -> DataFrame:
+def label_edges(links: DataFrame, mapping: DataFrame, min_evidence: int | None = None,
+                channels: tuple[str, ...] = EVIDENCE_CHANNELS) -> DataFrame:
     """Kept links with both ends named by listed genes; one row per link row and gene pair."""
     m1 = mapping.select(F.col("STRING_id").alias("STRING_id1"), F.col("Gene").alias("Gene1"))
     m2 = mapping.select(F.col("STRING_id").alias("STRING_id2"), F.col("Gene").alias("Gene2"))
-    kept = network_links(links, min_evidence).withColumnsRenamed(
+    kept = network_links(links, min_evidence, channels).withColumnsRenamed(
         {"protein1": "STRING_id1", "protein2": "STRING_id2"})
     return (kept.join(m1, "STRING_id1").join(m2, "STRING_id2")
-            .select("STRING_id1", "Gene1", "STRING_id2", "Gene2",
-                    "coexpression", "experiments", "database"))
+            .select("STRING_id1", "Gene1", "STRING_id2", "Gene2", *channels))
 
 
 def _both_directions(ends: DataFrame, *keep: str) -> DataFrame:
@@ -86,7 +92,8 @@ def _both_directions(ends: DataFrame, *keep: str) -> DataFrame:
     return ends.select(*keep, flipped.alias("_p")).select(*keep, "_p.Gene", "_p.neighbour")
 
 
-def interactor_pairs(links: DataFrame, mapping: DataFrame, min_evidence: int | None = None) -> DataFrame:
+def interactor_pairs(links: DataFrame, mapping: DataFrame, min_evidence: int | None = None,
+                     channels: tuple[str, ...] = EVIDENCE_CHANNELS) -> DataFrame:
     """The network in long form, ``(Gene, neighbour)``, symmetric and without repeats.
 
     Each kept link row joins the genes of its two proteins; both directions are
@@ -95,7 +102,7 @@ def interactor_pairs(links: DataFrame, mapping: DataFrame, min_evidence: int | N
     """
     m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("g1"))
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
-    ends = (network_links(links, min_evidence).select("protein1", "protein2")
+    ends = (network_links(links, min_evidence, channels).select("protein1", "protein2")
             .join(m1, "protein1").join(m2, "protein2"))
     return _both_directions(ends).distinct()
 

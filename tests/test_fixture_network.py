@@ -98,3 +98,14 @@ def test_text_profile_multiplies_repeated_rows(spark, fixture_a_repeated):
 def test_count_differences_list_the_diverging_genes(spark, fixture_a):
     genes = {r.Gene for r in txp.as_written_count_differences(spark, fixture_a).collect()}
     assert genes == {"ACE", "LMNA", "NPPA", "TP53", "ORPHAN", "SOLO"}
+
+
+def test_channels_choose_the_evidence(spark, fixture_a):
+    from locuspick.operators import network as net
+    from locuspick.sources.tables import Inputs
+    inp = Inputs(spark, fixture_a)
+    mapping = net.map_genes(net.listed_genes(inp.gene_list), inp.protein_aliases)
+    pairs = net.interactor_pairs(inp.protein_links, mapping, channels=("database",))
+    assert {(r.Gene, r.neighbour) for r in pairs.collect()} == {("BACE1", "TP53"), ("TP53", "BACE1")}
+    edges = net.label_edges(inp.protein_links, mapping, channels=("coexpression",))
+    assert edges.columns[-1] == "coexpression" and edges.count() == 4
