@@ -18,10 +18,11 @@ from locuspick.session import shared_work_dir
 MAX_ROUNDS = 200
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count("*").alias("n"),
-                    F.coalesce(F.sum(F.xxhash64("a", "b") % F.lit(1 << 40)), F.lit(0)).alias("h")).first()
-    return int(row["n"]), int(row["h"])
+def _same_edges(new: DataFrame, old: DataFrame) -> bool:
+    """Exact test that two distinct edge sets are equal: same size and no new edge missing before."""
+    if new.count() != old.count():
+        return False
+    return not new.join(old, ["a", "b"], "left_anti").take(1)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -53,13 +54,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = (pairs.where(F.col("Gene") != F.col("neighbour"))
              .select(F.least("Gene", "neighbour").alias("a"), F.greatest("Gene", "neighbour").alias("b"))
              .distinct().checkpoint())
-    previous = _fingerprint(edges)
     for _ in range(MAX_ROUNDS):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        current = _fingerprint(edges)
-        if current == previous:
+        updated = _small_star(_large_star(edges)).checkpoint()
+        converged = _same_edges(updated, edges)
+        edges = updated
+        if converged:
             break
-        previous = current
     # After convergence every edge is (node, its component's smallest node).
     stars = edges.select(F.col("a").alias("Gene"), F.col("b").alias("component"))
     roots = stars.select(F.col("component").alias("Gene"), F.col("component")).distinct()
