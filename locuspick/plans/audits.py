@@ -211,7 +211,7 @@ def evidence_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = sd.gene_counts(pairs, sd.seed_rows(lg), by=by)
     levels = F.explode(F.array(*[F.lit(v) for v in SWEEP_LEVELS])).alias("min_evidence")
     candidates = cand.clean_candidates(lg).select(levels, *LOCUS_GENE_COLUMNS)
-    flagged = sel.flag_candidates(cand.annotate_candidates(candidates, counts, by=by), by=by)
+    flagged = sel.flag_candidates(materialize(cand.annotate_candidates(candidates, counts, by=by)), by=by)
     outcome = sel.selection_funnel(flagged, by=by).select(
         "min_evidence", (F.col("tier1_genes") + F.col("tier2_genes")).alias("_t12"), "tier3_loci")
     selected3 = flagged.where("selected AND tier = 3").groupBy("min_evidence").agg(F.count("*").alias("_t3"))
