@@ -44,12 +44,11 @@ def apply_revisions(locus_genes: DataFrame, latest: DataFrame) -> DataFrame:
         "RF_Score": F.when(F.col("_hit"), F.col("_rf")).otherwise(F.col("RF_Score")),
         "Training_Score": F.when(F.col("_hit"), F.col("_ts")).otherwise(F.col("Training_Score")),
     }).select(*LOCUS_GENE_COLUMNS)
-    added = (updates.join(rows.select("loci", "Gene"), ["loci", "Gene"], "left_anti")
-             .select(*[F.col(c) if c in ("loci", "Gene") else
-                       F.col("_rf").alias(c) if c == "RF_Score" else
-                       F.col("_ts").alias(c) if c == "Training_Score" else
-                       F.lit(None).cast(t).alias(c)
-                       for c, t in ((f.name, f.dataType) for f in LOCUS_GENES.fields)]))
+    new_pairs = updates.join(rows.select("loci", "Gene"), ["loci", "Gene"], "left_anti")
+    given = {"loci": F.col("loci"), "Gene": F.col("Gene"),
+             "RF_Score": F.col("_rf"), "Training_Score": F.col("_ts")}
+    added = new_pairs.select(*[given.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name)
+                               for f in LOCUS_GENES.fields])
     return updated.unionByName(added)
 
 

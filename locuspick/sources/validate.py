@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuspick.functions.columns import is_human, nan_to_null, trim_ws
-from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS, LOCUS_GENES, PROTEIN_LINKS
+from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS, PROTEIN_LINKS
 
 # Inclusive range of a valid link score.
 SCORE_MIN, SCORE_MAX = 0, 1000
@@ -67,5 +67,4 @@ def read_quarantine(spark: SparkSession, out_dir: str, columns) -> DataFrame:
 
 
 LINK_COLUMNS = tuple(f.name for f in PROTEIN_LINKS.fields)
-CANDIDATE_COLUMNS = tuple(f.name for f in LOCUS_GENES.fields)
-assert CANDIDATE_COLUMNS == LOCUS_GENE_COLUMNS
+CANDIDATE_COLUMNS = LOCUS_GENE_COLUMNS
