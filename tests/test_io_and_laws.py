@@ -151,3 +151,14 @@ def test_raising_the_evidence_level_never_raises_counts(spark):
     for lower, higher in zip(sweep, sweep[1:]):
         assert higher.labelled_rows <= lower.labelled_rows
         assert higher.genes_with_neighbours <= lower.genes_with_neighbours
+
+
+def test_input_order_and_files_do_not_change_results(spark, scratch):
+    base = data_dir(SCALE)
+    for name in ("protein_links", "protein_aliases", "protein_info", "gene_list", "locus_genes", "score_revisions"):
+        (read_table(spark, base, name).orderBy(F.rand(7)).repartition(5)
+         .write.parquet(f"{scratch}/{name}.parquet"))
+    for job in (netp.build_interactor_lists, selp.select_genes_per_locus, selp.selection_funnel,
+                selp.locus_statistics, revp.reselect_after_revisions):
+        assert (normalized([tuple(r) for r in job(spark, scratch).collect()])
+                == normalized([tuple(r) for r in job(spark, base).collect()])), job.__name__
