@@ -162,3 +162,13 @@ def test_input_order_and_files_do_not_change_results(spark, scratch):
                 selp.locus_statistics, revp.reselect_after_revisions):
         assert (normalized([tuple(r) for r in job(spark, scratch).collect()])
                 == normalized([tuple(r) for r in job(spark, base).collect()])), job.__name__
+
+
+def test_late_revisions_across_many_blocks(spark):
+    from tests.oracle import duckdb_result
+    base = data_dir(SCALE)
+    revisions = read_table(spark, base, "score_revisions")
+    _, expected = duckdb_result(revp.LATE_REVISIONS_SQL, base)
+    for block in (1, 7, 100):
+        got = rv.late_revisions(revisions, block=block)
+        assert normalized([tuple(r) for r in got.collect()]) == normalized(expected), block
