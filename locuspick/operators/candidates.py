@@ -72,9 +72,12 @@ def locus_statistics(candidates: DataFrame, with_members: bool = True,
         F.stddev_samp(x).alias("SD_Per_Locus"),
         (F.percentile(x, 0.75) - F.percentile(x, 0.25)).alias("IQR_Per_Locus"),
         F.max(x).alias("_max_score"),
+        F.sum(x).alias("_sum_score"),
         F.count(v).alias("_n"),
-        F.sum(v).alias("_S"),
-        F.sum(v * v).alias("_T"),
+        F.try_sum(v).alias("_S"),
+        # NULL as soon as one square overflows, so a partial sum is never used.
+        F.when(F.count_if(v.isNotNull() & F.try_multiply(v, v).isNull()) == 0,
+               F.try_sum(F.try_multiply(v, v))).alias("_T"),
         F.max(v).alias("_vmax"),
     ]
     if with_members:
@@ -97,13 +100,14 @@ def locus_statistics(candidates: DataFrame, with_members: bool = True,
     stats = stats.withColumn("SD_Per_Locus", F.when(F.col("Variance_Per_Locus").isNotNull(),
                                                     F.sqrt("Variance_Per_Locus")))
     no_missing = F.col("n_scores") == F.col("n_rows")
-    gap_sum = (F.col("n_rows").cast("decimal(38,0)") * F.col("_vmax") - F.col("_S")).cast("double") \
-        / F.lit(float(SCORE_SCALE))
+    gap_sum = F.try_subtract(F.try_multiply(F.col("n_rows").cast("decimal(38,0)"), F.col("_vmax")),
+                             F.col("_S")).cast("double") / F.lit(float(SCORE_SCALE))
+    double_gap_sum = F.col("n_rows") * F.col("_max_score") - F.col("_sum_score")
     return stats.withColumns({
         "Upper_SD_Threshold": F.col("AvgScore_Per_Locus") + F.col("SD_Per_Locus"),
         "Avg_TopGene_Diff_Per_Locus": F.when(
-            no_missing & (F.col("n_rows") > 1) & (F.col("_n") == F.col("n_rows")),
-            gap_sum / (F.col("n_rows") - 1)),
+            no_missing & (F.col("n_rows") > 1),
+            F.coalesce(gap_sum, double_gap_sum) / (F.col("n_rows") - 1)),
         "IQR_Per_Locus": F.when(F.col("n_scores") > 0, F.col("IQR_Per_Locus")),
     })
 

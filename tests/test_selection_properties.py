@@ -37,3 +37,12 @@ def test_every_scored_locus_selects_from_one_tier(spark, rows):
     assert scored <= set(tiers)
     funnel = sel.selection_funnel(sel.flag_candidates(df)).first()
     assert funnel.tier3_loci == funnel.to_secondary_loci + funnel.by_direct_loci
+
+
+def test_huge_scores_fall_back_to_doubles(spark):
+    # Scores far outside the usual 0-1.2 range: the exact integers overflow 38 digits.
+    rows = [(1, "A", 4e14, None, 0, 0), (1, "B", 1e14, None, 0, 0), (1, "C", 1e14, None, 0, 0),
+            (1, "D", 1e14, None, 0, 0), (2, "E", 3e14, None, 1, 0), (2, "F", 2.9e14, None, 0, 0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {(r.loci, r.Gene, r.tier) for r in sel.select_genes(df).collect()}
+    assert got == {(1, "A", 1), (2, "E", 2)}
