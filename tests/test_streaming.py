@@ -99,3 +99,17 @@ def test_reselection_stream_equals_batch(spark, scratch, parts):
     reselection.start_reselection(spark, scratch, root, ckpt, files_per_batch=1).awaitTermination()
     got = reselection.current_selection(spark, root)
     assert _rows(got) == _rows(revp.reselect_after_revisions(spark, base))
+
+
+def test_continuous_trigger_reaches_the_same_table(spark, scratch):
+    arrivals = _Arrivals(spark, scratch, "score_revisions", "revision_id", 2)
+    base = arrivals.base
+    arrivals.release(1, 2)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    query = jobs.start_latest_scores(spark, scratch, out, ckpt, files_per_batch=1, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = jobs.latest_scores_table(out).read(spark).select(*revp.rv.LATEST_COLUMNS)
+    assert _rows(got) == _rows(revp.latest_score_revisions(spark, base))
