@@ -71,21 +71,28 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def seed_hop_distance(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     """``(Gene, hops)``: fewest neighbour steps to any seed, by a breadth-first search from all seeds.
 
-    Each round expands only the newest frontier (a semi join of the pairs on
-    the frontier) and removes genes already reached (an anti join).
+    In an undirected network a neighbour of a gene at distance k lies at
+    distance k − 1, k or k + 1, so each round expands only the newest frontier
+    and removes the current and previous frontiers; no round touches the genes
+    reached earlier.  The answer is the union of the frontiers.
     """
     shared_work_dir(pairs.sparkSession)
     edges = pairs.select("Gene", "neighbour").checkpoint()
     frontier = (seeds.join(edges, "Gene", "left_semi").select("Gene").distinct()
                 .withColumn("hops", F.lit(0)).checkpoint())
-    reached = frontier
+    levels = [frontier]
+    previous = frontier.limit(0)
     hops = 0
     while hops < MAX_ROUNDS and frontier.take(1):
         hops += 1
         step = (edges.join(frontier.select("Gene"), "Gene", "left_semi")
                 .select(F.col("neighbour").alias("Gene")).distinct()
-                .join(reached.select("Gene"), "Gene", "left_anti")
+                .join(frontier.select("Gene"), "Gene", "left_anti")
+                .join(previous.select("Gene"), "Gene", "left_anti")
                 .withColumn("hops", F.lit(hops)))
-        frontier = step.checkpoint()
-        reached = reached.unionByName(frontier).checkpoint()
+        previous, frontier = frontier, step.checkpoint()
+        levels.append(frontier)
+    reached = levels[0]
+    for level in levels[1:]:
+        reached = reached.unionByName(level)
     return reached.select("Gene", F.col("hops").cast("int").alias("hops"))
