@@ -18,9 +18,9 @@ from locuspick.session import shared_work_dir
 MAX_ROUNDS = 200
 
 
-def _same_edges(new: DataFrame, old: DataFrame) -> bool:
+def _same_edges(new: DataFrame, new_count: int, old: DataFrame, old_count: int) -> bool:
     """Exact test that two distinct edge sets are equal: same size and no new edge missing before."""
-    if new.count() != old.count():
+    if new_count != old_count:
         return False
     return not new.join(old, ["a", "b"], "left_anti").take(1)
 
@@ -54,10 +54,12 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     edges = (pairs.where(F.col("Gene") != F.col("neighbour"))
              .select(F.least("Gene", "neighbour").alias("a"), F.greatest("Gene", "neighbour").alias("b"))
              .distinct().checkpoint())
+    count = edges.count()
     for _ in range(MAX_ROUNDS):
         updated = _small_star(_large_star(edges)).checkpoint()
-        converged = _same_edges(updated, edges)
-        edges = updated
+        updated_count = updated.count()
+        converged = _same_edges(updated, updated_count, edges, count)
+        edges, count = updated, updated_count
         if converged:
             break
     # After convergence every edge is (node, its component's smallest node).

@@ -48,7 +48,8 @@ class KeyedTable:
 
         Keys compare NULL-safely.  Only buckets touched by the keys are rewritten.
         """
-        rows = rows.withColumn(BUCKET_COLUMN, self.bucket())
+        # Persisted so a micro-batch is computed once, however often the upsert reads it.
+        rows = rows.withColumn(BUCKET_COLUMN, self.bucket()).persist()
         keys = rows.select(*self.keys, BUCKET_COLUMN)
         if delete_keys is not None:
             keys = keys.unionByName(delete_keys.select(*self.keys).withColumn(BUCKET_COLUMN, self.bucket()))
@@ -56,10 +57,12 @@ class KeyedTable:
         touched = [r[0] for r in keys.select(BUCKET_COLUMN).distinct().collect()]
         if not touched:
             keys.unpersist()
+            rows.unpersist()
             return
         if not self.exists(spark):
             self.create(rows.drop(BUCKET_COLUMN))
             keys.unpersist()
+            rows.unpersist()
             return
         current = spark.read.parquet(self.path).where(F.col(BUCKET_COLUMN).isin(touched))
         cond = None
@@ -69,3 +72,4 @@ class KeyedTable:
         kept = current.join(keys, cond, "left_anti")
         rewrite_buckets(spark, self.path, staging_root, kept.unionByName(rows))
         keys.unpersist()
+        rows.unpersist()
