@@ -117,3 +117,23 @@ def locus_network_density(locus_genes: DataFrame, pairs: DataFrame) -> DataFrame
               .groupBy("loci").agg(F.count("*").alias("linked_pairs")))
     return (sizes.join(linked, "loci", "left")
             .select("loci", "genes", F.coalesce("linked_pairs", F.lit(0)).cast("long").alias("linked_pairs")))
+
+
+def locus_candidate_subnetwork(locus_genes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Interacting candidate pairs of each non-NULL locus, with each channel's strongest score.
+
+    Labelled edges are folded to unordered gene pairs first (both directions and
+    repeated rows meet in one partial aggregate), then both ends are joined to
+    the locus members; pairs of genes within a locus are never enumerated.
+    """
+    members = (locus_genes.where(F.col("loci").isNotNull())
+               .select("loci", trim_ws("Gene").alias("gene_a")).distinct())
+    pairs = (edges.where(F.col("Gene1") != F.col("Gene2"))
+             .select(F.least("Gene1", "Gene2").alias("gene_a"), F.greatest("Gene1", "Gene2").alias("gene_b"),
+                     "coexpression", "experiments", "database")
+             .groupBy("gene_a", "gene_b")
+             .agg(F.max("coexpression").alias("coexpression"), F.max("experiments").alias("experiments"),
+                  F.max("database").alias("database")))
+    return (pairs.join(members, "gene_a")
+            .join(members.select("loci", F.col("gene_a").alias("gene_b")), ["loci", "gene_b"], "left_semi")
+            .select("loci", "gene_a", "gene_b", "coexpression", "experiments", "database"))

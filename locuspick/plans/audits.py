@@ -236,3 +236,20 @@ EVIDENCE_THRESHOLD_SWEEP_SQL = "\nUNION ALL\n".join(
         "(SELECT CAST(count(DISTINCT coalesce(CAST(loci AS VARCHAR), 'null')) AS BIGINT) FROM tier3) AS tier3_loci",
         min_evidence=level) + ")"
     for level in SWEEP_LEVELS)
+
+
+def locus_candidate_subnetwork(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Interacting candidate gene pairs within each locus, with their strongest channel scores."""
+    inp = Inputs(spark, base_dir)
+    mapping = net.map_genes(net.listed_genes(inp.gene_list), inp.protein_aliases)
+    return au.locus_candidate_subnetwork(inp.locus_genes, net.label_edges(inp.protein_links, mapping))
+
+
+LOCUS_CANDIDATE_SUBNETWORK_SQL = f"""
+WITH {network_ctes()},
+m AS (SELECT DISTINCT loci, {trim('Gene')} AS Gene FROM locus_genes WHERE loci IS NOT NULL),
+up AS (SELECT least(Gene1, Gene2) AS gene_a, greatest(Gene1, Gene2) AS gene_b,
+              max(coexpression) AS coexpression, max(experiments) AS experiments, max(database) AS database
+       FROM edges WHERE Gene1 <> Gene2 GROUP BY 1, 2)
+SELECT a.loci, up.gene_a, up.gene_b, up.coexpression, up.experiments, up.database
+FROM up JOIN m a ON a.Gene = up.gene_a JOIN m b ON b.Gene = up.gene_b AND b.loci = a.loci"""

@@ -172,3 +172,14 @@ def test_late_revisions_across_many_blocks(spark):
     for block in (1, 7, 100):
         got = rv.late_revisions(revisions, block=block)
         assert normalized([tuple(r) for r in got.collect()]) == normalized(expected), block
+
+
+def test_subnetwork_pairs_match_locus_density(spark):
+    from locuspick.plans import audits as aup
+    base = data_dir(SCALE)
+    pairs = aup.locus_candidate_subnetwork(spark, base).groupBy("loci").count().collect()
+    density = {r.loci: r.linked_pairs for r in aup.locus_network_density(spark, base).collect()}
+    assert pairs
+    for r in pairs:
+        assert density[r.loci] == r["count"]
+    assert sum(density.values()) == sum(r["count"] for r in pairs)
