@@ -12,7 +12,7 @@ from locuspick.operators import seeds as sd
 from locuspick.operators import selection as sel
 from locuspick.plans.network import network_pairs
 from locuspick.plans.selection import select_genes_per_locus
-from locuspick.plans.sqlparts import network_ctes, selection_sql, trim
+from locuspick.plans.sqlparts import cands_cte, network_ctes, selection_sql, trim
 from locuspick.session import materialize
 from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS
 from locuspick.sources.tables import Inputs
@@ -190,6 +190,23 @@ LEFT JOIN dict d ON upper(s.Gene) = d.alias_key
 LEFT JOIN protein_info i ON i.string_id = d.STRING_id""")
 
 
+def _level_network(inp: Inputs):
+    """Link rows tagged with the levels they pass, the keyed network, and the gene mapping."""
+    mapping = net.map_genes(net.listed_genes(inp.gene_list), inp.protein_aliases)
+    level_links = net.links_by_level(inp.protein_links, SWEEP_LEVELS)
+    return level_links, materialize(net.pairs_by_level(level_links, mapping)), mapping
+
+
+def _flagged_by_level(inp: Inputs, pairs: DataFrame) -> DataFrame:
+    """Candidate rows once per evidence level, flagged by the selection run on that level's network."""
+    by = ("min_evidence",)
+    lg = inp.locus_genes
+    counts = sd.gene_counts(pairs, sd.seed_rows(lg), by=by)
+    levels = F.explode(F.array(*[F.lit(v) for v in SWEEP_LEVELS])).alias("min_evidence")
+    candidates = cand.clean_candidates(lg).select(levels, *LOCUS_GENE_COLUMNS)
+    return sel.flag_candidates(materialize(cand.annotate_candidates(candidates, counts, by=by)), by=by)
+
+
 def evidence_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Network size and selection outcome at each evidence level, from one scan of the links.
 
@@ -198,20 +215,15 @@ def evidence_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     ``min_evidence``.
     """
     inp = Inputs(spark, base_dir)
-    mapping = net.map_genes(net.listed_genes(inp.gene_list), inp.protein_aliases)
-    level_links = net.links_by_level(inp.protein_links, SWEEP_LEVELS)
+    level_links, pairs, mapping = _level_network(inp)
     m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("Gene1"))
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("Gene2"))
     labelled = (level_links.join(m1, "protein1").join(m2, "protein2")
                 .groupBy("min_evidence").agg(F.count("*").alias("labelled_rows")))
-    pairs = materialize(net.pairs_by_level(level_links, mapping))
     with_neighbours = pairs.groupBy("min_evidence").agg(F.countDistinct("Gene").alias("genes_with_neighbours"))
-    lg = inp.locus_genes
     by = ("min_evidence",)
-    counts = sd.gene_counts(pairs, sd.seed_rows(lg), by=by)
+    flagged = _flagged_by_level(inp, pairs)
     levels = F.explode(F.array(*[F.lit(v) for v in SWEEP_LEVELS])).alias("min_evidence")
-    candidates = cand.clean_candidates(lg).select(levels, *LOCUS_GENE_COLUMNS)
-    flagged = sel.flag_candidates(materialize(cand.annotate_candidates(candidates, counts, by=by)), by=by)
     outcome = sel.selection_funnel(flagged, by=by).select(
         "min_evidence", (F.col("tier1_genes") + F.col("tier2_genes")).alias("_t12"), "tier3_loci")
     selected3 = flagged.where("selected AND tier = 3").groupBy("min_evidence").agg(F.count("*").alias("_t3"))
@@ -253,3 +265,45 @@ up AS (SELECT least(Gene1, Gene2) AS gene_a, greatest(Gene1, Gene2) AS gene_b,
        FROM edges WHERE Gene1 <> Gene2 GROUP BY 1, 2)
 SELECT a.loci, up.gene_a, up.gene_b, up.coexpression, up.experiments, up.database
 FROM up JOIN m a ON a.Gene = up.gene_a JOIN m b ON b.Gene = up.gene_b AND b.loci = a.loci"""
+
+
+def selection_stability_by_level(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per locus, the genes selected on the full network and the lowest evidence level that changes them.
+
+    ``first_change`` is NULL when every level selects the same genes, so loci
+    whose choice hinges on weak links stand out.  All levels come from one
+    keyed selection over one scan of the links.
+    """
+    inp = Inputs(spark, base_dir)
+    _, pairs, _ = _level_network(inp)
+    flagged = _flagged_by_level(inp, pairs)
+    chosen = (flagged.groupBy("min_evidence", *cand.LOCUS_KEY)
+              .agg(F.array_join(F.array_sort(F.collect_list(F.when(F.col("selected"), F.col("Gene")))), ", ")
+                   .alias("genes")))
+    base = chosen.where(F.col("min_evidence") == 0).select(*cand.LOCUS_KEY, F.col("genes").alias("selected_genes"))
+    changes = (chosen.join(base, cand.LOCUS_KEY)
+               .groupBy(*cand.LOCUS_KEY, "selected_genes")
+               .agg(F.min(F.when(F.col("genes") != F.col("selected_genes"), F.col("min_evidence")))
+                    .cast("int").alias("first_change")))
+    return changes.select(cand.loci_from_key(), "selected_genes", "first_change")
+
+
+def _level_selection_sql(level: int) -> str:
+    return (f"SELECT {level} AS lvl, loci, Gene FROM ("
+            + selection_sql("SELECT loci, Gene FROM selection", min_evidence=level) + ")")
+
+
+SELECTION_STABILITY_BY_LEVEL_SQL = f"""
+WITH {cands_cte()},
+loci_all AS (SELECT DISTINCT loci FROM cands),
+chosen AS ({" UNION ALL ".join(_level_selection_sql(v) for v in SWEEP_LEVELS)}),
+per_level AS (
+  SELECT l.lvl, a.loci,
+         coalesce((SELECT string_agg(c.Gene, ', ' ORDER BY c.Gene) FROM chosen c
+                   WHERE c.lvl = l.lvl AND c.loci IS NOT DISTINCT FROM a.loci), '') AS genes
+  FROM loci_all a CROSS JOIN (SELECT UNNEST([{", ".join(str(v) for v in SWEEP_LEVELS)}]) AS lvl) l)
+SELECT b.loci, b.genes AS selected_genes,
+       CAST(min(CASE WHEN p.genes <> b.genes THEN p.lvl END) AS INTEGER) AS first_change
+FROM per_level b JOIN per_level p ON p.loci IS NOT DISTINCT FROM b.loci
+WHERE b.lvl = 0
+GROUP BY b.loci, b.genes"""
