@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuspick.llm import bpe, mixture, quality, warc
+from locuspick.llm import bpe, language, licenses, maxent, mixture, neardup, neighbours, quality, secretscan, warc
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -49,3 +49,61 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each page as it comes back from WARC archives: stored whole, or referring to an equal page."""
     return warc.round_trip(read(spark, base_dir, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near duplicates of each document, named by its smallest doc_id."""
+    docs = read(spark, base_dir, "documents")
+    classes = neardup.near_duplicate_classes(docs)
+    return (docs.select("doc_id", F.md5("text").alias("node")).join(classes, "node", "left")
+            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
+
+
+def language_guesses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = language.train(docs.where("NOT held_out"))
+    return language.predict(docs, model, ["doc_id", "held_out"]).select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document names or quotes a licence, and which."""
+    grams = licenses.document_grams(read(spark, base_dir, "documents"), ["doc_id"]).withColumn(
+        "key", F.struct("row.doc_id", F.xxhash64("grams").alias("digest")))
+    spans = licenses.license_spans(grams, "key")
+    phrase = F.col("kind") == "phrase"
+    labels = lambda chosen: F.array_join(F.array_sort(F.collect_set(F.when(chosen, F.col("label")))), ",")
+    found = spans.groupBy("key").agg(
+        F.count(F.when(phrase, 1)).alias("n_base"), F.min(F.when(phrase, F.col("first_word"))).alias("first_word"),
+        F.max(F.when(phrase, F.col("first_word"))).alias("last_word"), labels(phrase).alias("base_labels"),
+        labels(F.lit(True)).alias("labels"), F.max("cover").alias("score"))
+    return grams.select("row.doc_id", "n_words", "key").join(found, "key", "left").select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).alias("n_base"), "first_word", "last_word",
+        F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),
+        F.coalesce("score", F.lit(0.0)).alias("score"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of each document by a model learned from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read(spark, base_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model, words = maxent.train(docs.where("NOT held_out"))
+    return maxent.score(docs, model, words, ["doc_id", "held_out"]).select(
+        "row.doc_id", "row.held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vectors = neighbours.usable_vectors(read(spark, base_dir, "embeddings"), "vec_id", "embedding")
+    found = neighbours.search(vectors, vectors.where("id % 20 = 0"), 20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every string that looks like a secret, masked, with the chance that it is one."""
+    found = secretscan.scan(read(spark, base_dir, "documents"))
+    return found.select(
+        F.col("key").alias("doc_id"), "place", F.concat(F.left("candidate", F.lit(4)), F.lit("...")).alias("masked"),
+        F.sha2("candidate", 256).alias("candidate_sha256"), F.length("candidate").alias("n_chars"), "probability", "is_secret")
