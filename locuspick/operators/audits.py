@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from locuspick.functions.columns import is_human, trim_ws
 from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS
 
+# Registers of a partner-count sketch, as a power of two.
+PARTNER_REGISTERS = 14
+
 
 def alias_ambiguity(aliases: DataFrame) -> DataFrame:
     """Human alias forms (trimmed, upper-cased) naming two or more proteins, and the one chosen."""
@@ -20,10 +23,14 @@ def alias_ambiguity(aliases: DataFrame) -> DataFrame:
 
 def one_way_links(links: DataFrame) -> DataFrame:
     """Distinct directed pairs (not self-pairs) whose reverse never occurs."""
-    pairs = links.select("protein1", "protein2").distinct()
-    reverse = pairs.select(F.col("protein2").alias("protein1"), F.col("protein1").alias("protein2"))
-    return (pairs.where(F.col("protein1") != F.col("protein2"))
-            .join(reverse, ["protein1", "protein2"], "left_anti"))
+    low, high = F.least("protein1", "protein2"), F.greatest("protein1", "protein2")
+    upward = F.col("protein1") < F.col("protein2")
+    pairs = (links.where(F.col("protein1") != F.col("protein2"))
+             .groupBy(low.alias("low"), high.alias("high"))
+             .agg(F.bool_or(upward).alias("up"), F.bool_or(~upward).alias("down")))
+    return pairs.where(F.col("up") != F.col("down")).select(
+        F.when(F.col("up"), F.col("low")).otherwise(F.col("high")).alias("protein1"),
+        F.when(F.col("up"), F.col("high")).otherwise(F.col("low")).alias("protein2"))
 
 
 def repeated_links(links: DataFrame) -> DataFrame:
@@ -51,9 +58,14 @@ def genes_in_several_loci(locus_genes: DataFrame) -> DataFrame:
 def protein_partners(links: DataFrame) -> DataFrame:
     """``(string_id, other)``: distinct partners of each protein over human-to-human rows, either position."""
     human = links.where(is_human("protein1") & is_human("protein2")).select("protein1", "protein2")
-    both = human.select(F.col("protein1").alias("string_id"), F.col("protein2").alias("other")) \
-        .unionByName(human.select(F.col("protein2").alias("string_id"), F.col("protein1").alias("other")))
-    return both.where(F.col("string_id") != F.col("other")).distinct()
+    return _both_ends(human).where(F.col("string_id") != F.col("other")).distinct()
+
+
+def _both_ends(links: DataFrame) -> DataFrame:
+    """``(string_id, other)``: every link row from either end, in one pass over the table."""
+    ends = F.explode(F.array(F.struct(F.col("protein1").alias("string_id"), F.col("protein2").alias("other")),
+                             F.struct(F.col("protein2").alias("string_id"), F.col("protein1").alias("other"))))
+    return links.select(ends.alias("end")).select("end.*")
 
 
 def hub_proteins(links: DataFrame, info: DataFrame, top: int = 20) -> DataFrame:
@@ -71,18 +83,16 @@ def hub_proteins(links: DataFrame, info: DataFrame, top: int = 20) -> DataFrame:
 
 
 def approx_partner_counts(links: DataFrame) -> DataFrame:
-    """Partner count of every human protein, cheap at any table size and within 5% of exact.
-
-    A HyperLogLog sketch (``approx_count_distinct``) is the usual tool, but
-    Spark's sketch has no sparse mode: for small counts two partners can share
-    a register, and one lost partner out of fewer than twenty already exceeds
-    5%.  For link tables (a few hubs, very many small groups) a two-stage
-    aggregation is as cheap and has no error: repeated pairs are removed by a
-    partially aggregated ``distinct`` keyed by the pair (so hubs spread over
-    all tasks), then each protein's pairs are counted with a partial count.
+    """Estimated partner count of every human protein, from one mergeable sketch per protein.
+
+    Each task folds its rows into sketches, so pairs are never shuffled or
+    de-duplicated.  Small counts come out exact or nearly so; 2^14 registers
+    keep large ones well within 5%.  A protein seen only with itself has 0.
     """
-    partners = protein_partners(links)
-    return partners.groupBy("string_id").agg(F.count("*").cast("double").alias("partners_approx"))
+    human = links.where(is_human("protein1") & is_human("protein2")).select("protein1", "protein2")
+    other = F.when(F.col("other") != F.col("string_id"), F.col("other"))
+    return (_both_ends(human).groupBy("string_id").agg(F.hll_sketch_agg(other, PARTNER_REGISTERS).alias("sketch"))
+            .select("string_id", F.hll_sketch_estimate("sketch").cast("double").alias("partners_approx")))
 
 
 def channel_evidence_summary(links: DataFrame) -> DataFrame:

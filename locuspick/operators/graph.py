@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 
 from locuspick.session import shared_work_dir
 
-# Safety net for the iterations; both converge far sooner on real networks
-# (components in O(log² n) rounds, distances in as many rounds as the radius).
-MAX_ROUNDS = 200
-
-
 def _same_edges(new: DataFrame, new_count: int, old: DataFrame, old_count: int) -> bool:
     """Exact test that two distinct edge sets are equal: same size and no new edge missing before."""
     if new_count != old_count:
@@ -48,24 +43,26 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) turn every component into
-    a star around its smallest node.
+    a star around its smallest node.  Rounds go on until nothing changes, which
+    takes O(log² n) of them.  A gene linked only to itself is a component of 1.
     """
     shared_work_dir(pairs.sparkSession)
     edges = (pairs.where(F.col("Gene") != F.col("neighbour"))
              .select(F.least("Gene", "neighbour").alias("a"), F.greatest("Gene", "neighbour").alias("b"))
              .distinct().checkpoint())
     count = edges.count()
-    for _ in range(MAX_ROUNDS):
+    converged = False
+    while not converged:
         updated = _small_star(_large_star(edges)).checkpoint()
         updated_count = updated.count()
         converged = _same_edges(updated, updated_count, edges, count)
         edges, count = updated, updated_count
-        if converged:
-            break
     # After convergence every edge is (node, its component's smallest node).
     stars = edges.select(F.col("a").alias("Gene"), F.col("b").alias("component"))
     roots = stars.select(F.col("component").alias("Gene"), F.col("component")).distinct()
-    labels = stars.unionByName(roots).distinct()
+    alone = (pairs.where(F.col("Gene") == F.col("neighbour")).select("Gene").distinct()
+             .join(stars.unionByName(roots), "Gene", "left_anti").withColumn("component", F.col("Gene")))
+    labels = stars.unionByName(roots).distinct().unionByName(alone)
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return labels.join(sizes, "component").select("Gene", "component", "size")
 
@@ -76,7 +73,7 @@ def seed_hop_distance(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     In an undirected network a neighbour of a gene at distance k lies at
     distance k − 1, k or k + 1, so each round expands only the newest frontier
     and removes the current and previous frontiers; no round touches the genes
-    reached earlier.  The answer is the union of the frontiers.
+    reached earlier.  Rounds go on until no new gene is reached.  The answer is the union of the frontiers.
     """
     shared_work_dir(pairs.sparkSession)
     edges = pairs.select("Gene", "neighbour").checkpoint()
@@ -85,7 +82,7 @@ def seed_hop_distance(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     levels = [frontier]
     previous = frontier.limit(0)
     hops = 0
-    while hops < MAX_ROUNDS and frontier.take(1):
+    while frontier.take(1):
         hops += 1
         step = (edges.join(frontier.select("Gene"), "Gene", "left_semi")
                 .select(F.col("neighbour").alias("Gene")).distinct()
@@ -98,3 +95,38 @@ def seed_hop_distance(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     for level in levels[1:]:
         reached = reached.unionByName(level)
     return reached.select("Gene", F.col("hops").cast("int").alias("hops"))
+
+
+def random_walk_with_restart(pairs: DataFrame, seeds: DataFrame, restart: float, error: float) -> DataFrame:
+    """``(Gene, is_seed, visit_share)``: long-run share of a walk's steps at each gene.
+
+    The walk starts at a seed, moves to a random neighbour, and returns to a
+    random seed with probability ``restart`` at every step.  Each round adds the
+    next step of the walk.  What all later steps can still add to a gene is at
+    most the largest (mass / degree) of the last step, times its degree and a
+    geometric factor; rounds end when that is within ``error`` of every gene
+    reached and no new gene is.
+    """
+    shared_work_dir(pairs.sparkSession)
+    edges = pairs.select("Gene", "neighbour").checkpoint()
+    marked = seeds.select("Gene").distinct().withColumn("is_seed", F.lit(True))
+    genes = (edges.groupBy("Gene").agg(F.count("*").alias("degree")).join(marked, "Gene", "left")
+             .withColumn("is_seed", F.coalesce("is_seed", F.lit(False))).checkpoint())
+    n_seeds = genes.where("is_seed").count()
+    start = F.when(F.col("is_seed"), F.lit(restart / max(n_seeds, 1))).otherwise(F.lit(0.0))
+    state = genes.withColumn("step", start).withColumn("share", start).checkpoint()
+    move = 1 - restart
+    reached = 0
+    while n_seeds:
+        sent = state.where("step > 0").select("Gene", (F.lit(move) * F.col("step") / F.col("degree")).alias("part"))
+        received = (edges.join(sent, "Gene").groupBy("neighbour").agg(F.sum("part").alias("next"))
+                    .withColumnRenamed("neighbour", "Gene"))
+        state = (state.join(received, "Gene", "left").withColumn("step", F.coalesce("next", F.lit(0.0)))
+                 .withColumn("share", F.col("share") + F.col("step")).drop("next").checkpoint())
+        rate, least, now = state.agg(F.max(F.col("step") / F.col("degree")),
+                                     F.min(F.when(F.col("share") > 0, F.col("share") / F.col("degree"))),
+                                     F.count_if(F.col("share") > 0)).first()
+        if now == reached and rate * move / restart <= error / 2 * least:
+            break
+        reached = now
+    return state.select("Gene", "is_seed", F.col("share").alias("visit_share"))

@@ -46,7 +46,10 @@ def fit_seed_likeness(annotated: DataFrame):
     return seed_likeness_pipeline().fit(_prepared(labelled(annotated)))
 
 
+def with_probability(model, annotated: DataFrame) -> DataFrame:
+    return model.transform(_prepared(annotated)).withColumn("probability", vector_to_array("probability")[1])
+
+
 def score_seed_likeness(model, annotated: DataFrame) -> DataFrame:
     """``(loci, Gene, probability)`` for every candidate row."""
-    scored = model.transform(_prepared(annotated))
-    return scored.select("loci", "Gene", vector_to_array("probability")[1].alias("probability"))
+    return with_probability(model, annotated).select("loci", "Gene", "probability")

@@ -85,7 +85,7 @@ def label_edges(links: DataFrame, mapping: DataFrame, min_evidence: int | None =
             .select("STRING_id1", "Gene1", "STRING_id2", "Gene2", *channels))
 
 
-def _both_directions(ends: DataFrame, *keep: str) -> DataFrame:
+def both_directions(ends: DataFrame, *keep: str) -> DataFrame:
     """``(Gene, neighbour)`` in both directions from ``(g1, g2)`` rows, from one pass over them."""
     flipped = F.explode(F.array(F.struct(F.col("g1").alias("Gene"), F.col("g2").alias("neighbour")),
                                 F.struct(F.col("g2").alias("Gene"), F.col("g1").alias("neighbour"))))
@@ -104,7 +104,7 @@ def interactor_pairs(links: DataFrame, mapping: DataFrame, min_evidence: int | N
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
     ends = (network_links(links, min_evidence, channels).select("protein1", "protein2")
             .join(m1, "protein1").join(m2, "protein2"))
-    return _both_directions(ends).distinct()
+    return both_directions(ends).distinct()
 
 
 def interactor_lists(pairs: DataFrame) -> DataFrame:
@@ -147,4 +147,4 @@ def pairs_by_level(level_links: DataFrame, mapping: DataFrame) -> DataFrame:
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
     ends = (level_links.select("min_evidence", "protein1", "protein2")
             .join(m1, "protein1").join(m2, "protein2"))
-    return _both_directions(ends, "min_evidence").distinct()
+    return both_directions(ends, "min_evidence").distinct()

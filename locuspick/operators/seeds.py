@@ -58,6 +58,25 @@ def gene_counts(pairs: DataFrame, seeds: DataFrame, by: tuple[str, ...] = ()) ->
                     F.coalesce("secondary_PPI_count", F.lit(0)).cast("long").alias("secondary_PPI_count")))
 
 
+def counts_without_own_label(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Counts as in :func:`gene_counts`, but blind to whether the gene itself is a seed.
+
+    A seed puts all its neighbours next to a seed, itself.  As a feature its
+    secondary count would give away its label, so a seed's neighbour counts
+    only if it touches another seed as well.
+    """
+    linked = seed_neighbourhood(pairs, seeds)
+    near = linked.select(F.col("Gene").alias("neighbour"), "seeds_linked")
+    marked = seeds.select("Gene").distinct().withColumn("is_seed", F.lit(1))
+    secondary = (pairs.join(near, "neighbour").groupBy("Gene")
+                 .agg(F.count("*").alias("any"), F.count_if(F.col("seeds_linked") > 1).alias("others"))
+                 .join(marked, "Gene", "left")
+                 .select("Gene", F.when(F.col("is_seed") == 1, F.col("others")).otherwise(F.col("any")).alias("n")))
+    return (linked.join(secondary, "Gene", "full")
+            .select("Gene", F.coalesce("seeds_linked", F.lit(0)).cast("long").alias("direct_PPI_count"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("secondary_PPI_count")))
+
+
 def network_counts(pairs: DataFrame, seeds: DataFrame, genes: DataFrame) -> DataFrame:
     """``(Gene, direct_PPI_count, secondary_PPI_count)`` for every gene of ``genes``; 0 without links."""
     return (genes.join(gene_counts(pairs, seeds), "Gene", "left")

@@ -14,8 +14,10 @@ count; every remaining tie is kept.  The score never breaks a tie.
 Comparisons with the mean and the threshold are exact: with scores scaled to
 integers ``v`` and, over a locus's ``n`` scores, ``S = Σv`` and ``T = Σv²``,
 let ``d = n·v − S``.  Then ``score > mean ⇔ d > 0`` and
-``score > mean + SD ⇔ d > 0 ∧ (n−1)·d² > n·(n·T − S²)``.  When the integers
-would overflow 38 digits the double comparison is used instead.
+``score > mean + SD ⇔ d > 0 ∧ n·a > d²`` with ``a = d² − (n·T − S²)``.  All of
+these fit 38 digits for loci of up to about 10^10 rows, except ``n·a``, which
+exceeds ``d²`` whenever it overflows.  Doubles are compared only where the sums
+themselves do not fit, which takes scores far outside any model's range.
 
 The whole rule is two per-locus aggregates joined back to the rows; every
 output (tiers, ties, funnel, stage outcome) derives from one flagged frame.
@@ -38,14 +40,14 @@ def _exact_flags() -> dict[str, F.Column]:
     n = F.col("_n").cast("decimal(38,0)")
     v = scaled_score()
     d = F.try_subtract(F.try_multiply(n, v), F.col("_S"))
-    lhs = F.try_multiply(F.try_multiply(n - F.lit(1), d), d)
-    rhs = F.try_multiply(n, F.try_subtract(F.try_multiply(n, F.col("_T")),
-                                           F.try_multiply(F.col("_S"), F.col("_S"))))
+    d2 = F.try_multiply(d, d)
+    spread = F.try_subtract(F.try_multiply(n, F.col("_T")), F.try_multiply(F.col("_S"), F.col("_S")))
+    a = F.try_subtract(d2, spread)
+    outlies = (a > 0) & F.coalesce(F.try_multiply(n, a) > d2, F.lit(True))
     x = F.col("RF_Score")
     gt_mean = F.coalesce(d > 0, x > F.col("AvgScore_Per_Locus"))
     ge_mean = F.coalesce(d >= 0, x >= F.col("AvgScore_Per_Locus"))
-    gt_upper = F.coalesce((d > 0) & (F.col("_n") > 1) & F.coalesce(lhs > rhs, x > F.col("Upper_SD_Threshold")),
-                          x > F.col("Upper_SD_Threshold"))
+    gt_upper = F.coalesce((d > 0) & (F.col("_n") > 1) & outlies, x > F.col("Upper_SD_Threshold"))
     return {
         "above_mean": F.coalesce(gt_mean, F.lit(False)),
         "at_or_above_mean": F.coalesce(ge_mean, F.lit(False)),

@@ -52,21 +52,23 @@ def text_edges(links: DataFrame, mapping: DataFrame) -> DataFrame:
 
     Link rows are labelled first (the mapping join keeps only rows whose two
     proteins are listed genes), then identical rows are collapsed with their
-    count ``k`` and first position; ``reps = k²`` records how often the
-    natural self-join of the original would repeat them, without
-    materialising those rows.  Only labelled rows are shuffled.
+    count ``k`` and first position.  The natural self-join of the original
+    repeats them ``k²`` times, and each symbol once per listing, so
+    ``reps = k²·r1·r2`` with ``r1`` and ``r2`` the listings of the two symbols.
+    None of these rows is materialised, and only labelled rows are shuffled.
     """
     channels = ["coexpression", "experiments", "database"]
-    m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("Gene1"))
-    m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("Gene2"))
+    listed = mapping.groupBy("Gene", "STRING_id").agg(F.count("*").alias("listings"))
+    m1 = listed.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("Gene1"), F.col("listings").alias("r1"))
+    m2 = listed.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("Gene2"), F.col("listings").alias("r2"))
     labelled = (links.select("protein1", "protein2", *channels,
                              F.monotonically_increasing_id().alias("ord"))
                 .where(has_evidence())
                 .join(m1, "protein1").join(m2, "protein2"))
-    return (labelled.groupBy("protein1", "protein2", *channels, "Gene1", "Gene2")
+    return (labelled.groupBy("protein1", "protein2", *channels, "Gene1", "Gene2", "r1", "r2")
             .agg(F.count("*").alias("k"), F.min("ord").alias("ord"))
             .select("protein1", "protein2", "ord", "Gene1", "Gene2",
-                    (F.col("k") * F.col("k")).alias("reps")))
+                    (F.col("k") * F.col("k") * F.col("r1") * F.col("r2")).alias("reps")))
 
 
 def _side_text(edges: DataFrame, key: str, item: str, name: str) -> DataFrame:

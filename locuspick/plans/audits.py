@@ -98,12 +98,13 @@ def approx_partner_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return au.approx_partner_counts(Inputs(spark, base_dir).protein_links)
 
 
-APPROX_PARTNER_COUNTS_SQL = """
+# Exact counts, which the estimates must meet within 5%.
+EXACT_PARTNER_COUNTS_SQL = """
 WITH human AS (SELECT protein1, protein2 FROM protein_links
                WHERE starts_with(protein1, '9606.') AND starts_with(protein2, '9606.'))
-SELECT string_id, CAST(count(DISTINCT other) AS DOUBLE) AS partners_approx FROM (
+SELECT string_id, count(DISTINCT CASE WHEN other <> string_id THEN other END) AS partners FROM (
     SELECT protein1 AS string_id, protein2 AS other FROM human
-    UNION ALL SELECT protein2, protein1 FROM human) WHERE string_id <> other GROUP BY 1"""
+    UNION ALL SELECT protein2, protein1 FROM human) GROUP BY 1"""
 
 
 def channel_evidence_summary(spark: SparkSession, base_dir: str) -> DataFrame:

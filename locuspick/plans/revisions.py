@@ -53,14 +53,16 @@ def merge_revisions(spark: SparkSession, table_path: str, revisions: DataFrame,
     Only the buckets holding a revised locus are read and rewritten; applying
     the same revisions again leaves the table as it is.
     """
-    latest = rv.latest_revisions(revisions).withColumn(sinks.BUCKET_COLUMN, sinks.locus_bucket())
+    latest = rv.latest_revisions(revisions).withColumn(sinks.BUCKET_COLUMN, sinks.locus_bucket()).persist()
     touched = [r[0] for r in latest.select(sinks.BUCKET_COLUMN).distinct().collect()]
     if not touched:
+        latest.unpersist()
         return
     stored = sinks.read_candidates(spark, table_path).where(F.col(sinks.BUCKET_COLUMN).isin(touched))
     merged = rv.apply_revisions(stored, latest.drop(sinks.BUCKET_COLUMN)) \
         .withColumn(sinks.BUCKET_COLUMN, sinks.locus_bucket())
-    sinks.rewrite_buckets(spark, table_path, work_dir, merged)
+    sinks.rewrite_buckets(spark, table_path, f"{work_dir}/staging", merged)
+    latest.unpersist()
 
 
 def apply_score_revisions(spark: SparkSession, base_dir: str) -> DataFrame:

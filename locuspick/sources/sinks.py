@@ -3,8 +3,6 @@ that takes upserts by rewriting only the buckets they touch."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,8 +36,8 @@ def locus_bucket() -> F.Column:
 
 def store_candidates(candidates: DataFrame, path: str) -> None:
     """Store a candidate table partitioned by locus bucket."""
-    candidates.withColumn(BUCKET_COLUMN, locus_bucket()).write.mode("overwrite") \
-        .partitionBy(BUCKET_COLUMN).parquet(path)
+    candidates.withColumn(BUCKET_COLUMN, locus_bucket()).repartition(BUCKET_COLUMN) \
+        .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(path)
 
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:
@@ -53,16 +51,29 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
-def rewrite_buckets(spark: SparkSession, path: str, staging_root: str, new_rows: DataFrame) -> None:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder has ended well; an interrupted one leaves no marker."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def swap_in(spark: SparkSession, path: str, staging: str) -> None:
+    """Replace the buckets present in a complete staging folder; harmless to repeat."""
+    (spark.read.parquet(staging).repartition(BUCKET_COLUMN).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET_COLUMN).parquet(path))
+
+
+def rewrite_buckets(spark: SparkSession, path: str, staging: str, new_rows: DataFrame) -> None:
     """Replace the buckets present in ``new_rows`` (which must carry the bucket column).
 
     The new contents are staged first, because a table cannot be overwritten
     by a job that reads it; then a dynamic partition overwrite swaps in only
-    those buckets.  The staging folder is made and removed by this call.
+    those buckets.  If the swap is interrupted, the complete copy stays in
+    ``staging``: a caller that names the folder after its unit of work finds it
+    there and only has to repeat :func:`swap_in`.
     """
-    staging = f"{staging_root}/staging-{uuid.uuid4().hex[:12]}"
-    new_rows.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET_COLUMN).parquet(path))
+    new_rows.repartition(BUCKET_COLUMN).write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(staging)
+    swap_in(spark, path, staging)
     _delete(spark, staging)

@@ -91,8 +91,7 @@ def start_interactor_lists(spark: SparkSession, base_dir: str, out_dir: str, che
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
     ends = (net.network_links(links).select("protein1", "protein2")
             .join(m1, "protein1").join(m2, "protein2"))
-    both = ends.select(F.col("g1").alias("Gene"), F.col("g2").alias("neighbour")).unionByName(
-        ends.select(F.col("g2").alias("Gene"), F.col("g1").alias("neighbour")))
+    both = net.both_directions(ends.select("g1", "g2"))
     lists = both.groupBy("Gene").agg(F.array_sort(F.collect_set("neighbour")).alias("interactors"))
     table = interactor_lists_table(out_dir)
     writer = (lists.writeStream.outputMode("update")

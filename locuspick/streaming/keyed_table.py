@@ -4,6 +4,10 @@ Rows are hash-partitioned into buckets of the key.  An upsert reads only the
 buckets its rows fall in, replaces rows of the same key, and swaps those
 buckets in with a dynamic partition overwrite.  Upserting the same rows twice
 leaves the table as it was, which makes a replayed micro-batch harmless.
+
+The new buckets are staged under a name given by the caller, one for each
+micro-batch.  If a run dies while they are swapped in, the replayed batch finds
+them complete and only repeats the swap, so it never reads a damaged table.
 """
 
 from __future__ import annotations
@@ -11,18 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuspick.sources.sinks import BUCKET_COLUMN, rewrite_buckets
+from locuspick.sources.sinks import BUCKET_COLUMN, is_complete, rewrite_buckets, swap_in
 
 DEFAULT_BUCKETS = 64
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 class KeyedTable:
     def __init__(self, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS):
         self.path = path
@@ -33,21 +30,25 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return is_complete(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop(BUCKET_COLUMN)
 
     def create(self, rows: DataFrame) -> None:
-        rows.withColumn(BUCKET_COLUMN, self.bucket()).write.mode("overwrite") \
-            .partitionBy(BUCKET_COLUMN).parquet(self.path)
+        rows.withColumn(BUCKET_COLUMN, self.bucket()).repartition(BUCKET_COLUMN) \
+            .write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(self.path)
 
-    def upsert(self, spark: SparkSession, rows: DataFrame, staging_root: str,
+    def upsert(self, spark: SparkSession, rows: DataFrame, staging: str,
                delete_keys: DataFrame | None = None) -> None:
         """Replace rows whose key is in ``rows`` (or in ``delete_keys``) by ``rows``.
 
         Keys compare NULL-safely.  Only buckets touched by the keys are rewritten.
+        ``staging`` names the folder of this unit of work, the same when it is replayed.
         """
+        if self.exists(spark) and is_complete(spark, staging):
+            swap_in(spark, self.path, staging)
+            return
         # Persisted so a micro-batch is computed once, however often the upsert reads it.
         rows = rows.withColumn(BUCKET_COLUMN, self.bucket()).persist()
         keys = rows.select(*self.keys, BUCKET_COLUMN)
@@ -70,6 +71,6 @@ class KeyedTable:
             c = current[k].eqNullSafe(keys[k])
             cond = c if cond is None else cond & c
         kept = current.join(keys, cond, "left_anti")
-        rewrite_buckets(spark, self.path, staging_root, kept.unionByName(rows))
+        rewrite_buckets(spark, self.path, staging, kept.unionByName(rows))
         keys.unpersist()
         rows.unpersist()

@@ -6,15 +6,15 @@ State lives in tables under one folder:
 * ``candidates``   the candidate table with every revision so far applied,
                    bucketed by locus;
 * ``latest``       the latest revision per (loci, Gene);
-* ``seed_history`` every gene that has ever been labelled a seed, in the
-                   candidates or in any revision;
+* ``changes``      for each micro-batch, the genes that became seeds or ceased to be;
 * ``selection``    the selected rows, keyed by locus.
 
 Each micro-batch recomputes only the affected loci: those it revises, and
-those holding a gene within two network steps of a batch gene that is or was
-a seed (a seed changes the direct counts of its neighbours and the secondary
-counts of their neighbours).  Every step is an idempotent upsert, so a
-micro-batch replayed after a restart leaves the tables as they were.
+those holding a gene within two network steps of a gene whose seed label it
+changed (a seed changes the direct counts of its neighbours and the secondary
+counts of their neighbours).  The changed genes are saved before the candidates
+are rewritten, so a replayed micro-batch finds them although the candidates
+already show the new labels.  Every other step is an idempotent upsert.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from locuspick.operators import selection as sel
 from locuspick.operators.revisions import LATEST_COLUMNS, apply_revisions, latest_revisions
 from locuspick.sources import sinks
 from locuspick.sources.tables import read_table
-from locuspick.streaming.keyed_table import KeyedTable, path_exists
+from locuspick.streaming.keyed_table import KeyedTable
 from locuspick.streaming.sources import read_stream
 
 
@@ -41,70 +41,84 @@ class ReselectionTables:
         self.pairs = f"{root}/pairs"
         self.candidates = f"{root}/candidates"
         self.latest = KeyedTable(f"{root}/latest", ["loci", "Gene"])
-        self.seed_history = KeyedTable(f"{root}/seed_history", ["Gene"])
         self.selection = KeyedTable(f"{root}/selection", ["loci"])
 
     def setup(self, spark: SparkSession, base_dir: str) -> None:
         """Create the state from the static inputs; existing state is kept (restart)."""
-        if not path_exists(spark, self.pairs):
+        if not sinks.is_complete(spark, self.pairs):
             mapping = net.map_genes(net.listed_genes(read_table(spark, base_dir, "gene_list")),
                                     read_table(spark, base_dir, "protein_aliases"))
             net.interactor_pairs(read_table(spark, base_dir, "protein_links"), mapping) \
                 .write.mode("overwrite").parquet(self.pairs)
         locus_genes = read_table(spark, base_dir, "locus_genes")
-        if not path_exists(spark, self.candidates):
+        if not sinks.is_complete(spark, self.candidates):
             sinks.store_candidates(locus_genes, self.candidates)
-        if not self.seed_history.exists(spark):
-            self.seed_history.create(sd.seed_genes(locus_genes))
         if not self.selection.exists(spark):
             self.selection.create(self.select(spark, sinks.read_candidates(spark, self.candidates)))
 
     def select(self, spark: SparkSession, rows: DataFrame, all_rows: DataFrame | None = None) -> DataFrame:
         """Selection over ``rows`` with seeds taken from ``all_rows`` (default: ``rows``)."""
         pairs = spark.read.parquet(self.pairs)
+        if all_rows is not None:
+            # Both counts of a gene need only its own links and those of its neighbours.
+            genes = rows.select(trim_ws("Gene").alias("Gene")).distinct()
+            near = pairs.join(genes, "Gene", "left_semi").select(F.col("neighbour").alias("Gene"))
+            pairs = pairs.join(genes.unionByName(near).distinct(), "Gene", "left_semi")
         seeds = sd.seed_rows(rows if all_rows is None else all_rows)
         annotated = cand.annotate_candidates(cand.clean_candidates(rows), sd.gene_counts(pairs, seeds))
         return sel.selected_rows(sel.flag_candidates(annotated)).select(*sel.SELECTION_COLUMNS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staging = f"{self.root}/staging/batch-{batch_id}"
-        revisions = batch.withColumn("Gene", trim_ws("Gene")).persist()
-
-        self.seed_history.upsert(
-            spark, revisions.where(F.col("Training_Score") == 1).select("Gene").distinct(), f"{staging}/seeds")
-
-        batch_latest = latest_revisions(revisions)
-        if self.latest.exists(spark):
-            known = self.latest.read(spark).join(batch_latest.select("loci", "Gene"), ["loci", "Gene"], "left_semi")
-            batch_latest = latest_revisions(known.select(*LATEST_COLUMNS).unionByName(batch_latest))
-        batch_latest = batch_latest.persist()
-        self.latest.upsert(spark, batch_latest, f"{staging}/latest")
-
-        bucketed = batch_latest.withColumn(sinks.BUCKET_COLUMN, sinks.locus_bucket())
-        touched = [r[0] for r in bucketed.select(sinks.BUCKET_COLUMN).distinct().collect()]
+    def changed_seeds(self, spark: SparkSession, latest: DataFrame, batch_id: int) -> DataFrame:
+        """Genes whose seed label this batch changes, saved under its number."""
+        path = f"{self.root}/changes/batch-{batch_id}"
+        if not sinks.is_complete(spark, path):
+            stored = sinks.read_candidates(spark, self.candidates).withColumn("Gene", trim_ws("Gene")) \
+                .join(latest.select("Gene").distinct(), "Gene", "left_semi")
+            before, after = sd.seed_genes(stored), sd.seed_genes(apply_revisions(stored, latest))
+            changed = before.join(after, "Gene", "left_anti").unionByName(after.join(before, "Gene", "left_anti"))
+            changed.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    def rewrite_candidates(self, spark: SparkSession, latest: DataFrame, staging: str) -> None:
+        if sinks.is_complete(spark, staging):
+            sinks.swap_in(spark, self.candidates, staging)
+            return
+        touched = [r[0] for r in latest.select(sinks.locus_bucket()).distinct().collect()]
         if touched:
             stored = sinks.read_candidates(spark, self.candidates).where(F.col(sinks.BUCKET_COLUMN).isin(touched))
-            merged = apply_revisions(stored, batch_latest).withColumn(sinks.BUCKET_COLUMN, sinks.locus_bucket())
-            sinks.rewrite_buckets(spark, self.candidates, f"{staging}/candidates", merged)
+            merged = apply_revisions(stored, latest).withColumn(sinks.BUCKET_COLUMN, sinks.locus_bucket())
+            sinks.rewrite_buckets(spark, self.candidates, staging, merged)
 
+    def affected_loci(self, spark: SparkSession, rows: DataFrame, changed: DataFrame, revised: DataFrame) -> DataFrame:
+        """Locus keys of the revised rows and of genes within two steps of a changed seed."""
         pairs = spark.read.parquet(self.pairs)
-        batch_genes = revisions.select("Gene").distinct()
-        changed_seeds = batch_genes.join(self.seed_history.read(spark), "Gene", "left_semi")
-        one_step = pairs.join(changed_seeds, "Gene", "left_semi").select(F.col("neighbour").alias("Gene"))
-        two_steps = pairs.join(one_step.distinct(), "Gene", "left_semi").select(F.col("neighbour").alias("Gene"))
-        affected_genes = changed_seeds.unionByName(one_step).unionByName(two_steps).distinct()
-
-        all_rows = sinks.read_candidates(spark, self.candidates).drop(sinks.BUCKET_COLUMN)
-        keyed = cand.with_locus_key(all_rows.withColumn("Gene", trim_ws("Gene")))
-        loci = (keyed.join(affected_genes, "Gene", "left_semi").select(*cand.LOCUS_KEY)
-                .unionByName(cand.with_locus_key(revisions).select(*cand.LOCUS_KEY)).distinct())
-        rows = cand.with_locus_key(all_rows).join(loci, cand.LOCUS_KEY, "left_semi").drop(*cand.LOCUS_KEY)
-        fresh = self.select(spark, rows, all_rows)
-        self.selection.upsert(spark, fresh, f"{staging}/selection",
+        one_step = pairs.join(changed, "Gene", "left_semi").select(F.col("neighbour").alias("Gene")).distinct()
+        two_steps = pairs.join(one_step, "Gene", "left_semi").select(F.col("neighbour").alias("Gene"))
+        genes = changed.unionByName(one_step).unionByName(two_steps).distinct()
+        near = cand.with_locus_key(rows.withColumn("Gene", trim_ws("Gene"))).join(genes, "Gene", "left_semi")
+        return near.select(*cand.LOCUS_KEY).unionByName(cand.with_locus_key(revised).select(*cand.LOCUS_KEY)).distinct()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staging = f"{self.root}/staging/batch-{batch_id}"
+        latest = latest_revisions(batch).persist()
+        if self.latest.exists(spark):
+            known = self.latest.read(spark).join(latest.select("loci", "Gene"), ["loci", "Gene"], "left_semi")
+            current = latest_revisions(known.select(*LATEST_COLUMNS).unionByName(latest)).persist()
+        else:
+            current = latest
+
+        changed = self.changed_seeds(spark, current, batch_id)
+        self.rewrite_candidates(spark, current, f"{staging}/candidates")
+        self.latest.upsert(spark, current, f"{staging}/latest")
+
+        rows = sinks.read_candidates(spark, self.candidates).drop(sinks.BUCKET_COLUMN)
+        loci = self.affected_loci(spark, rows, changed, latest).persist()
+        affected = cand.with_locus_key(rows).join(loci, cand.LOCUS_KEY, "left_semi").drop(*cand.LOCUS_KEY)
+        self.selection.upsert(spark, self.select(spark, affected, rows), f"{staging}/selection",
                               delete_keys=loci.select(cand.loci_from_key()))
-        batch_latest.unpersist()
-        revisions.unpersist()
+        for held in (loci, current, latest):
+            held.unpersist()
 
 
 def start_reselection(spark: SparkSession, base_dir: str, root: str, checkpoint: str,

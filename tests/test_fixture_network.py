@@ -109,3 +109,14 @@ def test_channels_choose_the_evidence(spark, fixture_a):
     assert {(r.Gene, r.neighbour) for r in pairs.collect()} == {("BACE1", "TP53"), ("TP53", "BACE1")}
     edges = net.label_edges(inp.protein_links, mapping, channels=("coexpression",))
     assert edges.columns[-1] == "coexpression" and edges.count() == 4
+
+
+def test_symbol_listed_twice_repeats_its_items(spark, scratch):
+    write_tables(spark, scratch, gene_list=[(g,) for g in [*GENES, "LMNA"]], protein_aliases=ALIASES,
+                 protein_links=LINKS, locus_genes=CANDIDATES)
+    mapping = txp.tp.text_mapping(spark.read.parquet(f"{scratch}/gene_list.parquet"),
+                                  spark.read.parquet(f"{scratch}/protein_aliases.parquet"))
+    edges = txp.tp.text_edges(spark.read.parquet(f"{scratch}/protein_links.parquet"), mapping)
+    text = txp.tp._side_text(edges, "Gene1", "Gene2", "text").where("Gene = 'ACE'").first()["text"]
+    # "LMNA, LMNA, NPPA" with every "NA," removed.
+    assert text == "LM LM NPPA"

@@ -6,11 +6,14 @@ import math
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from locuspick.functions.columns import trim_ws
 from locuspick.operators import candidates as cand
+from locuspick.operators import graph
 from locuspick.operators import model as ml
+from locuspick.operators import seeds as sd
 from locuspick.plans import analysis as an, audits as aup, network as netp, selection as selp
 from locuspick.sources.tables import Inputs
-from tests.oracle import data_dir
+from tests.oracle import data_dir, duckdb_result
 
 SCALE = "odd"
 
@@ -76,11 +79,9 @@ def test_approximate_quartiles_within_rank_tolerance(spark):
 
 def test_approximate_partner_counts_within_five_percent(spark):
     base = data_dir(SCALE)
-    links = Inputs(spark, base).protein_links
-    exact = {r.string_id: r.partners
-             for r in aup.au.protein_partners(links).groupBy("string_id").agg(F.count("*").alias("partners")).collect()}
+    exact = dict(duckdb_result(aup.EXACT_PARTNER_COUNTS_SQL, base)[1])
     got = {r.string_id: r.partners_approx for r in aup.approx_partner_counts(spark, base).collect()}
-    assert set(exact) <= set(got)
+    assert set(exact) == set(got)
     for protein, count in exact.items():
         assert abs(got[protein] - count) <= 0.05 * count
 
@@ -88,13 +89,69 @@ def test_approximate_partner_counts_within_five_percent(spark):
 def test_seed_likeness_holds_out_genes(spark):
     base = data_dir(SCALE)
     inp = Inputs(spark, base)
-    rows = selp.annotate(inp.locus_genes, netp.network_pairs(inp)) \
-        .withColumn("fold", F.pmod(F.xxhash64("Gene", F.lit(11)), F.lit(5))).cache()
+    fold = F.pmod(F.xxhash64(trim_ws("Gene"), F.lit(11)), F.lit(5))
+    pairs, candidates = netp.network_pairs(inp).cache(), cand.clean_candidates(inp.locus_genes)
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
     for k in range(5):
+        # Labels of the held-out genes are hidden from the network counts too.
+        known = sd.seed_genes(inp.locus_genes).where(fold != k)
+        rows = cand.annotate_candidates(candidates, sd.counts_without_own_label(pairs, known)).withColumn("fold", fold).cache()
         model = ml.fit_seed_likeness(rows.where(F.col("fold") != k))
         held_out = model.transform(ml._prepared(ml.labelled(rows.where(F.col("fold") == k))))
         assert evaluator.evaluate(held_out) >= 0.75
     scored = an.seed_likeness_model(spark, base)
     assert scored.count() == rows.count()
     assert scored.where((F.col("probability") < 0) | (F.col("probability") > 1)).count() == 0
+
+
+def _network(spark, links):
+    both = sorted({(a, b) for a, b in links} | {(b, a) for a, b in links})
+    return spark.createDataFrame(both, "Gene string, neighbour string")
+
+
+def test_long_chain_and_self_link(spark):
+    genes = [f"G{i:02d}" for i in range(14)]
+    pairs = _network(spark, [*zip(genes, genes[1:]), ("LONER", "LONER")])
+    parts = {r.Gene: (r.component, r.size) for r in graph.connected_components(pairs).collect()}
+    assert parts == {g: ("G00", 14) for g in genes} | {"LONER": ("LONER", 1)}
+    hops = graph.seed_hop_distance(pairs, spark.createDataFrame([("G00",)], "Gene string"))
+    assert {r.Gene: r.hops for r in hops.collect()} == {g: i for i, g in enumerate(genes)}
+
+
+def test_walk_matches_the_linear_system(spark):
+    links = [("A", "B"), ("B", "C"), ("C", "A"), ("C", "D"), ("X", "Y")]
+    pairs = _network(spark, links)
+    got = {r.Gene: (r.is_seed, r.visit_share)
+           for r in graph.random_walk_with_restart(pairs, spark.createDataFrame([("A",), ("NONE",)], "Gene string"), 0.3, 1e-3).collect()}
+    near = collections.defaultdict(set)
+    for a, b in links:
+        near[a].add(b)
+        near[b].add(a)
+    share = dict.fromkeys(near, 0.0)
+    for _ in range(300):
+        share = {g: 0.3 * (g == "A") + 0.7 * sum(share[h] / len(near[h]) for h in near[g]) for g in near}
+    assert set(got) == set(near) and got["X"] == (False, 0.0) and got["A"][0]
+    for gene, exact in share.items():
+        assert abs(got[gene][1] - exact) <= 1e-3 * exact
+
+
+def test_own_label_leaves_own_features_unchanged(spark):
+    pairs = _network(spark, [("A", "B"), ("B", "C"), ("A", "D"), ("D", "E")])
+    count = lambda seeds: {r.Gene: (r.direct_PPI_count, r.secondary_PPI_count) for r in sd.counts_without_own_label(
+        pairs, spark.createDataFrame([(s,) for s in seeds], "Gene string")).collect()}
+    with_a, without_a = count(["A", "C"]), count(["C"])
+    assert with_a["A"] == without_a["A"] == (0, 1)
+    assert with_a["C"] == (0, 1)
+
+
+def test_likeness_breaks_the_last_ties(spark):
+    base = data_dir(SCALE)
+    rows = an.seed_likeness_selection(spark, base).collect()
+    plain = selp.select_genes_per_locus(spark, base)
+    assert sorted(map(repr, (tuple(r)[:7] for r in rows))) == sorted(map(repr, map(tuple, plain.collect())))
+    loci = collections.defaultdict(list)
+    for r in rows:
+        loci[r.loci].append((r.probability, r.selected))
+    for members in loci.values():
+        best = max(p for p, _ in members)
+        assert all(chosen == (p == best) for p, chosen in members)
