@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,7 @@ _FIRST_LETTER = 0x100
 _LETTERS = {b: _FIRST_LETTER + b for b in range(256)}
 
 # Known pre-tokens of a task are forgotten beyond this number.
-_CACHE_ENTRIES = 300_000
+_CACHE_ENTRIES = 150_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -78,13 +78,18 @@ class Codec:
     """Encoder and decoder for one vocabulary."""
 
     def __init__(self, tokens: list[bytes]):
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=build_model(tokens))
+        self.tokens = tokens
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.sizes = np.array([len(t) for t in tokens], dtype=np.int64)
         self.starts = np.concatenate([[0], np.cumsum(self.sizes)])
         self.data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self._forget()
 
+    @cached_property
+    def processor(self) -> sentencepiece.SentencePieceProcessor:
+        """Made when first needed: tasks that only decode do without it."""
+        return sentencepiece.SentencePieceProcessor(model_proto=build_model(self.tokens))
+
     def _forget(self) -> None:
         self.place: dict[str, int] = {}
         self.known = [np.zeros(0, dtype=np.int32)]

@@ -154,14 +154,20 @@ def map_texts(docs: DataFrame, text: str, keep: Sequence[str], fields: Sequence[
     """
     ship_package(docs.sparkSession)
     kept = F.struct(*[F.col(f"`{c}`") for c in keep]) if keep else F.struct(F.lit(0).alias("none"))
-    source = docs.select(kept.alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
+    # A text that is kept anyway travels once, inside the row.
+    place = keep.index(text) if text in keep and docs.schema[text].dataType == T.StringType() else None
+    apart = [F.col(f"`{text}`").cast("string").alias("text")] if place is None else []
+    source = docs.select(kept.alias("row"), *apart)
     schema = T.StructType([source.schema["row"], *[T.StructField(n, t) for n, t in fields]])
     names = ["row", *[n for n, _ in fields]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, high in blocks(batch.column(1)):
-                part = batch.slice(low, high - low)
-                yield pa.RecordBatch.from_arrays([part.column(0), *compute(part.column(1))], names=names)
+            texts = batch.column(1) if place is None else batch.column(0).field(place)
+            for low, high in blocks(texts):
+                rows = batch.column(0).slice(low, high - low)
+                yield pa.RecordBatch.from_arrays([rows, *compute(texts.slice(low, high - low))], names=names)
+        # Workers live on between tasks; what they hold then is taken from the others.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
