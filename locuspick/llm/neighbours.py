@@ -6,6 +6,9 @@ each with a projection and a shift of its own.  A curve is cut into cells of equ
 A query is compared, by its exact inner product, with all vectors in a window of cells around its
 own place on every curve, and the best of all windows are merged.
 
+The rows on which the curves are fitted are compared with every query first.  Their best scores are
+a bound: what a cell holds below it cannot be among the nearest and is not passed on.
+
 How wide the window must be depends on the data.  It is measured: for some queries the true
 neighbours are found among all rows, and the window is the narrowest that holds enough of them.
 """
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuspick.llm.shipping import ship_package
+from locuspick.session import materialize
 
 CURVES = 4
 DIMENSIONS, BITS = 6, 10
@@ -87,6 +91,8 @@ class Curves:
     spread: np.ndarray
     shifts: np.ndarray
     borders: list[np.ndarray]
+    sample: np.ndarray
+    sample_ids: np.ndarray
     window: int = 0
 
     def _lifted(self, vectors: np.ndarray, queries: bool) -> np.ndarray:
@@ -115,9 +121,12 @@ def _matrix(column) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
+def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int,
+            bounds: np.ndarray | None = None):
     """Query id, vector id and inner product of each query's ``k`` best, never the query's own row.
 
+    With ``bounds``, only scores of at least the query's bound count.
+
     Products are summed in one fixed order, so equal vectors score the same wherever they lie.
     """
     found = []
@@ -139,6 +148,8 @@ def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids
         row, at, score = row[order], at[order], score[order]
         place = np.arange(len(row)) - np.searchsorted(row, row)
         use = place < k
+        if bounds is not None:
+            use &= score >= bounds[start:start + 256][row]
         found.append((own[row[use]], ids[at[use]], score[use]))
     return [np.concatenate(x) if found else np.zeros(0) for x in (zip(*found) if found else ((), (), ()))]
 
@@ -150,12 +161,14 @@ def fit(vectors: DataFrame, k: int) -> Curves | None:
     if not rows:
         return None
     chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    sample = _matrix(vectors.where(chosen < int(1e6 * min(1.0, FIT_ROWS / rows)) + 1).select("vector").toArrow().column(0))
-    sample = sample if sample.size else _matrix(vectors.limit(1).select("vector").toArrow().column(0))
+    drawn = vectors.where(chosen < int(1e6 * min(1.0, FIT_ROWS / rows)) + 1).toArrow()
+    drawn = drawn if len(drawn) else vectors.limit(1).toArrow()
+    sample = _matrix(drawn.column("vector"))
     random = np.random.default_rng(20040423)
     width = sample.shape[1] + 1
     projections = np.stack([np.linalg.qr(random.normal(size=(width, min(DIMENSIONS, width))))[0] for _ in range(CURVES)])
-    curves = Curves(longest, projections, np.zeros((CURVES, 1)), np.ones((CURVES, 1)), random.random((CURVES, projections.shape[2])), [])
+    curves = Curves(longest, projections, np.zeros((CURVES, 1)), np.ones((CURVES, 1)), random.random((CURVES, projections.shape[2])), [],
+                    sample, np.asarray(drawn.column("id")))
     flat = np.stack([curves._lifted(sample, False) @ p for p in projections])
     curves.centre, curves.spread = flat.mean(axis=1), np.maximum(flat.std(axis=1), 1e-9)
     cells = min(max(1, round(rows / CELL_ROWS)), max(1, len(sample) // 20))
@@ -220,13 +233,22 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                                                  names=["id", "vector", "cells"])
         return run
 
+    def from_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = nearest(_matrix(batch.column(1)), np.asarray(batch.column(0)), shared.value.sample, shared.value.sample_ids, k)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0], pa.int64()), pa.array(found[1], pa.int64()), pa.array(found[2], pa.float64())],
+                                             names=["query_id", "id", "score"])
+
+    near = materialize(queries.mapInArrow(from_sample, "query_id long, id long, score double"))
+    bounds = near.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("bound"))
     columns = "id long, vector array<double>, cells array<long>"
     rows = vectors.mapInArrow(placed(False), columns).select("id", "vector", F.posexplode("cells").alias("curve", "cell"))
     parts = (rows.groupBy("curve", "cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts")))
     rows = rows.join(F.broadcast(parts), ["curve", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     window = F.sequence(F.greatest(F.lit(0), F.col("own") - curves.window), F.least(F.lit(cells - 1), F.col("own") + curves.window))
     asked = (queries.mapInArrow(placed(True), columns).select("id", "vector", F.posexplode("cells").alias("curve", "own"))
-             .select("id", "vector", "curve", F.explode(window).alias("cell"))
+             .join(bounds, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+             .select("id", "vector", "bound", "curve", F.explode(window).alias("cell"))
              .join(F.broadcast(parts), ["curve", "cell"]).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))))
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -234,11 +256,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             found = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         else:
             found = nearest(_matrix(right.column("vector")), np.asarray(right.column("id")),
-                            _matrix(left.column("vector")), np.asarray(left.column("id")), k)
+                            _matrix(left.column("vector")), np.asarray(left.column("id")), k, np.asarray(right.column("bound")))
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.float64())})
 
     place = ["curve", "cell", "part"]
     found = (rows.select("id", "vector", *place).groupBy(*place)
-             .cogroup(asked.select("id", "vector", *place).groupBy(*place))
+             .cogroup(asked.select("id", "vector", "bound", *place).groupBy(*place))
              .applyInArrow(compare, "query_id long, id long, score double"))
-    return _best(found, k).select("query_id", "rank", "id", "score")
+    return _best(found.unionByName(near), k).select("query_id", "rank", "id", "score")
