@@ -7,13 +7,14 @@ single ones.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +121,27 @@ class LanguageModel:
         return found, self.scores[table][place[found]]
 
 
+def _frequency_step() -> Column:
+    """Logarithm of an entry's total count in small steps, so that few values occur however large the corpus."""
+    return F.floor(F.log2("total") * 64)
+
+
+def _least_totals(by_key: DataFrame) -> dict[int, int]:
+    """For each table the lowest frequency step with which at most ``TABLE_ENTRIES`` entries stay.
+
+    Entries are counted by step, so none has to be sorted or moved to find the bound.
+    """
+    steps = by_key.groupBy("size", _frequency_step().alias("step")).count().collect()
+    least, held = {}, Counter()
+    for size, step, count in sorted(steps, key=lambda r: (r["size"], -r["step"])):
+        held[size] += count
+        if held[size] <= TABLE_ENTRIES:
+            least[size] = step
+        else:
+            least.setdefault(size, step + 1)
+    return least
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learn from all rows with a language; rows without one are left out.
 
@@ -137,10 +159,11 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
               .agg(F.sum("n").alias("total"), *[F.coalesce(F.sum(F.when(F.col("lang") == k, F.col("n"))), F.lit(0)).alias(f"n{k}")
                                                 for k in range(len(languages))]))
     by_key = by_key.persist()
+    least = _least_totals(by_key)
     sums = {r["size"]: [r[f"n{k}"] for k in range(len(languages))]
             for r in by_key.groupBy("size").agg(*[F.sum(f"n{k}").alias(f"n{k}") for k in range(len(languages))]).collect()}
     for table in range(MAX_GRAM + 1):
-        top = (by_key.where(F.col("size") == table).orderBy(F.desc("total"), "key").limit(TABLE_ENTRIES)
+        top = (by_key.where((F.col("size") == table) & (_frequency_step() >= least.get(table, 0)))
                .select("key", *[f"n{k}" for k in range(len(languages))]).toArrow())
         own = np.asarray(top.column(0)).view(np.uint64)
         counts = np.stack([np.asarray(c) for c in top.columns[1:]], axis=1).astype(np.float64)

@@ -78,7 +78,7 @@ def describe(candidates: DataFrame) -> DataFrame:
     kinds = F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(c, "[^A-Za-z0-9]", "-"), "[a-z]", "a"), "[A-Z]", "B"), "[0-9]", "1")
     runs = F.regexp_replace(kinds, r"(.)\1+", "$1")
     # The last few words before the candidate.
-    near = F.regexp_extract(before, r"((?:\S+\s*){0,4})$", 1)
+    near = F.regexp_extract(before, r"((?:\S++\s*+){0,4})$", 1)
     truth = lambda column: column.cast("double")
     return candidates.withColumns({
         "length": truth(length),
