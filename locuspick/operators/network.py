@@ -38,14 +38,13 @@ def alias_dictionary(aliases: DataFrame) -> DataFrame:
             .agg(F.min("string_id").alias("STRING_id")))
 
 
-def map_genes(genes: DataFrame, aliases: DataFrame, keep_unmapped: bool = False) -> DataFrame:
+def map_genes(genes: DataFrame, aliases: DataFrame) -> DataFrame:
     """``(Gene, STRING_id)`` for each gene whose upper-cased symbol is a human alias.
 
     Case variants of one symbol stay separate genes with the same identifier.
     """
     dictionary = alias_dictionary(aliases)
-    how = "left" if keep_unmapped else "inner"
-    return (genes.join(dictionary, F.upper(genes["Gene"]) == dictionary["alias_key"], how)
+    return (genes.join(dictionary, F.upper(genes["Gene"]) == dictionary["alias_key"])
             .select("Gene", "STRING_id"))
 
 
@@ -121,13 +120,6 @@ def gene_degree(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("Gene").agg(F.count("*").alias("degree"))
 
 
-def network_from_tables(gene_list: DataFrame, aliases: DataFrame, links: DataFrame,
-                        min_evidence: int | None = None) -> DataFrame:
-    """Raw tables -> ``(Gene, neighbour)`` pairs."""
-    mapping = map_genes(listed_genes(gene_list), aliases)
-    return interactor_pairs(links, mapping, min_evidence)
-
-
 def links_by_level(links: DataFrame, levels: tuple[int, ...]) -> DataFrame:
     """Kept links once per evidence level they pass, tagged ``min_evidence``.
 
