@@ -16,6 +16,7 @@ from locuspick.plans.sqlparts import (
 )
 from locuspick.session import materialize
 from locuspick.sources import sinks
+from locuspick.sources.delimited import TextInputs
 from locuspick.sources.tables import Inputs
 
 
@@ -185,6 +186,25 @@ def select_genes_per_locus(spark: SparkSession, base_dir: str) -> DataFrame:
 SELECT_GENES_PER_LOCUS_SQL = selection_sql(SELECTION_OUTPUT)
 
 
+def select_genes_from_text(spark: SparkSession, text_dir: str, lists_path: str) -> DataFrame:
+    """The selection from delivered text files, by way of a stored file of neighbour lists.
+
+    ``text_dir`` holds the tables as :class:`TextInputs` reads them; the score is the fourth column of
+    the candidate file.  The neighbour lists are written to ``lists_path`` and the selection reads
+    the network from there, so later selections can start from that file.
+    """
+    inp = TextInputs(spark, text_dir)
+    sinks.write_interactor_lists(net_ops.interactor_lists(network_pairs(inp)), lists_path)
+    return select_genes_from_lists(spark, text_dir, lists_path)
+
+
+def select_genes_from_lists(spark: SparkSession, text_dir: str, lists_path: str) -> DataFrame:
+    """The selection from the candidate file of ``text_dir`` and stored neighbour lists."""
+    pairs = materialize(sinks.read_interactor_pairs(spark, lists_path))
+    flagged = flagged_candidates(TextInputs(spark, text_dir), pairs=pairs)
+    return sel.selected_rows(flagged).select(*sel.SELECTION_COLUMNS)
+
+
 def upper_sd_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tier 1 alone: one-row loci and scores above mean + SD, tie-broken by the counts."""
     return sel.tier_rows(select_genes_per_locus(spark, base_dir), 1)

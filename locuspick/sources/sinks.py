@@ -6,23 +6,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from locuspick.sources.delimited import quoted_cell, split_cells
+
+LIST_SEPARATOR = ", "
+
 # Number of hash buckets of a stored candidate table.
 CANDIDATE_BUCKETS = 64
 BUCKET_COLUMN = "locus_bucket"
 
 
 def write_interactor_lists(lists: DataFrame, path: str) -> None:
-    """Tab-separated ``Gene``/``interactors`` with header; items joined by ``", "``, unquoted.
+    """Tab-separated ``Gene``/``interactors`` with header; items joined by ``", "``.
 
+    Only symbols that hold a comma or a quote are quoted, so that every item can be read back whole.
     Spark commits the job output only when every task has succeeded, and
     ``overwrite`` replaces an earlier or interrupted run as a whole.
     """
-    (lists.select("Gene", F.array_join("interactors", ", ").alias("interactors"))
-     .write.mode("overwrite")
-     .option("sep", "\t").option("header", True).option("quote", "").option("escape", "")
+    items = F.transform("interactors", lambda item: quoted_cell(item, LIST_SEPARATOR))
+    (lists.select("Gene", F.array_join(items, LIST_SEPARATOR).alias("interactors"))
+     .write.mode("overwrite").option("sep", "\t").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
+def read_interactor_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """The gene network as ``(Gene, neighbour)`` rows from stored neighbour lists."""
+    lists = (spark.read.schema("Gene string, interactors string").option("sep", "\t").option("header", True)
+             .option("escape", '"').option("multiLine", True).csv(path))
+    return lists.select("Gene", F.explode(split_cells(F.col("interactors"), LIST_SEPARATOR)).alias("neighbour"))
+
+
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Comma-separated report with header; missing values as ``NA``, cells with commas quoted."""
     (report.write.mode("overwrite")

@@ -25,5 +25,8 @@ class Inputs:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLE_SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
+            return self.read(name)
         raise AttributeError(name)
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.base_dir, name)
