@@ -42,8 +42,9 @@ PROFILE_WIDTH, PROFILE_WORDS = 32, 4096
 
 # The end of a text, as a word.
 _END_KEY = np.uint64(0x656E64)
-# Numbers that a table is cut into when tasks add theirs up.
-_SLICE = 1 << 14
+# Numbers in each slice of a table when tasks add theirs up.  A slice of all tasks, even of tens of
+# thousands, must fit into one.
+_SLICE = 1 << 10
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
