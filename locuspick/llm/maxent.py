@@ -151,10 +151,12 @@ def features(places: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.nd
 
 
 def class_probabilities(model: Model, found: np.ndarray) -> np.ndarray:
-    logits = model.bias + model.weights[found[0]]
+    logits = model.bias + model.weights.take(found[0], axis=0)
     for k in range(1, FEATURES):
-        logits += model.weights[found[k]]
-    logits -= logits.max(axis=1, keepdims=True)
+        logits += model.weights.take(found[k], axis=0)
+    # The larger of both halves first: numpy is slow at the largest of few columns.
+    half = CLASSES // 2
+    logits -= np.maximum(logits[:, :half], logits[:, -half:]).max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
     return logits
@@ -166,6 +168,16 @@ def _coded(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nd
     return keys, places, np.append(model.classes, RARE)[places], rows, n_rows
 
 
+def _run_sums(table: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums of the named rows of a table over runs that begin at ``first``.  Most runs are one row, which is just copied."""
+    sizes = np.diff(np.append(first, len(rows)))
+    sums, long = table.take(rows[first], axis=0), sizes > 1
+    if long.any():
+        begins = np.cumsum(sizes[long]) - sizes[long]
+        sums[long] = np.add.reduceat(table.take(rows[np.repeat(long, sizes)], axis=0), begins, axis=0)
+    return sums
+
+
 def _learned(model: Model, parts: Iterator[pa.Array]) -> np.ndarray:
     """Gradient steps over some texts: for each bucket its updates, the moved weights times them, and the bias."""
     own = Model(model.keys, model.counts, model.ranks, model.classes, model.weights.copy(), model.bias.copy())
@@ -179,10 +191,11 @@ def _learned(model: Model, parts: Iterator[pa.Array]) -> np.ndarray:
             slope = class_probabilities(own, part)
             slope[np.arange(len(goal)), goal] -= 1
             flat = part.ravel()
-            order = np.argsort(flat, kind="stable")
+            # Buckets fit into 16 bits, which sort several times faster.
+            order = np.argsort(flat.astype(np.uint16), kind="stable")
             first = np.flatnonzero(np.concatenate([[True], flat[order[1:]] != flat[order[:-1]]]))
-            sums, bucket = np.add.reduceat(slope[order % len(goal)], first, axis=0), flat[order[first]]
-            squares[bucket] += (sums * sums).mean(axis=1)
+            sums, bucket = _run_sums(slope, order % len(goal), first), flat[order[first]]
+            squares[bucket] += np.einsum("ij,ij->i", sums, sums) / CLASSES
             own.weights[bucket] -= LEARNING_RATE * sums / np.sqrt(squares[bucket])[:, None]
             own.bias -= LEARNING_RATE * slope.mean(axis=0)
             updates[bucket] += np.diff(np.append(first, len(flat)))
