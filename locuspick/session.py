@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Names the folder in which streaming jobs keep their tables and progress between runs.
+STREAM_DIR = "spark.locuspick.stream.dir"
+
 
 def build_session(master: str | None = None, app_name: str = "locuspick",
                   shuffle_partitions: int | None = None,
@@ -71,6 +74,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stream_dir(spark: SparkSession, name: str) -> str:
+    """Where a streaming job keeps its table and its progress.
+
+    With the setting ``spark.locuspick.stream.dir`` that is a fixed sub-folder, in which the next run
+    goes on where the last one stopped; without it, a fresh folder for each run.
+    """
+    configured = spark.conf.get(STREAM_DIR, None)
+    return f"{configured.rstrip('/')}/{name}" if configured else new_run_dir(spark, name)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 
