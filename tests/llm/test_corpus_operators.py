@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from locuspick.llm import maxent, mixture, neardup, neighbours, warc
@@ -40,6 +41,25 @@ def test_large_buckets_lose_no_link(spark, monkeypatch):
     assert {r.class_id for r in neardup.near_duplicate_classes(docs).collect()} == {0}
 
 
+def test_classes_hold_every_link_of_a_bucket(spark):
+    # Made-up copies of one text, each with edits of its own, so that similarities lie around the bound.
+    random_, base = random.Random(4), _prose(6, 300)
+    texts = [_edited(base, set(random_.sample(range(300), random_.choice([4, 5])))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    frequent = neardup.frequent_shingles(docs, "text")
+    rows, keys, times, _ = neardup.shingles(pa.array(texts))
+    weights = neardup.tf_idf(keys, times, frequent)
+    sets = [(keys[rows == i], weights[rows == i]) for i in range(len(texts))]
+    expected = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if expected[a] != expected[b] and max(neardup.similarities(*sets[a], *sets[b])) >= neardup.MIN_SIMILARITY:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if c == high else c for c in expected]
+    assert 1 < len(set(expected)) < len(texts)
+    assert {r.class_id for r in neardup.near_duplicate_classes(docs).collect()} == set(expected)
+
+
 def test_sampling_estimates_weighted_similarity():
     random_ = np.random.default_rng(5)
     keys = np.sort(random_.integers(0, 1 << 44, 900, dtype=np.uint64))
