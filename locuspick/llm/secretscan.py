@@ -1,6 +1,6 @@
 """Find secrets in texts, and drop false positives with a random forest.
 
-Candidates are long runs of key-like characters that hold a digit.  Each is described by its length,
+Candidates are long runs of key-like characters that hold a digit or an issuer's mark.  Each is described by its length,
 the changes between kinds of characters, how much of it dictionary words cover, the path it was
 found under and the words next to it.  A forest trained on labelled findings then tells secrets from
 numbers, digests and names.  All of it is SQL expressions and Spark's own forest.
@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 
 from locuspick.session import materialize
 
-# At least 16 key-like characters in a row, one of them a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=\-])(?=[A-Za-z+/_=\-]*+[0-9])[A-Za-z0-9+/_=\-]{16,}"
+# Keys that their issuer's mark tells from names although no digit is in them.
+_MARKED = r"A[KS]IA[A-Z]{16}|(?:gh[pos]_|github_pat_|glpat-|[sr]k_live_|xox[bp]-|AIza)[A-Za-z_\-]{16}|npm_[A-Za-z]{36}|pypi-[A-Za-z_\-]{60}"
+# At least 16 key-like characters in a row, one of them a digit unless an issuer's mark comes first.
+# An equals sign belongs to them only as padding at the end; elsewhere it parts a name from its value.
+_PADDING = r"={1,2}(?![A-Za-z0-9+/_=\-])"
+CANDIDATE = (r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9]|" + _MARKED + r")"
+             r"(?:[A-Za-z0-9+/_\-]{16,}+(?:" + _PADDING + r")?|[A-Za-z0-9+/_\-]{14,15}+" + _PADDING + ")")
 
 # Characters kept of the text on either side.
 NEAR_CHARS = 60
@@ -65,8 +70,10 @@ def find_candidates(docs: DataFrame, key: str, text: str, path: str) -> DataFram
     pieces = docs.where(whole.rlike(CANDIDATE)).select(
         F.col(f"`{key}`").alias("key"), F.col(f"`{path}`").cast("string").alias("path"),
         F.regexp_extract_all(whole, F.lit(CANDIDATE), F.lit(0)).alias("found"), F.split(whole, CANDIDATE, -1).alias("around"))
-    # The text between candidates: piece i stands before candidate i and piece i + 1 after it.
-    each = F.expr(f"transform(found, (c, i) -> struct(i AS place, c AS candidate, right(around[i], {NEAR_CHARS}) AS before, "
+    # The text between candidates: piece i stands before candidate i and piece i + 1 after it.  The
+    # candidate before may be the name that this one is assigned to.
+    before = f"right(concat(coalesce(get(found, i - 1), ''), around[i]), {NEAR_CHARS})"
+    each = F.expr(f"transform(found, (c, i) -> struct(i AS place, c AS candidate, {before} AS before, "
                   f"left(around[i + 1], {NEAR_CHARS}) AS after))")
     return pieces.select("key", "path", F.explode(each).alias("f")).select("key", "path", "f.*")
 
