@@ -31,6 +31,8 @@ DIMENSIONS, BITS = 6, 10
 
 # Rows of a cell, and of a part of a cell where many vectors share a place.
 CELL_ROWS = 4096
+# Queries that are compared with such a part at once.
+QUERY_ROWS = 16_384
 
 # Rows from which projections and cells are fitted, and queries by which the window is measured.
 FIT_ROWS = 20_000
@@ -210,6 +212,24 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", place).where(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
 
 
+def _blocks(table: DataFrame, most: int, name: str) -> DataFrame:
+    """Number of blocks that the rows of each cell are dealt into."""
+    return table.groupBy("curve", "cell").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
+
+
+def deal(rows: DataFrame, asked: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``part`` and ``slice``: each vector of a cell meets each of its queries in one group.
+
+    Vectors lie in one of the cell's ``parts`` and queries in one of its ``slices``, so neither side
+    of a group grows with the tables.
+    """
+    place = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    every = lambda count: F.explode(F.expr(f"sequence(0, {count} - 1)"))
+    rows, asked = (table.join(F.broadcast(blocks), ["curve", "cell"]) for table in (rows, asked))
+    return (rows.withColumn("part", place("parts")).withColumn("slice", every("slices")),
+            asked.withColumn("slice", place("slices")).withColumn("part", every("parts")))
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``id`` and ``score`` of the nearest vectors of each query.
 
@@ -243,13 +263,13 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     bounds = near.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") >= k, F.min("score")).alias("bound"))
     columns = "id long, vector array<double>, cells array<long>"
     rows = vectors.mapInArrow(placed(False), columns).select("id", "vector", F.posexplode("cells").alias("curve", "cell"))
-    parts = (rows.groupBy("curve", "cell").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts")))
-    rows = rows.join(F.broadcast(parts), ["curve", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
     window = F.sequence(F.greatest(F.lit(0), F.col("own") - curves.window), F.least(F.lit(cells - 1), F.col("own") + curves.window))
-    asked = (queries.mapInArrow(placed(True), columns).select("id", "vector", F.posexplode("cells").alias("curve", "own"))
-             .join(bounds, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
-             .select("id", "vector", "bound", "curve", F.explode(window).alias("cell"))
-             .join(F.broadcast(parts), ["curve", "cell"]).withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))))
+    asked = queries.mapInArrow(placed(True), columns).select("id", "vector", F.posexplode("cells").alias("curve", "own"))
+    reached = asked.select("curve", F.explode(window).alias("cell"))
+    blocks = _blocks(rows, CELL_ROWS, "parts").join(_blocks(reached, QUERY_ROWS, "slices"), ["curve", "cell"])
+    asked = (asked.join(bounds, "id", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
+             .select("id", "vector", "bound", "curve", F.explode(window).alias("cell")))
+    rows, asked = deal(rows, asked, blocks)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         if not len(left) or not len(right):
@@ -259,7 +279,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                             _matrix(left.column("vector")), np.asarray(left.column("id")), k, np.asarray(right.column("bound")))
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "id": pa.array(found[1], pa.int64()), "score": pa.array(found[2], pa.float64())})
 
-    place = ["curve", "cell", "part"]
+    place = ["curve", "cell", "part", "slice"]
     found = (rows.select("id", "vector", *place).groupBy(*place)
              .cogroup(asked.select("id", "vector", "bound", *place).groupBy(*place))
              .applyInArrow(compare, "query_id long, id long, score double"))

@@ -144,3 +144,15 @@ def test_neighbours_recall_and_odd_vectors(spark, monkeypatch):
         hits += len(set(order) & set(found.values()))
     assert len(got) == 150 and hits >= 0.9 * 20 * 150
     assert neighbours.search(usable.limit(0), usable.limit(0), 20).count() == 0
+
+
+def test_vectors_and_queries_meet_once_in_bounded_groups(spark):
+    rows, asked = (spark.range(n).selectExpr("id", "0 AS curve", "id % 2 AS cell") for n in (400, 1000))
+    blocks = neighbours._blocks(rows, 50, "parts").join(neighbours._blocks(asked, 100, "slices"), ["curve", "cell"])
+    groups = [collections.defaultdict(list), collections.defaultdict(list)]
+    for found, table in zip(groups, neighbours.deal(rows, asked, blocks)):
+        for r in table.collect():
+            found[r.cell, r.part, r.slice].append(r.id)
+    assert max(map(len, groups[0].values())) < 100 and max(map(len, groups[1].values())) < 200
+    met = collections.Counter((a, b) for place, ids in groups[0].items() for a in ids for b in groups[1][place])
+    assert set(met.values()) == {1} and len(met) == 2 * 200 * 500
