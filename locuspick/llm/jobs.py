@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuspick.llm import bpe, language, licenses, maxent, mixture, neardup, neighbours, quality, secretscan, warc
+from locuspick.llm import bpe, language, licenses, linededup, maxent, mixture, neardup, neighbours, quality, secretscan, warc
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -107,3 +107,28 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         F.col("key").alias("doc_id"), "place", F.concat(F.left("candidate", F.lit(4)), F.lit("...")).alias("masked"),
         F.sha2("candidate", 256).alias("candidate_sha256"), F.length("candidate").alias("n_chars"), "probability", "is_secret")
+
+
+def texts_without_shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines of each document, how many were dropped because many documents share them, and a digest of the rest."""
+    lines = linededup.drop_shared_lines(read(spark, base_dir, "documents"), ["doc_id"])
+    return lines.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+# The same by DuckDB, from the table "documents".
+TEXTS_WITHOUT_SHARED_LINES_SQL = """
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+placed AS (
+    SELECT doc_id, unnest(lines) AS line, unnest(range(len(lines))) AS place FROM split),
+keyed AS (
+    SELECT *, translate(trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key FROM placed),
+shared AS (
+    SELECT key, max(doc_id) AS last FROM keyed WHERE length(key) >= 40 GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+marked AS (
+    SELECT keyed.*, shared.key IS NOT NULL AND doc_id <> last AS dropped FROM keyed LEFT JOIN shared USING (key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM marked GROUP BY doc_id
+"""
