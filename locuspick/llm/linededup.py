@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from locuspick.session import materialize
+
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 
@@ -20,10 +22,6 @@ _SPACE = " \t\n\v\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: F.Column) -> F.Column:
-    return F.translate(F.btrim(line, F.lit(_SPACE)), _UPPER, _LOWER)
-
-
 def drop_shared_lines(docs: DataFrame, keep: list[str], key: str = "doc_id", text: str = "text",
                       min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``row`` (the kept columns), ``text`` without its dropped lines, ``n_lines`` before that and ``n_dropped``.
@@ -35,9 +33,11 @@ def drop_shared_lines(docs: DataFrame, keep: list[str], key: str = "doc_id", tex
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{key}`").alias("doc"), whole.alias("text"))
     # Rows that repeat a key are told apart by their texts.
     rows = rows.withColumn("version", F.md5("text"))
+    # Length comes first, so that short lines are neither folded nor hashed.
     lines = (rows.select("doc", "version", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-             .withColumn("line", line_key(F.col("line"))).where(F.char_length("line") >= min_chars)
-             .select("doc", "version", "place", F.unhex(F.md5("line")).alias("digest")))
+             .withColumn("line", F.btrim("line", F.lit(_SPACE))).where(F.char_length("line") >= min_chars)
+             .select("doc", "version", "place", F.unhex(F.md5(F.translate("line", _UPPER, _LOWER))).alias("digest")))
+    lines = materialize(lines)
     shared = (lines.select("digest", "doc").distinct().groupBy("digest")
               .agg(F.count("*").alias("documents"), F.max("doc").alias("last")).where(F.col("documents") >= min_documents))
     dropped = (lines.join(shared, "digest").where(~F.col("doc").eqNullSafe(F.col("last")))
