@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +53,17 @@ def word_counts(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS,
 
 def _by_length(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places of the words of each length, and their code points in rows."""
-    texts = np.array(words.to_pylist(), dtype=str)
-    lengths = np.char.str_len(texts)
+    lengths = np.asarray(pc.utf8_length(words))
     for length in np.unique(lengths[lengths > 0]):
         places = np.flatnonzero(lengths == length)
-        yield places, np.ascontiguousarray(texts[places].astype(f"<U{length}")).view(np.uint32).reshape(len(places), length).astype(np.uint64)
+        texts = np.array(words.take(pa.array(places)).to_pylist(), dtype=f"<U{length}")
+        yield places, texts.view(np.uint32).reshape(len(places), length).astype(np.uint64)
 
 
 def _powers(length: int) -> np.ndarray:
-    return np.array([pow(_FACTOR, i, 1 << 64) for i in range(length)], dtype=np.uint64)
+    factors = np.full(length, _FACTOR, dtype=np.uint64)
+    factors[:1] = 1
+    return np.multiply.accumulate(factors)
 
 
 def _bits(keys: np.ndarray) -> np.ndarray:
@@ -107,7 +110,7 @@ def known_edits(codes: np.ndarray, letters: np.ndarray, filters: dict[int, np.nd
     def known(keys: np.ndarray, own: np.ndarray | None) -> np.ndarray:
         if own is None:
             return np.zeros(keys.shape, dtype=bool)
-        keys, bits = mix(keys), None
+        keys = mix(keys)
         bits = _bits(keys)
         return ((own[_block(keys, len(own))] & bits) == bits) & (keys % np.uint64(turns) == turn)
 
