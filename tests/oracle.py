@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ("protein_links", "protein_aliases", "protein_info", "gene_list", "locus_genes",
-          "score_revisions")
+          "score_revisions", "documents")
 
 
 def data_dir(scale: str) -> str:
@@ -21,7 +21,8 @@ def duckdb_result(sql: str, base_dir: str, extra_views: dict[str, str] | None =
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
+        if os.path.exists(f"{base_dir}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     for name, body in (extra_views or {}).items():
         con.execute(f"CREATE VIEW {name} AS {body}")
     cur = con.execute(sql)
