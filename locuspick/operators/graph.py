@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from locuspick.session import shared_work_dir
 
-def _same_edges(new: DataFrame, new_count: int, old: DataFrame, old_count: int) -> bool:
-    """Exact test that two distinct edge sets are equal: same size and no new edge missing before."""
-    if new_count != old_count:
-        return False
-    return not new.join(old, ["a", "b"], "left_anti").take(1)
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal edge sets; for others with a chance of about 2^-100."""
+    digest = F.xxhash64("a", "b")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(digest), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first())
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,31 +38,36 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(low.select("a", F.col("m").alias("b"))).distinct()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
-    """``(Gene, component, size)``: component = smallest Gene of the component in byte order.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every end of the edges ``(a, b)``; component = the smallest node reached.
 
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014) turn every component into
     a star around its smallest node.  Rounds go on until nothing changes, which
-    takes O(log² n) of them.  A gene linked only to itself is a component of 1.
+    takes O(log² n) of them.  Edges from a node to itself are passed over.
     """
-    shared_work_dir(pairs.sparkSession)
-    edges = (pairs.where(F.col("Gene") != F.col("neighbour"))
-             .select(F.least("Gene", "neighbour").alias("a"), F.greatest("Gene", "neighbour").alias("b"))
-             .distinct().checkpoint())
-    count = edges.count()
-    converged = False
-    while not converged:
-        updated = _small_star(_large_star(edges)).checkpoint()
-        updated_count = updated.count()
-        converged = _same_edges(updated, updated_count, edges, count)
-        edges, count = updated, updated_count
-    # After convergence every edge is (node, its component's smallest node).
-    stars = edges.select(F.col("a").alias("Gene"), F.col("b").alias("component"))
-    roots = stars.select(F.col("component").alias("Gene"), F.col("component")).distinct()
+    shared_work_dir(edges.sparkSession)
+    edges = (edges.where(F.col("a") != F.col("b"))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint())
+    before, now = None, _fingerprint(edges)
+    while before != now:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        before, now = now, _fingerprint(edges)
+    # Every edge is now (node, its component's smallest node).
+    roots = edges.select("b").distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        roots.select(F.col("b").alias("node"), F.col("b").alias("component")))
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """``(Gene, component, size)``: component = smallest Gene of the component in byte order.
+
+    A gene linked only to itself is a component of 1.
+    """
+    linked = component_labels(pairs.select(F.col("Gene").alias("a"), F.col("neighbour").alias("b"))).withColumnRenamed("node", "Gene")
     alone = (pairs.where(F.col("Gene") == F.col("neighbour")).select("Gene").distinct()
-             .join(stars.unionByName(roots), "Gene", "left_anti").withColumn("component", F.col("Gene")))
-    labels = stars.unionByName(roots).distinct().unionByName(alone)
+             .join(linked, "Gene", "left_anti").withColumn("component", F.col("Gene")))
+    labels = linked.unionByName(alone)
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
     return labels.join(sizes, "component").select("Gene", "component", "size")
 
