@@ -38,6 +38,9 @@ ITEM_SEPARATOR = ", "
 SIDE_SEPARATOR = ","
 MISSING_TEXT = "NA"
 
+# Symbols that mean something else as a pattern, or that hold a character of the separators.
+ODD_SYMBOL = r"[.\\\[\](){}*+?^$|, ]"
+
 
 def text_mapping(gene_list: DataFrame, aliases: DataFrame) -> DataFrame:
     """``(Gene, STRING_id)`` per mapped gene-list row: trimmed, upper-cased, repeats kept."""
@@ -72,9 +75,17 @@ def text_edges(links: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _side_text(edges: DataFrame, key: str, item: str, name: str) -> DataFrame:
-    parts = F.struct("protein1", "ord", F.col(item).alias("item"), "reps")
+    """The joined and stripped list text of each gene, without copies that no later step can tell apart.
+
+    Of a run of equal items the first may fuse with what stands before it and the last with what
+    follows; all between give the same item, which the final split keeps once.  So three copies
+    stand for any number of them.  Only a symbol that ends like the marker needs all its
+    copies, because each fuses with the next into one long item.
+    """
+    copies = F.when(F.col(item).endswith(MISSING_TEXT), F.col("reps")).otherwise(F.least("reps", F.lit(3)))
+    parts = F.struct("protein1", "ord", F.col(item).alias("item"), copies.cast("int").alias("copies"))
     ordered = F.array_sort(F.collect_list(parts))
-    items = F.flatten(F.transform(ordered, lambda s: F.array_repeat(s["item"], s["reps"].cast("int"))))
+    items = F.flatten(F.transform(ordered, lambda s: F.array_repeat(s["item"], s["copies"])))
     text = F.replace(F.array_join(items, ITEM_SEPARATOR), F.lit(LIST_MARKER), F.lit(""))
     return (edges.where(F.col(key) != MISSING_TEXT).groupBy(F.col(key).alias("Gene"))
             .agg(text.alias(name)))
@@ -90,27 +101,59 @@ def text_interactor_lists(edges: DataFrame) -> DataFrame:
     return joined.select("Gene", F.array_distinct(F.split(text, ITEM_SEPARATOR)).alias("interactors"))
 
 
+def item_matches(items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(item, matches)``: non-overlapping occurrences of seed symbols in each distinct text of ``item``.
+
+    Equals the matches of the sorted alternation of all ``seeds`` (``Gene``), as long as these are plain
+    symbols: of several that match at one place, the shortest comes first.  Parts of the
+    items meet the seeds in a join, so the cost does not grow with items times seeds.  Items
+    without a match are left out.
+    """
+    lengths = sorted(r[0] for r in seeds.select(F.char_length("Gene")).distinct().collect())
+    parts = (items.select("item").where("item IS NOT NULL").distinct()
+             .select("item", F.explode(F.sequence(F.lit(1), F.char_length("item"))).alias("at"))
+             .select("item", "at", F.explode(F.array(*map(F.lit, lengths)).cast("array<int>")).alias("size"))
+             .where(F.expr("at + size - 1 <= char_length(item)")))
+    found = (parts.withColumn("Gene", F.expr("substring(item, at, size)")).join(seeds, "Gene", "left_semi")
+             .groupBy("item").agg(F.array_sort(F.collect_list(F.struct("at", "size"))).alias("found")))
+    # From left to right, a match counts if it starts behind the last one that counted.
+    taken = F.expr("""aggregate(found, struct(1 AS next, 0L AS n),
+        (seen, one) -> if(one.at >= seen.next, struct(one.at + one.size AS next, seen.n + 1 AS n), seen), seen -> seen.n)""")
+    return found.select("item", taken.alias("matches"))
+
+
+def _whole_text_matches(texts: DataFrame, seeds: DataFrame, odd: DataFrame) -> DataFrame:
+    """``(Gene, whole)`` for texts in which one of the ``odd`` symbols matches: matches of all seeds."""
+    pattern = lambda rows, name: rows.agg(F.array_join(F.array_sort(F.collect_list("Gene")), "|").alias(name))
+    texts = texts.select("Gene", F.array_join("interactors", ITEM_SEPARATOR).alias("text"))
+    # Both patterns are single rows.
+    touched = texts.crossJoin(F.broadcast(pattern(odd, "odd"))).where(F.rlike("text", F.col("odd"))).select("Gene", "text")
+    return touched.crossJoin(F.broadcast(pattern(seeds, "all"))).select("Gene", F.regexp_count("text", "all").alias("whole"))
+
+
 def text_counts(locus_genes: DataFrame, lists: DataFrame) -> DataFrame:
-    """``(Gene, direct_PPI_count, secondary_PPI_count)`` per trimmed candidate symbol, text profile."""
+    """``(Gene, direct_PPI_count, secondary_PPI_count)`` per trimmed candidate symbol, text profile.
+
+    A plain seed symbol can only match inside a list item, so each distinct item is matched once.
+    Symbols that read as a pattern, or hold part of a separator, can match across
+    items; texts in which one does are matched as a whole.
+    """
     rows = locus_genes.select(trim_ws("Gene").alias("Gene"), "Training_Score")
-    texts = lists.select("Gene", "interactors", F.array_join("interactors", ITEM_SEPARATOR).alias("text"))
-    seed_rows = rows.where(F.col("Training_Score") == 1).select("Gene")
-    pattern = seed_rows.agg(F.coalesce(F.array_join(F.array_sort(F.collect_list("Gene")), "|"),
-                                       F.lit("")).alias("pattern"))
-    seed_items = (seed_rows.join(texts, "Gene", "left")
+    seeds = rows.where((F.col("Training_Score") == 1) & F.col("Gene").isNotNull()).select("Gene")
+    is_odd = (F.col("Gene") == "") | F.col("Gene").rlike(ODD_SYMBOL)
+    seed_items = (seeds.distinct().join(lists, "Gene", "left")
                   .select(F.explode_outer("interactors").alias("_seed_value")).distinct()
                   .withColumn("_seed_item", F.lit(True)))
     genes = rows.groupBy("Gene").agg(F.count("*").alias("_rows"))
-    # The pattern is one aggregate row; it is attached by a broadcast join on a constant key.
-    direct = (genes.join(texts, "Gene", "left").withColumn("_one", F.lit(1))
-              .join(F.broadcast(pattern.withColumn("_one", F.lit(1))), "_one")
-              .select("Gene", F.when(F.col("pattern") != "", F.regexp_count("text", "pattern"))
-                      .alias("direct")))
-    found = (genes.join(texts, "Gene", "left")
-             .select("Gene", "_rows", F.explode_outer("interactors").alias("item"))
-             .join(seed_items, F.col("item").eqNullSafe(F.col("_seed_value")), "left")
-             .groupBy("Gene").agg(F.first("_rows").alias("_rows"),
-                                  F.count_if(F.col("_seed_item").isNotNull()).alias("_found")))
-    return (direct.join(found, "Gene")
-            .select("Gene", F.coalesce("direct", F.lit(0)).cast("long").alias("direct_PPI_count"),
-                    (F.col("_rows") * F.col("_found")).cast("long").alias("secondary_PPI_count")))
+    items = (genes.join(lists, "Gene", "left")
+             .select("Gene", "_rows", F.explode_outer("interactors").alias("item")))
+    counts = (items.join(item_matches(items, seeds.where(~is_odd)), "item", "left")
+              .join(seed_items, F.col("item").eqNullSafe(F.col("_seed_value")), "left")
+              .groupBy("Gene").agg(F.first("_rows").alias("_rows"), F.sum("matches").alias("direct"),
+                                   F.count_if(F.col("_seed_item").isNotNull()).alias("_found")))
+    odd = seeds.where(is_odd)
+    if odd.take(1):
+        counts = (counts.join(_whole_text_matches(lists.join(genes, "Gene", "left_semi"), seeds, odd), "Gene", "left")
+                  .withColumn("direct", F.coalesce("whole", "direct")))
+    return counts.select("Gene", F.coalesce("direct", F.lit(0)).cast("long").alias("direct_PPI_count"),
+                         (F.col("_rows") * F.col("_found")).cast("long").alias("secondary_PPI_count"))
