@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuspick.functions.columns import (
-    EVIDENCE_CHANNELS, has_evidence, is_human, meets_min_evidence, trim_ws,
+    EVIDENCE_CHANNELS, best_channel, has_evidence, is_human, meets_min_evidence, trim_ws,
 )
 
 
@@ -84,11 +84,11 @@ def label_edges(links: DataFrame, mapping: DataFrame, min_evidence: int | None =
             .select("STRING_id1", "Gene1", "STRING_id2", "Gene2", *channels))
 
 
-def both_directions(ends: DataFrame, *keep: str) -> DataFrame:
+def both_directions(ends: DataFrame) -> DataFrame:
     """``(Gene, neighbour)`` in both directions from ``(g1, g2)`` rows, from one pass over them."""
     flipped = F.explode(F.array(F.struct(F.col("g1").alias("Gene"), F.col("g2").alias("neighbour")),
                                 F.struct(F.col("g2").alias("Gene"), F.col("g1").alias("neighbour"))))
-    return ends.select(*keep, flipped.alias("_p")).select(*keep, "_p.Gene", "_p.neighbour")
+    return ends.select(flipped.alias("_p")).select("_p.Gene", "_p.neighbour")
 
 
 def interactor_pairs(links: DataFrame, mapping: DataFrame, min_evidence: int | None = None,
@@ -120,23 +120,21 @@ def gene_degree(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("Gene").agg(F.count("*").alias("degree"))
 
 
-def links_by_level(links: DataFrame, levels: tuple[int, ...]) -> DataFrame:
-    """Kept links once per evidence level they pass, tagged ``min_evidence``.
+def levelled_pairs(links: DataFrame, mapping: DataFrame, levels: tuple[int, ...]) -> DataFrame:
+    """The network once for all evidence levels: ``(Gene, neighbour, level, rows)``, symmetric.
 
-    Level 0 means no threshold.  One scan of the link table serves every level.
+    ``level`` is the highest of ``levels`` that one of the pair's links reaches, so the pair belongs to
+    the networks of all levels up to it; level 0 means no threshold.  ``rows`` counts, for each of
+    the levels, the link rows that reach it with ``Gene`` as their first end.
     """
-    best = F.when(F.col("coexpression").isNotNull() & F.col("experiments").isNotNull()
-                  & F.col("database").isNotNull(),
-                  F.greatest("coexpression", "experiments", "database"))
-    passing = F.filter(F.array(*[F.lit(int(v)) for v in levels]),
-                       lambda t: (t == 0) | F.coalesce(best >= t, F.lit(False)))
-    return network_links(links).select("*", F.explode(passing).alias("min_evidence"))
-
-
-def pairs_by_level(level_links: DataFrame, mapping: DataFrame) -> DataFrame:
-    """``(min_evidence, Gene, neighbour)`` from :func:`links_by_level` rows."""
+    levels = sorted(levels)
     m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("g1"))
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
-    ends = (level_links.select("min_evidence", "protein1", "protein2")
+    # A missing channel leaves the best one unknown, which reaches no threshold.
+    reached = F.coalesce(F.array_max(F.filter(F.array(*map(F.lit, levels)), lambda v: v <= best_channel())), F.lit(0))
+    ends = (network_links(links).select("protein1", "protein2", reached.alias("reached"))
             .join(m1, "protein1").join(m2, "protein2"))
-    return both_directions(ends, "min_evidence").distinct()
+    way = lambda a, b, own: F.struct(F.col(a).alias("Gene"), F.col(b).alias("neighbour"), F.lit(own).alias("own"))
+    both = ends.select("reached", F.explode(F.array(way("g1", "g2", True), way("g2", "g1", False))).alias("way"))
+    rows = F.array(*[F.count_if(F.col("way.own") & (F.col("reached") >= v)) for v in levels])
+    return both.groupBy("way.Gene", "way.neighbour").agg(F.max("reached").alias("level"), rows.alias("rows"))

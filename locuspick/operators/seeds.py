@@ -37,27 +37,46 @@ def seed_neighbourhood(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("seeds_linked")))
 
 
-def gene_counts(pairs: DataFrame, seeds: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """``(*by, Gene, direct_PPI_count, secondary_PPI_count)`` for every gene with a neighbour.
+def gene_counts(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(Gene, direct_PPI_count, secondary_PPI_count)`` for every gene with a neighbour.
 
     A gene is in N(K) exactly when it has a seed among its neighbours, that is
     when its direct count is positive, so N(K) is read off the direct counts.
-    Seed membership is a semi join, so repeated seed rows never multiply a
-    count.  ``by`` names extra key columns of ``pairs`` (for example an
-    evidence level) that hold independent networks.
+    Seed membership is a semi join, so repeated seed rows never multiply a count.
     """
     seed_keys = seeds.select(F.col("Gene").alias("neighbour"))
     direct = (pairs.join(seed_keys, "neighbour", "left_semi")
-              .groupBy(*by, "Gene").agg(F.count("*").alias("direct_PPI_count")))
-    near_seed = direct.select(*by, F.col("Gene").alias("neighbour"))
-    secondary = (pairs.join(near_seed, [*by, "neighbour"], "left_semi")
-                 .groupBy(*by, "Gene").agg(F.count("*").alias("secondary_PPI_count")))
-    return (direct.join(secondary, [*by, "Gene"], "full")
-            .select(*by, "Gene",
+              .groupBy("Gene").agg(F.count("*").alias("direct_PPI_count")))
+    near_seed = direct.select(F.col("Gene").alias("neighbour"))
+    secondary = (pairs.join(near_seed, "neighbour", "left_semi")
+                 .groupBy("Gene").agg(F.count("*").alias("secondary_PPI_count")))
+    return (direct.join(secondary, "Gene", "full")
+            .select("Gene",
                     F.coalesce("direct_PPI_count", F.lit(0)).cast("long").alias("direct_PPI_count"),
                     F.coalesce("secondary_PPI_count", F.lit(0)).cast("long").alias("secondary_PPI_count")))
 
 
+def gene_counts_by_level(pairs: DataFrame, seeds: DataFrame, levels: tuple[int, ...]) -> DataFrame:
+    """``(min_evidence, Gene, direct_PPI_count, secondary_PPI_count)`` in the network of each level.
+
+    ``pairs`` holds each pair once, with the highest ``level`` it reaches.  A seed neighbour counts at all
+    levels up to that.  A neighbour's own link to a seed must reach the level too, so the
+    weaker of the two links decides.
+    """
+    up_to = lambda level: F.array(*[F.count_if(level >= v) for v in levels])
+    seed_keys = seeds.select(F.col("Gene").alias("neighbour"))
+    direct = (pairs.join(seed_keys, "neighbour", "left_semi")
+              .groupBy("Gene").agg(up_to(F.col("level")).alias("direct"), F.max("level").alias("seed_level")))
+    near_seed = direct.select(F.col("Gene").alias("neighbour"), "seed_level")
+    secondary = (pairs.join(near_seed, "neighbour")
+                 .groupBy("Gene").agg(up_to(F.least("level", "seed_level")).alias("secondary")))
+    count = lambda name, i: F.coalesce(F.get(name, F.lit(i)), F.lit(0)).cast("long").alias(f"{name}_PPI_count")
+    each = F.array(*[F.struct(F.lit(v).alias("min_evidence"), count("direct", i), count("secondary", i))
+                     for i, v in enumerate(levels)])
+    return direct.join(secondary, "Gene", "full").select("Gene", F.explode(each).alias("at")).select(
+        "at.min_evidence", "Gene", "at.direct_PPI_count", "at.secondary_PPI_count")
+
+
 def counts_without_own_label(pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Counts as in :func:`gene_counts`, but blind to whether the gene itself is a seed.
 

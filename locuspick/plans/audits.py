@@ -191,18 +191,17 @@ LEFT JOIN dict d ON upper(s.Gene) = d.alias_key
 LEFT JOIN protein_info i ON i.string_id = d.STRING_id""")
 
 
-def _level_network(inp: Inputs):
-    """Link rows tagged with the levels they pass, the keyed network, and the gene mapping."""
+def _levelled_network(inp: Inputs) -> DataFrame:
+    """Each gene pair once with the highest evidence level it reaches, from one scan of the links."""
     mapping = net.map_genes(net.listed_genes(inp.gene_list), inp.protein_aliases)
-    level_links = net.links_by_level(inp.protein_links, SWEEP_LEVELS)
-    return level_links, materialize(net.pairs_by_level(level_links, mapping)), mapping
+    return materialize(net.levelled_pairs(inp.protein_links, mapping, SWEEP_LEVELS))
 
 
 def _flagged_by_level(inp: Inputs, pairs: DataFrame) -> DataFrame:
     """Candidate rows once per evidence level, flagged by the selection run on that level's network."""
     by = ("min_evidence",)
     lg = inp.locus_genes
-    counts = sd.gene_counts(pairs, sd.seed_rows(lg), by=by)
+    counts = sd.gene_counts_by_level(pairs, sd.seed_rows(lg), SWEEP_LEVELS)
     levels = F.explode(F.array(*[F.lit(v) for v in SWEEP_LEVELS])).alias("min_evidence")
     candidates = cand.clean_candidates(lg).select(levels, *LOCUS_GENE_COLUMNS)
     return sel.flag_candidates(materialize(cand.annotate_candidates(candidates, counts, by=by)), by=by)
@@ -211,31 +210,24 @@ def _flagged_by_level(inp: Inputs, pairs: DataFrame) -> DataFrame:
 def evidence_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Network size and selection outcome at each evidence level, from one scan of the links.
 
-    Every link row is tagged with the levels it passes, so all levels share
-    one network build, one count of seed links and one selection, keyed by
-    ``min_evidence``.
+    A gene pair is stored once, with the highest level it reaches; what a level
+    holds is counted up from there.  Only the candidate rows are repeated for each level.
     """
     inp = Inputs(spark, base_dir)
-    level_links, pairs, mapping = _level_network(inp)
-    m1 = mapping.select(F.col("STRING_id").alias("protein1"), F.col("Gene").alias("Gene1"))
-    m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("Gene2"))
-    labelled = (level_links.join(m1, "protein1").join(m2, "protein2")
-                .groupBy("min_evidence").agg(F.count("*").alias("labelled_rows")))
-    with_neighbours = pairs.groupBy("min_evidence").agg(F.countDistinct("Gene").alias("genes_with_neighbours"))
+    pairs = _levelled_network(inp)
+    per_gene = pairs.groupBy("Gene").agg(
+        F.max("level").alias("level"), *[F.sum(F.get("rows", F.lit(i))).alias(f"rows{i}") for i in range(len(SWEEP_LEVELS))])
+    sizes = per_gene.agg(F.array(*[
+        F.struct(F.lit(v).alias("min_evidence"), F.coalesce(F.sum(f"rows{i}"), F.lit(0)).alias("labelled_rows"),
+                 F.count_if(F.col("level") >= v).alias("genes_with_neighbours"))
+        for i, v in enumerate(SWEEP_LEVELS)]).alias("sizes")).select(F.inline("sizes"))
     by = ("min_evidence",)
     flagged = _flagged_by_level(inp, pairs)
-    levels = F.explode(F.array(*[F.lit(v) for v in SWEEP_LEVELS])).alias("min_evidence")
     outcome = sel.selection_funnel(flagged, by=by).select(
         "min_evidence", (F.col("tier1_genes") + F.col("tier2_genes")).alias("_t12"), "tier3_loci")
     selected3 = flagged.where("selected AND tier = 3").groupBy("min_evidence").agg(F.count("*").alias("_t3"))
-    level_rows = spark.range(1).select(levels)
-    return (level_rows.join(labelled, "min_evidence", "left")
-            .join(with_neighbours, "min_evidence", "left")
-            .join(outcome, "min_evidence", "left")
-            .join(selected3, "min_evidence", "left")
-            .select(F.col("min_evidence").cast("int"),
-                    F.coalesce("labelled_rows", F.lit(0)).cast("long").alias("labelled_rows"),
-                    F.coalesce("genes_with_neighbours", F.lit(0)).cast("long").alias("genes_with_neighbours"),
+    return (sizes.join(outcome, "min_evidence", "left").join(selected3, "min_evidence", "left")
+            .select("min_evidence", "labelled_rows", "genes_with_neighbours",
                     (F.coalesce("_t12", F.lit(0)) + F.coalesce("_t3", F.lit(0))).cast("long").alias("selected_rows"),
                     F.coalesce("tier3_loci", F.lit(0)).cast("long").alias("tier3_loci")))
 
@@ -276,8 +268,7 @@ def selection_stability_by_level(spark: SparkSession, base_dir: str) -> DataFram
     keyed selection over one scan of the links.
     """
     inp = Inputs(spark, base_dir)
-    _, pairs, _ = _level_network(inp)
-    flagged = _flagged_by_level(inp, pairs)
+    flagged = _flagged_by_level(inp, _levelled_network(inp))
     chosen = (flagged.groupBy("min_evidence", *cand.LOCUS_KEY)
               .agg(F.array_join(F.array_sort(F.collect_list(F.when(F.col("selected"), F.col("Gene")))), ", ")
                    .alias("genes")))
