@@ -22,6 +22,12 @@ LOCUS_KEY = ["_locus_missing", "_locus_value"]
 # Scores are compared exactly after scaling to integers at nine decimals.
 SCORE_SCALE = 10 ** 9
 
+# Quartiles, how far to either side of them the bracketing ranks lie, and the accuracy of the sketch
+# that finds these (its error is a tenth of the margin).
+QUARTILES = (0.25, 0.75)
+QUARTILE_MARGIN, SKETCH_ACCURACY = 0.001, 10_000
+QUARTILE_PARTS = 16
+
 
 def with_locus_key(df: DataFrame) -> DataFrame:
     return df.withColumns({"_locus_missing": F.col("loci").isNull(),
@@ -52,14 +58,11 @@ def scaled_score(c: str = "RF_Score") -> F.Column:
     return F.round(F.col(c) * F.lit(float(SCORE_SCALE))).try_cast("decimal(38,0)")
 
 
-def locus_statistics(candidates: DataFrame, with_members: bool = True,
-                     by: tuple[str, ...] = ()) -> DataFrame:
-    """One row per locus key: row and score counts, mean, spread, gap to top, members.
+def locus_statistics(candidates: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per locus key: row and score counts, mean, spread and gap to top.
 
-    Mean, variance, SD and IQR skip missing scores; the mean gap to the top is
+    Mean, variance and SD skip missing scores; the mean gap to the top is
     NULL when any score of the locus is missing or the locus has one row.
-    Quartiles are exact with linear interpolation; ``percentile`` keeps a
-    value -> count map, which stays small for scores of limited precision.
     ``by`` names extra key columns that split the input into independent runs.
     """
     x = F.col("RF_Score")
@@ -70,7 +73,6 @@ def locus_statistics(candidates: DataFrame, with_members: bool = True,
         F.avg(x).alias("AvgScore_Per_Locus"),
         F.var_samp(x).alias("Variance_Per_Locus"),
         F.stddev_samp(x).alias("SD_Per_Locus"),
-        (F.percentile(x, 0.75) - F.percentile(x, 0.25)).alias("IQR_Per_Locus"),
         F.max(x).alias("_max_score"),
         F.sum(x).alias("_sum_score"),
         F.count(v).alias("_n"),
@@ -80,8 +82,6 @@ def locus_statistics(candidates: DataFrame, with_members: bool = True,
                F.try_sum(F.try_multiply(v, v))).alias("_T"),
         F.max(v).alias("_vmax"),
     ]
-    if with_members:
-        aggs.append(F.array_join(F.array_sort(F.collect_list("Gene")), ", ").alias("LocusGenes"))
     stats = with_locus_key(candidates).groupBy(*by, *LOCUS_KEY).agg(*aggs)
     # Mean and spread from the exact integer sums: one rounding per step, the
     # same in every engine and independent of summation order.  The double
@@ -108,10 +108,46 @@ def locus_statistics(candidates: DataFrame, with_members: bool = True,
         "Avg_TopGene_Diff_Per_Locus": F.when(
             no_missing & (F.col("n_rows") > 1),
             F.coalesce(gap_sum, double_gap_sum) / (F.col("n_rows") - 1)),
-        "IQR_Per_Locus": F.when(F.col("n_scores") > 0, F.col("IQR_Per_Locus")),
     })
 
 
+def locus_iqr(candidates: DataFrame) -> DataFrame:
+    """``IQR_Per_Locus`` per locus key with a score: exact quartiles, interpolated between two scores.
+
+    A mergeable sketch brackets each quartile between two scores a little apart.  Scores below a bracket
+    are only counted, as distinct values with their counts, in ``QUARTILE_PARTS`` parts of the
+    locus; those inside are few and meet in order.  So no task holds a locus.
+    """
+    ends = [q + side * QUARTILE_MARGIN for q in QUARTILES for side in (-1, 1)]
+    rows = with_locus_key(candidates).where(F.col("RF_Score").isNotNull()).select(*LOCUS_KEY, F.col("RF_Score").alias("x"))
+    brackets = rows.groupBy(*LOCUS_KEY).agg(F.count("*").alias("total"), F.percentile_approx("x", ends, SKETCH_ACCURACY).alias("ends"))
+    part = F.pmod(F.xxhash64("x"), F.lit(QUARTILE_PARTS)).cast("int")
+    values = rows.groupBy(*LOCUS_KEY, "x").agg(F.count("*").alias("n")).withColumn("part", part)
+    parts = brackets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(QUARTILE_PARTS - 1))))
+    # A bracket holds both scores around a quartile only if it spans some ranks; a small locus is taken whole.
+    small = F.col("total") * QUARTILE_MARGIN < 2
+    below = lambda i: ~small & (F.col("x") < F.col("ends")[2 * i])
+    inside = lambda i: small | F.col("x").between(F.col("ends")[2 * i], F.col("ends")[2 * i + 1])
+    met = values.join(parts, [*LOCUS_KEY, "part"]).groupBy(*LOCUS_KEY, "part").agg(
+        F.first("total").alias("total"),
+        *[F.coalesce(F.sum(F.when(below(i), F.col("n"))), F.lit(0)).alias(f"below{i}") for i in (0, 1)],
+        *[F.collect_list(F.when(inside(i), F.struct("x", "n"))).alias(f"inside{i}") for i in (0, 1)])
+    whole = met.groupBy(*LOCUS_KEY).agg(
+        F.first("total").alias("total"), *[F.sum(f"below{i}").alias(f"below{i}") for i in (0, 1)],
+        *[F.array_sort(F.flatten(F.collect_list(f"inside{i}"))).alias(f"inside{i}") for i in (0, 1)])
+
+    def quartile(i: int) -> F.Column:
+        place = (F.col("total") - 1) * F.lit(QUARTILES[i])
+        # The score at a rank is the first whose running count exceeds it.
+        at = lambda rank: F.expr(f"""aggregate(inside{i}, struct(below{i} AS seen, CAST(NULL AS double) AS x),
+            (s, v) -> struct(s.seen + v.n AS seen, if(s.x IS NULL AND s.seen + v.n > {rank}, v.x, s.x) AS x), s -> s.x)""")
+        whole_place = f"(total - 1) * {QUARTILES[i]}D"
+        lower, upper = at(f"floor({whole_place})"), at(f"ceil({whole_place})")
+        return lower + (place - F.floor(place)) * (upper - lower)
+
+    return whole.select(*LOCUS_KEY, (quartile(1) - quartile(0)).alias("IQR_Per_Locus"))
+
+
 def score_gaps(candidates: DataFrame) -> DataFrame:
     """``diff`` = locus top score minus the row's score; NULL for loci with a missing score."""
     top = (with_locus_key(candidates).groupBy(*LOCUS_KEY)
@@ -120,7 +156,3 @@ def score_gaps(candidates: DataFrame) -> DataFrame:
     return (with_locus_key(candidates).join(top, LOCUS_KEY)
             .select("loci", "Gene", "RF_Score",
                     F.when(F.col("_complete"), F.col("_top") - F.col("RF_Score")).alias("diff")))
-
-
-STAT_COLUMNS = ("AvgScore_Per_Locus", "Avg_TopGene_Diff_Per_Locus", "Variance_Per_Locus",
-                "IQR_Per_Locus", "SD_Per_Locus", "Upper_SD_Threshold")

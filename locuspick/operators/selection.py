@@ -55,8 +55,7 @@ def _exact_flags() -> dict[str, F.Column]:
     }
 
 
-def flag_candidates(annotated: DataFrame, with_members: bool = False,
-                    by: tuple[str, ...] = ()) -> DataFrame:
+def flag_candidates(annotated: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every candidate row with its locus statistics, tier, eligibility and selection flag.
 
     Added columns: the statistics of :func:`locus_statistics`, ``n_rows``,
@@ -66,7 +65,7 @@ def flag_candidates(annotated: DataFrame, with_members: bool = False,
     extra key columns that split the input into independent selections.
     """
     key = [*by, *LOCUS_KEY]
-    stats = locus_statistics(annotated, with_members=with_members, by=by)
+    stats = locus_statistics(annotated, by=by)
     rows = with_locus_key(annotated).join(stats, key).withColumns(_exact_flags())
     pair = F.struct(F.col("direct_PPI_count").alias("d"), F.col("secondary_PPI_count").alias("s"))
     per_locus = rows.groupBy(*key).agg(

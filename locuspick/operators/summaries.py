@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuspick.operators.candidates import LOCUS_KEY, loci_from_key, with_locus_key
+from locuspick.operators.candidates import LOCUS_KEY, loci_from_key, locus_iqr, with_locus_key
+from locuspick.operators.selection import flag_candidates
 
 # Output columns of the selection report, in order, with their display names.
 REPORT_COLUMNS = [
@@ -23,6 +24,9 @@ REPORT_COLUMNS = [
     ("GTEx_signif_sexbias", "GTEx_signif_sexbias"),
 ]
 
+# Report columns that take an aggregate of their own over each locus.
+PER_LOCUS = ("LocusGenes", "IQR_Per_Locus")
+
 # Default binning of the score histogram: 30 bins closed on the right.
 HISTOGRAM_BINS = 30
 HISTOGRAM_EQUAL_WIDTH = 0.1
@@ -30,25 +34,26 @@ HISTOGRAM_EDGE_FUZZ = 1e-8
 
 
 def locus_members(candidates: DataFrame) -> DataFrame:
-    """``(loci, LocusGenes)``: every candidate row's symbol, sorted by byte order, joined by ``", "``."""
+    """``LocusGenes`` per locus key: every candidate row's symbol, sorted by byte order, joined by ``", "``."""
     return (with_locus_key(candidates).groupBy(*LOCUS_KEY)
-            .agg(F.array_join(F.array_sort(F.collect_list("Gene")), ", ").alias("LocusGenes"))
-            .select(loci_from_key(), "LocusGenes"))
+            .agg(F.array_join(F.array_sort(F.collect_list("Gene")), ", ").alias("LocusGenes")))
+
+
+def report_rows(annotated: DataFrame) -> DataFrame:
+    """The selected rows of the report, repeated ones removed, without members and IQR of their loci."""
+    columns = [src for src, _ in REPORT_COLUMNS if src not in PER_LOCUS]
+    return flag_candidates(annotated).where("selected").select(*LOCUS_KEY, *columns).distinct()
 
 
-def selection_report(flagged: DataFrame, ordered: bool = True) -> DataFrame:
+def selection_report(annotated: DataFrame) -> DataFrame:
     """The 25-column report of selected rows, repeated rows removed, ordered by locus then gene.
 
-    The member list is one value per locus, so it is aggregated per locus and
+    Member list and IQR are one value per locus, so they are aggregated per locus and
     joined to the selected rows only, never repeated over all candidate rows.
     """
-    chosen = flagged.where("selected")
-    members = (flagged.groupBy(*LOCUS_KEY)
-               .agg(F.array_join(F.array_sort(F.collect_list("Gene")), ", ").alias("LocusGenes")))
-    report = (chosen.join(members, LOCUS_KEY)
-              .select(*[F.col(src).alias(dst) for src, dst in REPORT_COLUMNS])
-              .distinct())
-    return report.orderBy(F.asc_nulls_last("Loci"), F.asc("Gene")) if ordered else report
+    report = (report_rows(annotated).join(locus_members(annotated), LOCUS_KEY).join(locus_iqr(annotated), LOCUS_KEY, "left")
+              .select(*[F.col(src).alias(dst) for src, dst in REPORT_COLUMNS]))
+    return report.orderBy(F.asc_nulls_last("Loci"), F.asc("Gene"))
 
 
 def score_histogram(scores: DataFrame, column: str) -> DataFrame:

@@ -26,16 +26,20 @@ def annotate(locus_genes: DataFrame, pairs: DataFrame) -> DataFrame:
     return cand.annotate_candidates(candidates, sd.gene_counts(pairs, sd.seed_rows(locus_genes)))
 
 
-def flagged_candidates(inp: Inputs, locus_genes: DataFrame | None = None,
-                       min_evidence: int | None = None, with_members: bool = False,
-                       pairs: DataFrame | None = None) -> DataFrame:
-    """Candidate rows flagged by the selection rule; ``pairs`` reuses an already built network."""
+def selection_input(inp: Inputs, locus_genes: DataFrame | None = None,
+                    min_evidence: int | None = None, pairs: DataFrame | None = None) -> DataFrame:
+    """Annotated candidate rows, written once; ``pairs`` reuses an already built network."""
     lg = inp.locus_genes if locus_genes is None else locus_genes
     if pairs is None:
         pairs = network_pairs(inp, min_evidence, materialized=True)
     # The selection reads its candidates several times with different column
     # needs; materialising them keeps the network counts from being recomputed.
-    return sel.flag_candidates(materialize(annotate(lg, pairs)), with_members)
+    return materialize(annotate(lg, pairs))
+
+
+def flagged_candidates(inp: Inputs, **given) -> DataFrame:
+    """Candidate rows flagged by the selection rule; takes what :func:`selection_input` takes."""
+    return sel.flag_candidates(selection_input(inp, **given))
 
 
 # --- seeds and network counts ----------------------------------------------------
@@ -123,7 +127,9 @@ SEED_SUBGRAPH_EDGES_SQL = (f"WITH {network_ctes()},{candidate_ctes()} "
 def locus_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-locus mean, spread, gap to the top score, upper threshold and member list."""
     candidates = cand.clean_candidates(Inputs(spark, base_dir).locus_genes)
-    return cand.locus_statistics(candidates).select(
+    stats = (cand.locus_statistics(candidates).join(summ.locus_members(candidates), cand.LOCUS_KEY)
+             .join(cand.locus_iqr(candidates), cand.LOCUS_KEY, "left"))
+    return stats.select(
         cand.loci_from_key(), "n_rows", "AvgScore_Per_Locus", "Avg_TopGene_Diff_Per_Locus",
         "Variance_Per_Locus", "IQR_Per_Locus", "SD_Per_Locus", "Upper_SD_Threshold", "LocusGenes")
 
@@ -149,7 +155,8 @@ FROM cands WINDOW w AS (PARTITION BY loci)"""
 
 def locus_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sorted member list of every locus."""
-    return summ.locus_members(cand.clean_candidates(Inputs(spark, base_dir).locus_genes))
+    members = summ.locus_members(cand.clean_candidates(Inputs(spark, base_dir).locus_genes))
+    return members.select(cand.loci_from_key(), "LocusGenes")
 
 
 LOCUS_MEMBERS_SQL = f"""
@@ -270,7 +277,7 @@ SELECT
 
 def locus_gene_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 25-column selection report, ordered by locus then gene."""
-    return summ.selection_report(flagged_candidates(Inputs(spark, base_dir)))
+    return summ.selection_report(selection_input(Inputs(spark, base_dir)))
 
 
 LOCUS_GENE_REPORT_SQL = selection_sql(f""",{locus_stats_cte("annotated")}
@@ -284,8 +291,7 @@ FROM selection s JOIN lstats t ON s.loci IS NOT DISTINCT FROM t.loci""")
 
 def selected_score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thirty-bin histogram of the report's scores, empty bins included."""
-    report = summ.selection_report(flagged_candidates(Inputs(spark, base_dir)), ordered=False)
-    return summ.score_histogram(report, "RF Score")
+    return summ.score_histogram(summ.report_rows(selection_input(Inputs(spark, base_dir))), "RF_Score")
 
 
 SELECTED_SCORE_HISTOGRAM_SQL = selection_sql("""
@@ -313,5 +319,5 @@ def write_selection_outputs(spark: SparkSession, base_dir: str, out_dir: str,
     inp = Inputs(spark, base_dir)
     pairs = network_pairs(inp, min_evidence, materialized=True)
     sinks.write_interactor_lists(net_ops.interactor_lists(pairs), f"{out_dir}/interactor_lists")
-    report = summ.selection_report(flagged_candidates(inp, pairs=pairs))
+    report = summ.selection_report(selection_input(inp, pairs=pairs))
     sinks.write_report_csv(report, f"{out_dir}/locus_gene_report")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuspick.operators import candidates as cand
-from locuspick.operators import selection as sel
 from locuspick.operators import summaries as summ
 from locuspick.operators import text_profile as tp
 from locuspick.plans.selection import annotate
@@ -44,7 +43,7 @@ def locus_gene_report_as_written(spark: SparkSession, base_dir: str) -> DataFram
     """The selection report with the text-profile network counts."""
     inp = Inputs(spark, base_dir)
     annotated = cand.annotate_candidates(cand.clean_candidates(inp.locus_genes), _text_counts(inp))
-    return summ.selection_report(sel.flag_candidates(materialize(annotated)))
+    return summ.selection_report(materialize(annotated))
 
 
 def as_written_count_differences(spark: SparkSession, base_dir: str) -> DataFrame:

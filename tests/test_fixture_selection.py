@@ -78,7 +78,7 @@ def test_selected_rows_and_tiers(annotated):
 
 
 def test_locus_statistics(annotated):
-    stats = cand.locus_statistics(annotated).select(cand.loci_from_key(), "*").collect()
+    stats = cand.locus_statistics(annotated).join(cand.locus_iqr(annotated), cand.LOCUS_KEY, "left").select(cand.loci_from_key(), "*").collect()
     got = {r.loci: (_r(r.AvgScore_Per_Locus), _r(r.Variance_Per_Locus), _r(r.SD_Per_Locus),
                     _r(r.Upper_SD_Threshold), _r(r.IQR_Per_Locus), _r(r.Avg_TopGene_Diff_Per_Locus))
            for r in stats}
@@ -99,7 +99,7 @@ def test_direct_stage_outcome(annotated):
 
 
 def test_histogram(annotated):
-    report = summ.selection_report(sel.flag_candidates(annotated))
+    report = summ.selection_report(annotated)
     hist = summ.score_histogram(report, "RF Score").collect()
     assert len(hist) == 30
     assert sum(r["count"] for r in hist) == 13
@@ -111,7 +111,7 @@ def test_histogram(annotated):
 
 
 def test_report_columns_and_order(annotated):
-    report = summ.selection_report(sel.flag_candidates(annotated))
+    report = summ.selection_report(annotated)
     assert report.columns[:5] == ["Loci", "Gene", "RF Score", "Training_Score", "LocusGene(s)"]
     assert len(report.columns) == 25
     rows = report.collect()
