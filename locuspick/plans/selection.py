@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from locuspick.operators import candidates as cand
 from locuspick.operators import network as net_ops
 from locuspick.operators import seeds as sd
 from locuspick.operators import selection as sel
 from locuspick.operators import summaries as summ
-from locuspick.plans.network import network_pairs
+from locuspick.plans.network import BUILD_INTERACTOR_LISTS_SQL, network_pairs
 from locuspick.plans.sqlparts import (
     CANDIDATE_COLUMNS, SELECTION_OUTPUT, candidate_ctes, cands_cte, locus_stats_cte, network_ctes,
     selection_sql, trim,
 )
-from locuspick.session import materialize
+from locuspick.session import materialize, output_dir
 from locuspick.sources import sinks
 from locuspick.sources.delimited import TextInputs
 from locuspick.sources.tables import Inputs
@@ -201,7 +202,7 @@ def select_genes_from_text(spark: SparkSession, text_dir: str, lists_path: str)
     the network from there, so later selections can start from that file.
     """
     inp = TextInputs(spark, text_dir)
-    sinks.write_interactor_lists(net_ops.interactor_lists(network_pairs(inp)), lists_path)
+    sinks.write_interactor_lists(net_ops.interactor_lists(network_pairs(inp)), lists_path, quoted=True)
     return select_genes_from_lists(spark, text_dir, lists_path)
 
 
@@ -212,6 +213,11 @@ def select_genes_from_lists(spark: SparkSession, text_dir: str, lists_path: str)
     return sel.selected_rows(flagged).select(*sel.SELECTION_COLUMNS)
 
 
+def report_from_text(spark: SparkSession, text_dir: str) -> DataFrame:
+    """The 25-column selection report from delivered text files."""
+    return summ.selection_report(selection_input(TextInputs(spark, text_dir)))
+
+
 def upper_sd_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tier 1 alone: one-row loci and scores above mean + SD, tie-broken by the counts."""
     return sel.tier_rows(select_genes_per_locus(spark, base_dir), 1)
@@ -309,15 +315,36 @@ FROM range(30) AS b(bin) CROSS JOIN geo LEFT JOIN binned ON binned.bin = b.bin
 GROUP BY b.bin, origin, w""")
 
 
-def write_selection_outputs(spark: SparkSession, base_dir: str, out_dir: str,
-                            min_evidence: int | None = None) -> None:
-    """Raw tables to files in one call: neighbour lists as text and the selection report as CSV.
+def publish_selection(inp: Inputs, out_dir: str, min_evidence: int | None = None) -> str:
+    """Input tables to files in one call: neighbour lists as text and the selection report as CSV.
 
-    The network is built once and serves both outputs; each output folder is
-    replaced as a whole when the job is rerun.
+    ``inp`` holds Parquet tables (:class:`Inputs`) or delivered text files (:class:`TextInputs`).  The network
+    is built once and serves both outputs.  They appear together as a new version below ``out_dir``,
+    whose path is returned.
     """
-    inp = Inputs(spark, base_dir)
     pairs = network_pairs(inp, min_evidence, materialized=True)
-    sinks.write_interactor_lists(net_ops.interactor_lists(pairs), f"{out_dir}/interactor_lists")
-    report = summ.selection_report(selection_input(inp, pairs=pairs))
-    sinks.write_report_csv(report, f"{out_dir}/locus_gene_report")
+
+    def write(version: str) -> None:
+        sinks.write_interactor_lists(net_ops.interactor_lists(pairs), f"{version}/interactor_lists")
+        sinks.write_report_csv(summ.selection_report(selection_input(inp, pairs=pairs)), f"{version}/locus_gene_report")
+
+    return sinks.publish(inp.spark, out_dir, write)
+
+
+def published_row_counts(spark: SparkSession, version: str) -> DataFrame:
+    """``(output, n_rows)``: the rows that each published file holds, read back from it."""
+    lists = spark.read.option("sep", "\t").option("header", True).option("quote", "").csv(f"{version}/interactor_lists")
+    report = sinks.read_report_csv(spark, f"{version}/locus_gene_report")
+    count = lambda table, name: table.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("output"), "n_rows")
+    return count(lists, "interactor_lists").unionByName(count(report, "locus_gene_report"))
+
+
+def selection_outputs_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish neighbour lists and report as files, and count the rows of each."""
+    return published_row_counts(spark, publish_selection(Inputs(spark, base_dir), output_dir(spark, "selection_outputs")))
+
+
+SELECTION_OUTPUTS_WRITTEN_SQL = f"""
+SELECT 'interactor_lists' AS output, CAST(count(*) AS BIGINT) AS n_rows FROM ({BUILD_INTERACTOR_LISTS_SQL})
+UNION ALL
+SELECT 'locus_gene_report', CAST(count(*) AS BIGINT) FROM ({LOCUS_GENE_REPORT_SQL})"""

@@ -23,6 +23,8 @@ DEFAULT_CONF = {
 
 # Names the folder in which streaming jobs keep their tables and progress between runs.
 STREAM_DIR = "spark.locuspick.stream.dir"
+# Names the folder below which written outputs are published.
+OUTPUT_DIR = "spark.locuspick.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "locuspick",
@@ -84,6 +86,12 @@ def stream_dir(spark: SparkSession, name: str) -> str:
     return f"{configured.rstrip('/')}/{name}" if configured else new_run_dir(spark, name)
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where a job publishes its outputs: below ``spark.locuspick.output.dir``, or in a fresh folder without it."""
+    configured = spark.conf.get(OUTPUT_DIR, None)
+    return f"{configured.rstrip('/')}/{name}" if configured else new_run_dir(spark, name)
+
+
 def materialize(df):
     """Write ``df`` once to the shared checkpoint folder and cut its lineage.
 

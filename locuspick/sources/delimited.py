@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from locuspick.sources.schemas import PROTEIN_LINKS, TABLE_SCHEMAS
+from locuspick.sources.schemas import ONE_LINE_ROWS, PROTEIN_LINKS, TABLE_SCHEMAS
 from locuspick.sources.tables import Inputs
 
 MISSING = "NA"
@@ -34,16 +34,19 @@ def split_cells(line: F.Column, sep: str) -> F.Column:
     return F.transform(cells, lambda c: F.when(c.rlike(r'(?s)^".*"$'), inner(c)).when(~c.isin("", MISSING), c))
 
 
-def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> DataFrame:
+def scan_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
+                   one_line_rows: bool = False) -> DataFrame:
     """Read a text table with a header exactly as it was written, line breaks within quotes included.
 
     The CSV reader does not tell ``NA`` from ``"NA"``.  It keeps the raw text of records that do not fit
-    the schema, so it is given one column too many and the cells are taken from that text.  Each
-    file is read by one task; deliver large tables in several files.
+    the schema, so it is given one column too many and the cells are taken from that text.
+
+    A file can only be split between tasks if every line break ends a row.  State that with
+    ``one_line_rows``; other files are read by one task each.
     """
     parsed = [f"cell_{i}" for i in range(len(schema) + 1)]
     rows = (spark.read.schema(", ".join(f"{c} string" for c in [*parsed, "record"]))
-            .option("columnNameOfCorruptRecord", "record").option("multiLine", True)
+            .option("columnNameOfCorruptRecord", "record").option("multiLine", not one_line_rows)
             .option("header", True).option("sep", sep).option("escape", '"').csv(path))
     cells = rows.select(F.coalesce(split_cells(F.col("record"), sep), F.array(*parsed)).alias("cells"))
     return cells.select(*[F.get("cells", F.lit(i)).try_cast(field.dataType).alias(field.name)
@@ -58,7 +61,7 @@ def scan_links_text(spark: SparkSession, path: str, sep: str = " ") -> DataFrame
 
 def scan_table_text(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
     """Any input table from delimited text, with the declared schema of ``name``."""
-    return scan_delimited(spark, path, TABLE_SCHEMAS[name], sep)
+    return scan_delimited(spark, path, TABLE_SCHEMAS[name], sep, name in ONE_LINE_ROWS)
 
 
 class TextInputs(Inputs):

@@ -64,6 +64,9 @@ SCORE_REVISIONS = T.StructType([
     T.StructField("revised_at", T.TimestampType()),
 ])
 
+# Tables of identifiers and names, whose cells hold no line breaks.  Their text files are split between tasks.
+ONE_LINE_ROWS = frozenset({"protein_links", "protein_aliases"})
+
 TABLE_SCHEMAS = {
     "protein_links": PROTEIN_LINKS,
     "protein_aliases": PROTEIN_ALIASES,

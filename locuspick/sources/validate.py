@@ -54,7 +54,7 @@ def check_locus_genes(locus_genes: DataFrame) -> DataFrame:
 def write_checked(checked: DataFrame, out_dir: str) -> None:
     """Write rows split by status; a rerun replaces the output whole."""
     status = F.when(F.col("reason").isNull(), F.lit(STATUS_VALID)).otherwise(F.lit(STATUS_QUARANTINE))
-    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    checked.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
 
 
 def read_valid(spark: SparkSession, out_dir: str, columns) -> DataFrame:

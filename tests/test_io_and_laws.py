@@ -1,5 +1,7 @@
 """File round trips and the laws the jobs promise."""
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from locuspick.functions.columns import trim_ws
@@ -7,7 +9,7 @@ from locuspick.operators import revisions as rv
 from locuspick.plans import loads, network as netp, revisions as revp, selection as selp
 from locuspick.sources import sinks
 from locuspick.sources import validate as vd
-from locuspick.sources.tables import read_table
+from locuspick.sources.tables import Inputs, read_table
 from tests.oracle import data_dir, normalized
 
 SCALE = "odd"
@@ -17,7 +19,8 @@ def test_interactor_lists_text_round_trip(spark, scratch):
     base = data_dir(SCALE)
     lists = netp.build_interactor_lists(spark, base)
     sinks.write_interactor_lists(lists, f"{scratch}/lists")
-    sinks.write_interactor_lists(lists, f"{scratch}/lists")  # a rerun replaces the output whole
+    with pytest.raises(AnalysisException):  # a folder that exists is never replaced
+        sinks.write_interactor_lists(lists, f"{scratch}/lists")
     back = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/lists")
     assert back.columns == ["Gene", "interactors"]
     expected = {(r.Gene, ", ".join(r.interactors)) for r in lists.collect()}
@@ -126,12 +129,38 @@ def test_gene_list_text_keeps_missing_values(spark, scratch):
 
 def test_selection_outputs_are_written_whole(spark, scratch):
     base = data_dir("sf0.001")
-    selp.write_selection_outputs(spark, base, f"{scratch}/out")
-    selp.write_selection_outputs(spark, base, f"{scratch}/out")
-    lists = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/out/interactor_lists")
-    report = spark.read.option("header", True).csv(f"{scratch}/out/locus_gene_report")
-    assert lists.count() == netp.build_interactor_lists(spark, base).count()
-    assert report.count() == selp.locus_gene_report(spark, base).count()
+    out = f"{scratch}/out"
+    assert sinks.newest_version(spark, out) is None
+    first = selp.publish_selection(Inputs(spark, base), out)
+    # A rerun replaces both outputs at once; one that fails replaces none.
+    second = selp.publish_selection(Inputs(spark, base), out)
+    with pytest.raises(ZeroDivisionError):
+        sinks.publish(spark, out, lambda version: (sinks.write_report_csv(spark.range(1), f"{version}/locus_gene_report"), 1 / 0))
+    assert sinks.newest_version(spark, out) == second != first
+    assert {r.output: r.n_rows for r in selp.published_row_counts(spark, second).collect()} == {
+        "interactor_lists": netp.build_interactor_lists(spark, base).count(), "locus_gene_report": selp.locus_gene_report(spark, base).count()}
+
+
+def test_published_lists_are_plain_text(spark, scratch):
+    # Made-up symbols that a quoting writer would change.
+    lists = spark.createDataFrame([("A", ["B,C", "D"]), ('Q"T', ["A", 'x "y"'])], "Gene string, interactors array<string>").coalesce(1)
+    sinks.write_interactor_lists(lists, f"{scratch}/lists")
+    lines = [r.value for r in spark.read.text(f"{scratch}/lists").collect()]
+    assert lines == ["Gene\tinteractors", "A\tB,C, D", 'Q"T\tA, x "y"']
+
+
+def test_large_alias_files_are_split_between_tasks(spark, scratch):
+    from locuspick.sources.delimited import scan_table_text
+    with open(f"{scratch}/aliases.txt", "w") as handle:
+        handle.write("string_id\talias\tsource\n" + "".join(f'9606.P{i}\t"N""{i}"\tNA\n' for i in range(60_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        aliases = scan_table_text(spark, f"{scratch}/aliases.txt", "protein_aliases")
+        assert aliases.rdd.getNumPartitions() > 4
+        assert aliases.where("alias = concat('N\"', substring(string_id, 7)) AND source IS NULL").count() == aliases.count() == 60_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
 def test_raising_the_evidence_level_never_raises_counts(spark):

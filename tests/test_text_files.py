@@ -16,7 +16,7 @@ def test_quoted_cells_keep_their_text(spark, scratch):
 
 def test_neighbour_lists_keep_odd_symbols_whole(spark, scratch):
     lists = spark.createDataFrame([(s, sorted(ODD_SYMBOLS)) for s in ODD_SYMBOLS], "Gene string, interactors array<string>")
-    sinks.write_interactor_lists(lists, f"{scratch}/lists")
+    sinks.write_interactor_lists(lists, f"{scratch}/lists", quoted=True)
     back = {tuple(r) for r in sinks.read_interactor_pairs(spark, f"{scratch}/lists").collect()}
     assert back == {(a, b) for a in ODD_SYMBOLS for b in ODD_SYMBOLS}
 
