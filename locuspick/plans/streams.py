@@ -32,7 +32,7 @@ def streaming_interactor_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Neighbour lists maintained over the link stream."""
     run = stream_dir(spark, "streaming_interactor_lists")
     jobs.start_interactor_lists(spark, base_dir, f"{run}/out", f"{run}/checkpoint").awaitTermination()
-    return jobs.interactor_lists_table(f"{run}/out").read(spark).select("Gene", "interactors")
+    return jobs.current_interactor_lists(spark, f"{run}/out")
 
 
 def streaming_hourly_revision_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locuspick.sources.delimited import quoted_cell, split_cells
+from locuspick.sources.schemas import LOCUS_GENES
 
 LIST_SEPARATOR = ", "
 
@@ -81,14 +83,14 @@ def locus_bucket() -> F.Column:
     return F.pmod(F.xxhash64("loci"), F.lit(CANDIDATE_BUCKETS)).cast("int")
 
 
-def store_candidates(candidates: DataFrame, path: str) -> None:
-    """Store a candidate table partitioned by locus bucket."""
+def store_candidates(candidates: DataFrame, path: str, resumed: bool = False) -> None:
+    """Store a candidate table partitioned by locus bucket; ``resumed`` repeats a write that was cut off."""
     candidates.withColumn(BUCKET_COLUMN, locus_bucket()).repartition(BUCKET_COLUMN) \
-        .write.partitionBy(BUCKET_COLUMN).parquet(path)
+        .write.mode("overwrite" if resumed else "error").partitionBy(BUCKET_COLUMN).parquet(path)
 
 
 def read_candidates(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.schema(T.StructType([*LOCUS_GENES, T.StructField(BUCKET_COLUMN, T.IntegerType())])).parquet(path)
 
 
 def _hadoop(spark: SparkSession, path: str):

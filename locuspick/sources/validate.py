@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from locuspick.functions.columns import is_human, nan_to_null, trim_ws
-from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS, PROTEIN_LINKS
+from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS, LOCUS_GENES, PROTEIN_LINKS
 
 # Inclusive range of a valid link score.
 SCORE_MIN, SCORE_MAX = 0, 1000
@@ -52,18 +53,24 @@ def check_locus_genes(locus_genes: DataFrame) -> DataFrame:
 
 
 def write_checked(checked: DataFrame, out_dir: str) -> None:
-    """Write rows split by status; a rerun replaces the output whole."""
+    """Write rows split by status to a new folder."""
     status = F.when(F.col("reason").isNull(), F.lit(STATUS_VALID)).otherwise(F.lit(STATUS_QUARANTINE))
     checked.withColumn("status", status).write.partitionBy("status").parquet(out_dir)
 
 
+def _read_checked(spark: SparkSession, out_dir: str, columns, status: str) -> DataFrame:
+    """Rows of one status.  The schema is given, so a folder without any rows can be read too."""
+    declared = {f.name: f for f in [*PROTEIN_LINKS, *LOCUS_GENES]}
+    more = [T.StructField(name, T.StringType()) for name in ("reason", "status")]
+    return spark.read.schema(T.StructType([*[declared[c] for c in columns], *more])).parquet(out_dir).where(F.col("status") == status)
+
+
 def read_valid(spark: SparkSession, out_dir: str, columns) -> DataFrame:
-    return (spark.read.parquet(out_dir).where(F.col("status") == STATUS_VALID).select(*columns))
+    return _read_checked(spark, out_dir, columns, STATUS_VALID).select(*columns)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, columns) -> DataFrame:
-    return (spark.read.parquet(out_dir).where(F.col("status") == STATUS_QUARANTINE)
-            .select(*columns, "reason"))
+    return _read_checked(spark, out_dir, columns, STATUS_QUARANTINE).select(*columns, "reason")
 
 
 LINK_COLUMNS = tuple(f.name for f in PROTEIN_LINKS.fields)

@@ -14,6 +14,7 @@ from locuspick.functions.columns import trim_ws
 from locuspick.operators import network as net
 from locuspick.operators.revisions import latest_revisions
 from locuspick.sources import validate as vd
+from locuspick.sources.schemas import SCORE_REVISIONS
 from locuspick.sources.tables import read_table
 from locuspick.streaming.keyed_table import KeyedTable
 from locuspick.streaming.sources import read_stream
@@ -36,7 +37,8 @@ def _upsert_each_batch(table: KeyedTable, staging_root: str):
 # --- latest score per candidate ------------------------------------------------------
 
 def latest_scores_table(out_dir: str) -> KeyedTable:
-    return KeyedTable(f"{out_dir}/latest", ["loci", "Gene"])
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SCORE_REVISIONS)
+    return KeyedTable(f"{out_dir}/latest", ["loci", "Gene"], schema=schema)
 
 
 def start_latest_scores(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
@@ -72,17 +74,19 @@ def start_links_validated(spark: SparkSession, base_dir: str, out_dir: str, chec
 
 # --- neighbour lists ---------------------------------------------------------------
 
-def interactor_lists_table(out_dir: str) -> KeyedTable:
-    return KeyedTable(f"{out_dir}/lists", ["Gene"])
+def current_interactor_lists(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One sorted neighbour list per gene from the pairs that have arrived."""
+    return net.interactor_lists(spark.read.schema("Gene string, neighbour string").parquet(f"{out_dir}/pairs"))
 
 
 def start_interactor_lists(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,
                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep each gene's sorted neighbour list current as link files arrive.
+    """Keep the pairs behind the neighbour lists current as link files arrive.
 
     Gene list and aliases are static; the mapping is joined to the stream.
-    The neighbour set of a gene is streaming state (bounded by the number of
-    genes); each micro-batch upserts the lists of the genes it touched.
+    Each pair seen is a key of the stream's state, so a new link of a hub adds
+    one small row and leaves the hub's other neighbours alone.  The file sink
+    commits the new pairs of a micro-batch exactly once through its own log.
     """
     mapping = net.map_genes(net.listed_genes(read_table(spark, base_dir, "gene_list")),
                             read_table(spark, base_dir, "protein_aliases"))
@@ -91,11 +95,8 @@ def start_interactor_lists(spark: SparkSession, base_dir: str, out_dir: str, che
     m2 = mapping.select(F.col("STRING_id").alias("protein2"), F.col("Gene").alias("g2"))
     ends = (net.network_links(links).select("protein1", "protein2")
             .join(m1, "protein1").join(m2, "protein2"))
-    both = net.both_directions(ends.select("g1", "g2"))
-    lists = both.groupBy("Gene").agg(F.array_sort(F.collect_set("neighbour")).alias("interactors"))
-    table = interactor_lists_table(out_dir)
-    writer = (lists.writeStream.outputMode("update")
-              .foreachBatch(_upsert_each_batch(table, f"{out_dir}/staging")))
+    pairs = net.both_directions(ends.select("g1", "g2")).dropDuplicates(["Gene", "neighbour"])
+    writer = pairs.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/pairs")
     return _start(writer, checkpoint, available_now)
 
 
@@ -103,7 +104,8 @@ def start_interactor_lists(spark: SparkSession, base_dir: str, out_dir: str, che
 
 def hourly_tables(out_dir: str) -> tuple[KeyedTable, KeyedTable]:
     keys = ["window_start", "model_run"]
-    return KeyedTable(f"{out_dir}/revisions", keys), KeyedTable(f"{out_dir}/genes", keys)
+    table = lambda name: KeyedTable(f"{out_dir}/{name}", keys, schema=f"window_start timestamp, model_run string, {name} long")
+    return table("revisions"), table("genes")
 
 
 def start_hourly_revision_counts(spark: SparkSession, base_dir: str, out_dir: str, checkpoint: str,

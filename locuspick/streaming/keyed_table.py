@@ -21,8 +21,11 @@ DEFAULT_BUCKETS = 64
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS):
+    """With a ``schema`` (DDL), the table can be read before its first row has arrived."""
+
+    def __init__(self, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS, schema: str | None = None):
         self.path = path
+        self.schema = schema
         self.keys = list(keys)
         self.buckets = buckets
 
@@ -33,7 +36,11 @@ class KeyedTable:
         return is_complete(spark, self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET_COLUMN)
+        if self.schema is None:
+            return spark.read.parquet(self.path).drop(BUCKET_COLUMN)
+        if not self.exists(spark):
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(f"{self.schema}, {BUCKET_COLUMN} int").parquet(self.path).drop(BUCKET_COLUMN)
 
     def create(self, rows: DataFrame) -> None:
         rows.withColumn(BUCKET_COLUMN, self.bucket()).repartition(BUCKET_COLUMN) \

@@ -35,13 +35,17 @@ from locuspick.streaming.keyed_table import KeyedTable
 from locuspick.streaming.sources import read_stream
 
 
+SELECTION_SCHEMA = ("loci long, Gene string, RF_Score double, Training_Score double, direct_PPI_count long, "
+                    "secondary_PPI_count long, tier int")
+
+
 class ReselectionTables:
     def __init__(self, root: str):
         self.root = root
         self.pairs = f"{root}/pairs"
         self.candidates = f"{root}/candidates"
         self.latest = KeyedTable(f"{root}/latest", ["loci", "Gene"])
-        self.selection = KeyedTable(f"{root}/selection", ["loci"])
+        self.selection = KeyedTable(f"{root}/selection", ["loci"], schema=SELECTION_SCHEMA)
 
     def setup(self, spark: SparkSession, base_dir: str) -> None:
         """Create the state from the static inputs; existing state is kept (restart)."""
@@ -52,7 +56,7 @@ class ReselectionTables:
                 .write.mode("overwrite").parquet(self.pairs)
         locus_genes = read_table(spark, base_dir, "locus_genes")
         if not sinks.is_complete(spark, self.candidates):
-            sinks.store_candidates(locus_genes, self.candidates)
+            sinks.store_candidates(locus_genes, self.candidates, resumed=True)
         if not self.selection.exists(spark):
             self.selection.create(self.select(spark, sinks.read_candidates(spark, self.candidates)))
 

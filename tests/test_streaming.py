@@ -84,7 +84,7 @@ def test_interactor_lists_stream(spark, scratch):
     arrivals.release(1, 3)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
     jobs.start_interactor_lists(spark, scratch, out, ckpt, files_per_batch=1).awaitTermination()
-    got = jobs.interactor_lists_table(out).read(spark).select("Gene", "interactors")
+    got = jobs.current_interactor_lists(spark, out)
     assert _rows(got) == _rows(netp.build_interactor_lists(spark, base))
 
 
