@@ -102,8 +102,10 @@ def license_spans(grams: DataFrame, key: str) -> DataFrame:
             .join(F.broadcast(template_grams(grams.sparkSession)), "gram")
             .select(key, "template", "grams", "label", "kind", "place", "at", (F.col("at") - F.col("place")).alias("diagonal"))
             .distinct())
+    # Each place of a template votes once in a span, however often its words recur there.  Templates
+    # have fewer than 64 grams.
     diagonals = hits.groupBy(key, "template", "grams", "label", "kind", "diagonal").agg(
-        F.count("*").alias("votes"), F.min("at").alias("low"), F.max("at").alias("high"))
+        F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.min("at").alias("low"), F.max("at").alias("high"))
     # A phrase stands on one diagonal; a notice may have moved by a few words.
     line = f"PARTITION BY `{key}`, template ORDER BY diagonal"
     goes_on = F.expr(f"kind = 'notice' AND diagonal - lag(diagonal) OVER ({line}) <= {DIAGONAL_GAP} "
@@ -111,8 +113,8 @@ def license_spans(grams: DataFrame, key: str) -> DataFrame:
     spans = (diagonals.withColumn("opens", F.when(goes_on, 0).otherwise(1))
              .withColumn("span", F.expr(f"sum(opens) OVER ({line} ROWS UNBOUNDED PRECEDING)"))
              .groupBy(key, "template", "grams", "label", "kind", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("low").alias("first_word"), F.max("high").alias("high")))
-    cover = F.least(F.lit(1.0), F.col("votes") / F.col("grams"))
+             .agg(F.bit_count(F.bit_or("places")).alias("votes"), F.min("low").alias("first_word"), F.max("high").alias("high")))
+    cover = F.col("votes") / F.col("grams")
     return (spans.where(F.when(F.col("kind") != "notice", F.col("votes") == F.col("grams")).otherwise(cover >= NOTICE_COVER))
             .select(key, "label", "kind", F.col("first_word").cast("long").alias("first_word"),
                     (F.col("high") + GRAM - 1).cast("long").alias("last_word"), cover.alias("cover")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ _PAGE_URI = "urn:page:"
 _READ_BYTES = 1 << 20
 
 RECORD_SCHEMA = ("path string, offset long, record_type string, target_uri string, page_id long, refers_to long, "
-                 "payload_bytes long, payload_digest string, payload binary")
+                 "payload_bytes long, payload_digest string, payload binary, intact boolean")
 
 
 def plan_records(pages: DataFrame) -> DataFrame:
@@ -97,11 +98,15 @@ def write_archives(records: DataFrame, folder: str, date: str = "2026-01-01T00:0
     return materialize(records.mapInArrow(run, "path string, bytes long, records long"))
 
 
+# A record's header, with the two fields that none may lack.
+_HEADER = re.compile(rb"WARC/1\.\d\r\n(?=(?:.+\r\n)*?warc-type:)(?=(?:.+\r\n)*?content-length: *\d)(?:.+\r\n)+\r\n", re.IGNORECASE)
+
+
 class _Window:
     """Bytes of a file from a moving position on."""
 
     def __init__(self, file, position: int):
-        self.file, self.start, self.data = file, position, b""
+        self.file, self.start, self.data = file, position, bytearray()
         file.seek(position)
 
     def more(self) -> bool:
@@ -110,7 +115,7 @@ class _Window:
         return bool(piece)
 
     def drop(self, count: int) -> None:
-        self.data = self.data[count:]
+        del self.data[:count]
         self.start += count
 
 
@@ -148,7 +153,8 @@ def records_in_range(file, start: int, end: int) -> Iterator[tuple[int, bytes]]:
         if window.start + at >= end:
             return
         found = _decode(window, at)
-        if found is None:
+        # A member inside a payload that was stored as it is may begin like a record.
+        if found is None or not _HEADER.match(found[0]):
             window.drop(at + 1)
         else:
             yield window.start + at, found[0]
@@ -160,19 +166,36 @@ def _page_of(uri: str | None) -> int | None:
     return int(number) if number.lstrip("-").isdigit() else None
 
 
+def _sha1_of(stated: str | None) -> str | None:
+    """A digest header's value in hexadecimal; None if it is missing or of another kind."""
+    kind, _, value = (stated or "").partition(":")
+    if kind.strip().lower() != "sha1":
+        return None
+    value = value.strip()
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def parse_record(record: bytes) -> dict:
+    """The columns of one record of any type and any writer.
+
+    The payload of an HTTP response or request is what follows its header; that of other records is
+    their whole block.  ``intact`` tells whether the payload has the SHA-1 that the record states, and
+    is null if it states none.  A revisit has no payload, so its size and digest are those stated.
+    """
     head, _, body = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:])
-    http, _, payload = body[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+    block = body[:int(fields["content-length"])]
+    http, payload = b"", block
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    revisit, stated = fields["warc-type"] == "revisit", _sha1_of(fields.get("warc-payload-digest"))
     sizes = [int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    if not revisit and hashlib.sha1(payload).hexdigest() != digest:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    return {"record_type": fields["WARC-Type"], "target_uri": fields.get("WARC-Target-URI"),
-            "page_id": _page_of(fields["WARC-Record-ID"]), "refers_to": _page_of(fields.get("WARC-Refers-To")),
-            "payload_bytes": sizes[0] if revisit else len(payload), "payload_digest": digest,
-            "payload": None if revisit else payload}
+    digest = stated if revisit else hashlib.sha1(payload).hexdigest()
+    return {"record_type": fields["warc-type"], "target_uri": fields.get("warc-target-uri"),
+            "page_id": _page_of(fields.get("warc-record-id")), "refers_to": _page_of(fields.get("warc-refers-to")),
+            "payload_bytes": (sizes[0] if sizes else None) if revisit else len(payload), "payload_digest": digest,
+            "payload": None if revisit else payload, "intact": None if revisit or stated is None else digest == stated}
 
 
 def read_archives(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
@@ -201,7 +224,7 @@ def read_archives(files: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:
 
 _ARROW_SCHEMA = pa.schema([("path", pa.string()), ("offset", pa.int64()), ("record_type", pa.string()),
                            ("target_uri", pa.string()), ("page_id", pa.int64()), ("refers_to", pa.int64()),
-                           ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+                           ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("intact", pa.bool_())])
 
 
 def round_trip(pages: DataFrame, split_bytes: int = 32 << 20) -> DataFrame:

@@ -1,6 +1,8 @@
 """Operators across documents, against brute force on small made-up rows, odd ones included."""
 
+import base64
 import collections
+import gzip
 import hashlib
 import math
 import random
@@ -98,7 +100,6 @@ def test_mix_meets_targets_and_caps(spark):
 
 def test_archives_read_back_from_any_split(spark):
     big = "é" * 700
-    # The third page holds the magic number of a gzip member in plain view.
     pages = [(1, "http://a/", big), (5, None, big), (3, "u", "\x1f\u008b\x08" * 900), (4, "u\nv", None), (6, "u", "small"), (7, "u", "small"), (None, "u", big)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     for split in (37, 1 << 20):
@@ -113,6 +114,25 @@ def test_archives_read_back_from_any_split(spark):
     assert warc.round_trip(table.limit(0)).count() == 0
 
 
+def test_archives_of_other_writers(spark, scratch):
+    # A made-up archive as crawlers write them.  One payload is stored as it is and holds the start of a gzip member.
+    http, tricky = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n", b"\x1f\x8b\x08\x00" * 5 + gzip.compress(b"WARC/1.0 no record")
+    sha1 = "sha1:" + base64.b32encode(hashlib.sha1(b"whole").digest()).decode()
+    records = [("warcinfo", "application/warc-fields", b"software: x\r\n", None), ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\n\r\n", None),
+               ("response", "application/http; msgtype=response", http + tricky, None), ("response", "application/http", http + b"whole", sha1),
+               ("response", "application/http", http + b"cut off", sha1), ("revisit", "application/http", http, sha1), ("metadata", "text/plain", b"", "md5:abc")]
+    with open(f"{scratch}/crawl.warc.gz", "wb") as out:
+        for kind, content, block, digest in records:
+            head = f"WARC/1.0\r\nwarc-type:{kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n" + (f"WARC-Payload-Digest: {digest}\r\n" if digest else "")
+            out.write(gzip.compress(head.encode() + b"\r\n" + block + b"\r\n\r\n", compresslevel=0))
+        size = out.tell()
+    files = spark.createDataFrame([(f"file://{scratch}/crawl.warc.gz", size)], "path string, bytes long")
+    for split in (50, 1 << 20):
+        got = [(r.record_type, r.payload and bytes(r.payload), r.intact) for r in warc.read_archives(files, split).orderBy("offset").collect()]
+        assert got == [("warcinfo", b"software: x\r\n", None), ("request", b"", None), ("response", tricky, None), ("response", b"whole", True),
+                       ("response", b"cut off", False), ("revisit", None, None), ("metadata", b"", None)]
+
+
 def test_model_beats_single_words_on_held_out_texts(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").selectExpr("doc_id", "text", "doc_id % 5 = 0 AS held", "1 AS score")
     model, words = maxent.train(docs.where("NOT held"))
