@@ -63,8 +63,8 @@ def language_guesses(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of each document, learned from four fifths of the labelled ones."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     docs = read(spark, base_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    model = language.train(docs.where("NOT held_out"))
-    return language.predict(docs, model, ["doc_id", "held_out"]).select("row.doc_id", "row.held_out", "lang_pred", "score")
+    model, others = language.train(docs.where("NOT held_out"))
+    return language.predict(docs, model, others, ["doc_id", "held_out"]).select("row.doc_id", "row.held_out", "lang_pred", "score")
 
 
 def license_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
