@@ -28,9 +28,9 @@ from locuspick.session import materialize
 # Longest n-gram; also the number of n-gram tables.
 MAX_GRAM = 5
 
-# Bound on the entries of the word table and of each n-gram table that every task gets.  It decides
-# only how an entry is looked up, not whether it counts.
-TABLE_ENTRIES = 100_000
+# Bound on the scores (entries times languages) in the word table and in each n-gram table that every
+# task gets: 8 MB, and at most 16 MB of keys.  It decides only how an entry is looked up, not whether it counts.
+SENT_SCORES = 1 << 21
 
 # Partial counts that a task holds before it passes them on.
 _HELD_COUNTS = 1_000_000
@@ -133,8 +133,8 @@ def _frequency_step() -> Column:
     return F.floor(F.log2("total") * 64)
 
 
-def _least_steps(by_key: DataFrame) -> list[int]:
-    """For each table the lowest frequency step with which at most ``TABLE_ENTRIES`` entries are sent.
+def _least_steps(by_key: DataFrame, entries: int) -> list[int]:
+    """For each table the lowest frequency step with which at most ``entries`` entries are sent.
 
     Entries are counted by step, so none has to be sorted or moved to find the bound.
     """
@@ -142,7 +142,7 @@ def _least_steps(by_key: DataFrame) -> list[int]:
     least, held = {}, Counter()
     for size, step, count in sorted(steps, key=lambda r: (r["size"], -r["step"])):
         held[size] += count
-        if held[size] <= TABLE_ENTRIES:
+        if held[size] <= entries:
             least[size] = step
         else:
             least.setdefault(size, step + 1)
@@ -175,7 +175,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[Lang
         F.count("*").alias("entries"), *[F.sum(f"n{k}").alias(f"n{k}") for k in places]).collect()}
     smoothed = [[float(totals[t][f"n{k}"]) + 0.1 * (totals[t]["entries"] + 1) if t in totals else 1.0 for t in range(MAX_GRAM + 1)]
                 for k in places]
-    scored = by_key.select("size", "key", (_frequency_step() >= _by_table(_least_steps(by_key))).alias("sent"), *[
+    least = _least_steps(by_key, SENT_SCORES // max(len(languages), 1))
+    scored = by_key.select("size", "key", (_frequency_step() >= _by_table(least)).alias("sent"), *[
         _rounded(F.log((F.col(f"n{k}") + 0.1) / _by_table(smoothed[k]))).alias(f"s{k}") for k in places])
     keys, scores = [], []
     for table in range(MAX_GRAM + 1):
@@ -183,7 +184,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[Lang
         own = np.asarray(top.column(0)).view(np.uint64)
         order = np.argsort(own)
         keys.append(own[order])
-        scores.append(np.stack([np.asarray(c) for c in top.columns[1:]], axis=1)[order] if languages else np.zeros((len(own), 0)))
+        # Single precision holds these multiples exactly.
+        scores.append(np.stack([np.asarray(c, np.float32) for c in top.columns[1:]], axis=1)[order] if languages else np.zeros((len(own), 0)))
     return LanguageModel(languages, prior, keys, scores), scored.where("NOT sent").drop("sent")
 
 
