@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from locuspick.session import materialize
+
 # P-values are ranked in blocks of nearly equal logarithm; smaller ones share the last block.
 BLOCKS_PER_E_FOLD = 20
 SMALLEST_P = 1e-300
@@ -73,3 +75,29 @@ def q_values(tests: DataFrame) -> DataFrame:
         "block", F.min("least").over(later_blocks).alias("later"))
     own = F.min("bound").over(Window.partitionBy("block").orderBy(F.desc("p_value")))
     return bounds.join(later, "block").select("p_value", F.least(own, "later").alias("q_value"))
+
+
+def against_chance(rows: DataFrame, drawn: str, hits: str, seeds: int, genes: int) -> DataFrame:
+    """``rows`` with ``expected``, ``p_value`` and ``q_value`` of ``hits`` seeds among ``drawn`` genes.
+
+    Rows with equal counts share one calculation.
+    """
+    cases = rows.select(drawn, hits).distinct().select(
+        "*", (F.col(drawn) * F.lit(float(seeds)) / F.lit(float(max(genes, 1)))).alias("expected"),
+        tail_probability(F.col(drawn), F.col(hits), seeds, genes).alias("p_value"))
+    tested = materialize(rows.join(cases, [drawn, hits]))
+    return tested.join(q_values(tested), "p_value").select(*rows.columns, "expected", "p_value", "q_value")
+
+
+def annotation_words(proteins: DataFrame) -> DataFrame:
+    """``(word, proteins, selected_proteins, expected, p_value, q_value)`` for each word of the annotations.
+
+    ``proteins`` holds each protein once, with ``annotation`` and ``selected``.  Words are runs of letters
+    of any script, lower-cased, and count once for each protein; proteins without one play no part.
+    """
+    words = F.array_distinct(F.transform(F.regexp_extract_all("annotation", F.lit(r"(\p{L}+)"), F.lit(1)), F.lower))
+    described = materialize(proteins.select("selected", words.alias("words")).where(F.size("words") > 0))
+    total, selected = described.agg(F.count("*"), F.count_if("selected")).first()
+    counts = described.select("selected", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("proteins"), F.count_if("selected").alias("selected_proteins"))
+    return against_chance(counts, "proteins", "selected_proteins", selected, total)

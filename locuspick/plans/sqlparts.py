@@ -47,20 +47,20 @@ CANDIDATE_COLUMNS = ("loci, Gene, Training_Score, RF_Score, LocusName, rsID_LEAD
                      "ToppGene_Score, Mantis_probability")
 
 
-def cands_cte(source: str = "locus_genes") -> str:
-    """CTE ``cands``: trimmed symbols, NaN scores as NULL, repeated rows once."""
+def cands_cte(source: str = "locus_genes", extra: str = "") -> str:
+    """CTE ``cands``: trimmed symbols, NaN scores as NULL, repeated rows once; ``extra`` names a further column."""
     return f"""
 cands AS (
   SELECT DISTINCT loci, {trim('Gene')} AS Gene, Training_Score,
          CASE WHEN isnan(RF_Score) THEN NULL ELSE RF_Score END AS RF_Score,
          LocusName, rsID_LEAD_SNP, CP_LEADSNP, CPs, Source, Type, minTRAIT, GTEx_signif_sexbias,
-         min_pvalue, GPrior_Score, ToppGene_Score, Mantis_probability
+         min_pvalue, GPrior_Score, ToppGene_Score, Mantis_probability{", " + extra if extra else ""}
   FROM {source})"""
 
 
-def candidate_ctes(source: str = "locus_genes") -> str:
+def candidate_ctes(source: str = "locus_genes", extra: str = "") -> str:
     """CTEs ``cands, seeds, nk, direct, secondary, annotated`` over a candidate source."""
-    return f"""{cands_cte(source)},
+    return f"""{cands_cte(source, extra)},
 seeds AS (SELECT DISTINCT {trim('Gene')} AS Gene FROM {source} WHERE Training_Score = 1),
 nk AS (SELECT DISTINCT p.neighbour AS Gene FROM pairs p JOIN seeds s ON p.Gene = s.Gene),
 direct AS (SELECT p.Gene, count(*) AS n FROM pairs p JOIN seeds s ON p.neighbour = s.Gene GROUP BY 1),
@@ -114,9 +114,9 @@ selection AS (
 
 
 def selection_sql(final_select: str, source: str = "locus_genes", min_evidence: int = 0,
-                  prefix_ctes: str = "") -> str:
+                  prefix_ctes: str = "", extra: str = "") -> str:
     head = f"WITH {prefix_ctes}," if prefix_ctes else "WITH"
-    return (f"{head}{network_ctes(min_evidence)},{candidate_ctes(source)},{SELECTION_TIER_CTES}\n"
+    return (f"{head}{network_ctes(min_evidence)},{candidate_ctes(source, extra)},{SELECTION_TIER_CTES}\n"
             f"{final_select}")
 
 
