@@ -1,10 +1,14 @@
 """Language-model scores from a hashed maximum-entropy model with a class-factored softmax.
 
 The probability of a word is that of its class, given the words before it, times that of the word
-within its class.  Classes group frequent words that follow the same words; all other words form a
-class of their own, and so does the end of a text.  The class is predicted from hashed n-gram and
-skip features.  Their weights are learned in rounds: each task runs gradient steps over its share of
-the texts, and the driver averages the tasks' weights, feature by feature.
+within its class, given the same words.  Classes group frequent words that follow the same words; all
+other words form a class of their own, and so does the end of a text.
+
+Both the class and the word within it are predicted from hashed n-gram and skip features.  A class of
+thousands of words is no single softmax: its most frequent words are chosen between at once, the others
+by way of a few further choices, each among ``WIDTH``.  Before any learning these choices give each word
+its share of the class.  Weights are learned in rounds: each task runs gradient steps over its share
+of the texts, and the driver averages the tasks' weights, feature by feature.
 
 Word counts cover the whole training corpus and stay distributed.  Only the most frequent words, a
 fixed number, are sent to every task; the rest are looked up by a join.
@@ -37,6 +41,13 @@ FEATURES = 4
 STEP_TOKENS = 4096
 LEARNING_RATE = 0.3
 
+# Choices that lead to a word within its class: outcomes of each, how many of the first one's are words,
+# and the most that a word can need, which covers all frequent words in one class.
+WIDTH, TOP_WORDS, STEPS = 16, 12, 5
+FORKS = WIDTH - TOP_WORDS
+WORD_BUCKETS = 1 << 16
+WORD_FEATURES = 2
+
 # Width of the profile by which words are grouped, and the preceding words that enter it.
 PROFILE_WIDTH, PROFILE_WORDS = 32, 4096
 
@@ -120,6 +131,10 @@ class Model:
     classes: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    nodes: np.ndarray
+    slots: np.ndarray
+    shares: np.ndarray
+    word_weights: np.ndarray
     total: int = 0
     distinct: int = 0
     rare_mass: float = 1.0
@@ -150,18 +165,73 @@ def features(places: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.nd
     return found
 
 
-def class_probabilities(model: Model, found: np.ndarray) -> np.ndarray:
-    logits = model.bias + model.weights.take(found[0], axis=0)
-    for k in range(1, FEATURES):
-        logits += model.weights.take(found[k], axis=0)
+def probabilities(bias: np.ndarray, weights: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """The softmax of ``bias`` and the weights of the buckets ``found``: one row for each choice."""
+    logits = bias + weights.take(found[0], axis=0)
+    for buckets in found[1:]:
+        logits += weights.take(buckets, axis=0)
     # The larger of both halves first: numpy is slow at the largest of few columns.
-    half = CLASSES // 2
+    half = logits.shape[1] // 2
     logits -= np.maximum(logits[:, :half], logits[:, -half:]).max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
     return logits
 
 
+def word_paths(classes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The choices that lead to each word within its class: ``nodes`` and ``slots``, up to ``STEPS`` each, and log shares.
+
+    ``nodes`` is -1 where no choice is left.  A last row without choices stands for words not in the table.
+    """
+    nodes = np.full((len(classes) + 1, STEPS), -1, dtype=np.int64)
+    slots = np.zeros((len(classes) + 1, STEPS), dtype=np.int64)
+    used = 0
+    for name in range(WORD_CLASSES):
+        words = np.flatnonzero(classes == name)
+        if len(words) < 2:
+            continue
+        words = words[np.argsort(-counts[words], kind="stable")]
+        place = np.arange(len(words)) - TOP_WORDS
+        nodes[words, 0], slots[words, 0] = used, np.where(place < 0, place + TOP_WORDS, TOP_WORDS + place % FORKS)
+        used += 1
+        left, place = words[place >= 0], place[place >= 0] // FORKS
+        steps = 1
+        while len(left) and WIDTH ** steps <= place[-1]:
+            steps += 1
+        for step in range(1, steps + 1 if len(left) else 0):
+            _, branch = np.unique(nodes[left, step - 1] * WIDTH + slots[left, step - 1], return_inverse=True)
+            nodes[left, step], slots[left, step] = used + branch, place // WIDTH ** (steps - step) % WIDTH
+            used += branch.max() + 1
+    mass = np.zeros((max(used, 1), WIDTH))
+    word, step = np.nonzero(nodes >= 0)
+    np.add.at(mass, (nodes[word, step], slots[word, step]), counts[word])
+    shares = np.where(mass > 0, np.log(np.maximum(mass, 1e-9) / np.maximum(mass.sum(axis=1, keepdims=True), 1e-9)), -1e4)
+    return nodes, slots, shares.astype(np.float32)
+
+
+def word_choices(model: Model, places: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each choice on the way to a word within its class: the token, node, slot and feature buckets (one and two words before)."""
+    nodes = model.nodes.take(places, axis=0)
+    token, step = np.nonzero(nodes >= 0)
+    node, slot = nodes[token, step], model.slots[places[token], step]
+    found = np.empty((WORD_FEATURES, len(token)), dtype=np.int64)
+    for k in range(WORD_FEATURES):
+        value = _before(places, rows, k + 1, -1)[token] * WORD_FEATURES + k
+        found[k] = mix((value * (1 << 24) + node).view(np.uint64)) % np.uint64(WORD_BUCKETS)
+    return token, node, slot, found
+
+
+def log_within_class(model: Model, places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Natural log of the probability of each frequent word within its class, given the words before it; 0 for others."""
+    token, node, slot, found = word_choices(model, places, rows)
+    chances = np.empty(len(token))
+    for start in range(0, len(token), STEP_TOKENS):
+        part = slice(start, start + STEP_TOKENS)
+        shares = probabilities(model.shares.take(node[part], axis=0), model.word_weights, found[:, part])
+        chances[part] = shares[np.arange(len(shares)), slot[part]]
+    return np.bincount(token, np.log(np.maximum(chances, 1e-30)), len(places))
+
+
 def _coded(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]:
     keys, rows, n_rows = tokens(texts)
     places = model.places(keys)
@@ -178,30 +248,56 @@ def _run_sums(table: np.ndarray, rows: np.ndarray, first: np.ndarray) -> np.ndar
     return sums
 
 
+class _Learner:
+    """Weights of one softmax while a task moves them, and how often each bucket was met."""
+
+    def __init__(self, weights: np.ndarray):
+        self.given, self.weights = weights, weights.copy()
+        self.updates, self.squares = np.zeros(len(weights), np.float32), np.full(len(weights), 1.0, np.float32)
+
+    def step(self, found: np.ndarray, slope: np.ndarray) -> None:
+        """One gradient step; ``slope`` has a row for each choice and ``found`` the buckets of its features."""
+        flat = found.ravel()
+        # Buckets fit into 16 bits, which sort several times faster.
+        order = np.argsort(flat.astype(np.uint16), kind="stable")
+        first = np.flatnonzero(np.concatenate([[True], flat[order[1:]] != flat[order[:-1]]]))
+        sums, bucket = _run_sums(slope, order % len(slope), first), flat[order[first]]
+        self.squares[bucket] += np.einsum("ij,ij->i", sums, sums) / slope.shape[1]
+        self.weights[bucket] -= LEARNING_RATE * sums / np.sqrt(self.squares[bucket])[:, None]
+        self.updates[bucket] += np.diff(np.append(first, len(flat)))
+
+    def moved(self) -> np.ndarray:
+        """Updates of each bucket, then its change times them."""
+        return np.concatenate([self.updates, ((self.weights - self.given) * self.updates[:, None]).ravel()])
+
+
+def _averaged(weights: np.ndarray, moved: np.ndarray) -> np.ndarray:
+    """``weights`` after the changes that :meth:`_Learner.moved` gave, summed over all tasks."""
+    updates = np.maximum(moved[:len(weights)], 1)
+    return weights + moved[len(weights):].reshape(weights.shape) / updates[:, None]
+
+
 def _learned(model: Model, parts: Iterator[pa.Array]) -> np.ndarray:
-    """Gradient steps over some texts: for each bucket its updates, the moved weights times them, and the bias."""
-    own = Model(model.keys, model.counts, model.ranks, model.classes, model.weights.copy(), model.bias.copy())
-    updates, squares = np.zeros(BUCKETS, np.float32), np.full(BUCKETS, 1.0, np.float32)
-    steps = 0
+    """Gradient steps over some texts: what both softmaxes learned, and the bias of the classes."""
+    classes_, words = _Learner(model.weights), _Learner(model.word_weights)
+    bias, steps = model.bias.copy(), 0
     for texts in parts:
-        _, places, classes, rows, _ = _coded(own, texts)
+        _, places, classes, rows, _ = _coded(model, texts)
         found = features(places, classes, rows)
         for start in range(0, len(places), STEP_TOKENS):
             part, goal = found[:, start:start + STEP_TOKENS], classes[start:start + STEP_TOKENS]
-            slope = class_probabilities(own, part)
+            slope = probabilities(bias, classes_.weights, part)
             slope[np.arange(len(goal)), goal] -= 1
-            flat = part.ravel()
-            # Buckets fit into 16 bits, which sort several times faster.
-            order = np.argsort(flat.astype(np.uint16), kind="stable")
-            first = np.flatnonzero(np.concatenate([[True], flat[order[1:]] != flat[order[:-1]]]))
-            sums, bucket = _run_sums(slope, order % len(goal), first), flat[order[first]]
-            squares[bucket] += np.einsum("ij,ij->i", sums, sums) / CLASSES
-            own.weights[bucket] -= LEARNING_RATE * sums / np.sqrt(squares[bucket])[:, None]
-            own.bias -= LEARNING_RATE * slope.mean(axis=0)
-            updates[bucket] += np.diff(np.append(first, len(flat)))
+            classes_.step(part, slope)
+            bias -= LEARNING_RATE * slope.mean(axis=0)
             steps += 1
-    moved = (own.weights - model.weights) * updates[:, None]
-    return np.concatenate([updates, moved.ravel(), (own.bias - model.bias) * steps, [steps]])
+        _, node, slot, found = word_choices(model, places, rows)
+        for start in range(0, len(node), STEP_TOKENS):
+            part, goal = found[:, start:start + STEP_TOKENS], slot[start:start + STEP_TOKENS]
+            slope = probabilities(model.shares.take(node[start:start + STEP_TOKENS], axis=0), words.weights, part)
+            slope[np.arange(len(goal)), goal] -= 1
+            words.step(part, slope)
+    return np.concatenate([classes_.moved(), words.moved(), (bias - model.bias) * steps, [steps]])
 
 
 def _group_words(profiles: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -244,22 +340,24 @@ def train(docs: DataFrame, text: str = "text") -> tuple[Model, DataFrame]:
     keys, counts = np.asarray(top.column("key")).view(np.uint64), np.asarray(top.column("n"))
     order = np.argsort(keys)
     model = Model(keys[order], counts[order], order, np.full(len(keys), RARE),
-                  np.zeros((BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32), total, distinct,
+                  np.zeros((BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32),
+                  *word_paths(np.full(len(keys), RARE), counts), np.zeros((WORD_BUCKETS, WIDTH), np.float32), total, distinct,
                   float(total - counts.sum() + distinct - len(keys) + 1))
     if not len(keys):
         return model, words
     shared = spark.sparkContext.broadcast(model)
     profiles = _added(texts, len(keys) * PROFILE_WIDTH, lambda parts: _profiles(shared.value, parts))
     model.classes = np.where(model.keys == _END_KEY, END, _group_words(profiles.reshape(-1, PROFILE_WIDTH), model.counts))
+    model.nodes, model.slots, model.shares = word_paths(model.classes, model.counts)
     early = F.pmod(F.xxhash64("text"), F.lit(8)) == 0
     for share in (early, ~early):
         shared = spark.sparkContext.broadcast(model)
-        size = BUCKETS * (1 + CLASSES) + CLASSES + 1
-        moved = _added(texts.withColumn("text", F.coalesce("text", F.lit(""))).where(share), size,
+        class_size, word_size = BUCKETS * (1 + CLASSES), WORD_BUCKETS * (1 + WIDTH)
+        moved = _added(texts.withColumn("text", F.coalesce("text", F.lit(""))).where(share), class_size + word_size + CLASSES + 1,
                        lambda parts, shared=shared: _learned(shared.value, parts))
-        updates, steps = np.maximum(moved[:BUCKETS], 1), max(moved[-1], 1)
-        model.weights = model.weights + moved[BUCKETS:-CLASSES - 1].reshape(BUCKETS, CLASSES) / updates[:, None]
-        model.bias = model.bias + moved[-CLASSES - 1:-1] / steps
+        model.weights = _averaged(model.weights, moved[:class_size])
+        model.word_weights = _averaged(model.word_weights, moved[class_size:class_size + word_size])
+        model.bias = model.bias + moved[-CLASSES - 1:-1] / max(moved[-1], 1)
     return model, words
 
 
@@ -278,18 +376,16 @@ def score(docs: DataFrame, model: Model, words: DataFrame, keep: list[str], text
         chances = np.empty(len(places))
         for start in range(0, len(places), STEP_TOKENS):
             part = classes[start:start + STEP_TOKENS]
-            chances[start:start + STEP_TOKENS] = class_probabilities(model, found[:, start:start + STEP_TOKENS])[np.arange(len(part)), part]
+            chances[start:start + STEP_TOKENS] = probabilities(model.bias, model.weights, found[:, start:start + STEP_TOKENS])[np.arange(len(part)), part]
         known = places < len(model.keys)
         counts = np.append(model.counts, 0)[places]
-        mass = np.bincount(model.classes, model.counts, CLASSES)
-        mass[RARE] = 1
-        within = np.where(known, counts / np.maximum(mass[classes], 1), 1 / model.rare_mass)
+        within = np.where(known, log_within_class(model, places, rows) / np.log(10), -np.log10(model.rare_mass))
         by_row = lambda values: np.bincount(rows, values, n_rows)
         # Words beyond the table are left for the join: each with its number of occurrences.
         rare = np.flatnonzero(~known)
         edges = np.concatenate([[0], np.cumsum(np.bincount(rows[rare], minlength=n_rows))]).astype(np.int32)
         return [pa.array(np.bincount(rows, minlength=n_rows)), pa.array(by_row(known).astype(np.int64)),
-                pa.array(by_row(np.log10(counts + 1.0))), pa.array(by_row(np.log10(np.maximum(chances, 1e-30)) + np.log10(within))),
+                pa.array(by_row(np.log10(counts + 1.0))), pa.array(by_row(np.log10(np.maximum(chances, 1e-30)) + within)),
                 pa.ListArray.from_arrays(pa.array(edges), pa.array(keys[rare].view(np.int64)))]
 
     fields = [("n_tokens", T.LongType()), ("n_head", T.LongType()), ("head_log", T.DoubleType()),

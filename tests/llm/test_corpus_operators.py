@@ -142,6 +142,37 @@ def test_model_beats_single_words_on_held_out_texts(spark):
     assert all(r.n_known == 0 for r in maxent.score(docs.limit(3), none, counts, ["doc_id"]).collect())
 
 
+def test_choices_reach_every_word_and_add_up_to_one():
+    random_ = np.random.default_rng(3)
+    # One class with many words, one with a few, one with a single word, and words without a class.
+    classes = random_.permutation(np.repeat([0, 1, 2, maxent.RARE, maxent.END], [5000, 9, 1, 20, 1]))
+    counts = random_.integers(1, 1000, len(classes))
+    paths = maxent.word_paths(classes, counts)
+    model = maxent.Model(None, counts, None, classes, None, None, *paths, np.zeros((maxent.WORD_BUCKETS, maxent.WIDTH), np.float32))
+    for learned in (False, True):
+        if learned:
+            model.word_weights = random_.normal(size=model.word_weights.shape).astype(np.float32)
+        for name in (0, 1, 2):
+            # Each word of the class is the third word of a text of its own, after the same two words.
+            words = np.flatnonzero(classes == name)
+            places = np.stack([np.full(len(words), 4), np.full(len(words), 8), words], axis=1).ravel()
+            chances = np.exp(maxent.log_within_class(model, places, np.repeat(np.arange(len(words)), 3))[2::3])
+            assert abs(chances.sum() - 1) < 1e-3
+            if not learned:
+                assert np.allclose(chances, counts[words] / counts[words].sum(), rtol=1e-3)
+
+
+def test_words_of_one_class_are_told_apart_by_the_words_before(spark):
+    chosen = random.Random(4)
+    # Made-up language: each of 400 first words is always followed by its own second word.
+    texts = [" ".join(f"a{i} b{i}" for i in (chosen.randrange(400) for _ in range(100))) for _ in range(1500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, words = maxent.train(docs.where("doc_id % 5 > 0"))
+    held = maxent.score(docs.where("doc_id % 5 = 0"), model, words, ["doc_id"]).agg({"score": "sum", "n_tokens": "sum"}).first()
+    # Classes alone can at best halve the doubt about each second word.
+    assert held["sum(score)"] / held["sum(n_tokens)"] > -0.5 * np.log10(400) - 0.5 * np.log10(400 / maxent.WORD_CLASSES)
+
+
 def test_neighbours_recall_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
     random_ = np.random.default_rng(1)
