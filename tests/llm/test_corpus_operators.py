@@ -175,6 +175,10 @@ def test_words_of_one_class_are_told_apart_by_the_words_before(spark):
 
 def test_neighbours_recall_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 100)
+    # Far fewer fitted rows than vectors, so that most neighbours can only come from the curves.
+    monkeypatch.setattr(neighbours, "FIT_ROWS", 150)
+    fitted, fit = [], neighbours.fit
+    monkeypatch.setattr(neighbours, "fit", lambda *given: fitted.append(fit(*given)) or fitted[-1])
     random_ = np.random.default_rng(1)
     centres = random_.normal(size=(12, 16))
     vectors = (centres[random_.integers(0, 12, 1500)] + 0.3 * random_.normal(size=(1500, 16))).astype(np.float32)
@@ -187,13 +191,15 @@ def test_neighbours_recall_and_odd_vectors(spark, monkeypatch):
     for r in neighbours.search(usable, usable.where("id % 10 = 0"), 20).collect():
         got[r.query_id][r.rank] = r.id
     exact = vectors.astype(np.float64)
-    hits = 0
+    hits, by_curves, sample = 0, [], set(fitted[0].sample_ids.tolist())
+    assert 0 < len(sample) < 300
     for query, found in got.items():
         scores = (exact * exact[query]).sum(axis=1)
         order = [i for i in np.lexsort((np.arange(1500), -scores)) if i != query][:20]
         assert sorted(found) == list(range(1, 21)) and query not in found.values()
         hits += len(set(order) & set(found.values()))
-    assert len(got) == 150 and hits >= 0.9 * 20 * 150
+        by_curves += [i in found.values() for i in order if i not in sample]
+    assert len(got) == 150 and hits >= 0.9 * 20 * 150 and np.mean(by_curves) >= 0.9
     assert neighbours.search(usable.limit(0), usable.limit(0), 20).count() == 0
 
 
