@@ -9,10 +9,11 @@ from locuspick.operators import across_loci as acr
 from locuspick.operators import enrichment as enr
 from locuspick.operators import merged_loci as mrg
 from locuspick.operators import network as net
+from locuspick.operators import random_picks as rnd
 from locuspick.operators import seeds as sd
 from locuspick.operators import selection as sel
 from locuspick.plans.network import network_pairs
-from locuspick.plans.selection import annotate, select_genes_per_locus
+from locuspick.plans.selection import annotate, flagged_candidates, select_genes_per_locus
 from locuspick.plans.sqlparts import network_ctes, selection_sql, trim
 from locuspick.session import materialize
 from locuspick.sources.tables import Inputs
@@ -105,3 +106,11 @@ bounds AS (SELECT *, p * count(*) OVER () / count(*) OVER (ORDER BY p) AS bound
 SELECT word, proteins, hits AS selected_proteins, proteins * k / M AS expected, p AS p_value,
        min(bound) OVER (ORDER BY p DESC) AS q_value
 FROM bounds, totals""")
+
+
+def selected_links_against_chance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the selected genes interact with each other more than random genes of the same loci would."""
+    inp = Inputs(spark, base_dir)
+    pairs = network_pairs(inp, materialized=True)
+    rows = materialize(flagged_candidates(inp, pairs=pairs).select("loci", "Gene", "selected"))
+    return rnd.links_against_chance(rows, rows.where("selected"), pairs)
