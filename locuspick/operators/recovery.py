@@ -10,12 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuspick.operators import seeds as sd
 from locuspick.operators import selection as sel
-from locuspick.operators.candidates import LOCUS_KEY, loci_from_key, with_locus_key
+from locuspick.operators.candidates import LOCUS_KEY, loci_from_key, pairs_within_loci, with_locus_key
 from locuspick.session import materialize
 
 
+def sets_of_seeds(pairs: DataFrame, hidden: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``(neighbour, seeds, rarest)``: all seeds next to a gene, where one locus may hold them all.
+
+    ``hidden`` holds the known genes of each locus.  ``rarest`` is the seed found in fewest loci.  Genes next
+    to more seeds than any locus of one of these has are left out first, so no set outgrows a locus.
+    """
+    sizes = hidden.groupBy(*LOCUS_KEY).agg(F.count("*").alias("size"))
+    room = hidden.join(sizes, LOCUS_KEY).groupBy("Gene").agg(F.count("*").alias("places"), F.max("size").alias("room"))
+    known = seeds.select("Gene").distinct().join(room, "Gene", "left").fillna(0, ["places", "room"])
+    touching = materialize(pairs.join(known, "Gene"))
+    few = touching.groupBy("neighbour").agg(F.count("*").alias("n"), F.min("room").alias("room")).where("n <= room")
+    return touching.join(few.select("neighbour"), "neighbour", "left_semi").groupBy("neighbour").agg(
+        F.array_sort(F.collect_list("Gene")).alias("seeds"), F.min(F.struct("places", "Gene"))["Gene"].alias("rarest"))
+
+
 def hide_own_seeds(annotated: DataFrame, pairs: DataFrame, seeds: DataFrame) -> DataFrame:
     """Candidate rows of loci with a known gene, with counts that ignore the locus's own known genes.
 
@@ -23,21 +37,25 @@ def hide_own_seeds(annotated: DataFrame, pairs: DataFrame, seeds: DataFrame) ->
     """
     marked = seeds.select("Gene").distinct().withColumn("known", F.lit(True))
     rows = materialize(with_locus_key(annotated).join(marked, "Gene", "left").fillna(False, ["known"]))
-    genes = rows.select(*LOCUS_KEY, "Gene", "known").distinct()
+    genes = materialize(rows.select(*LOCUS_KEY, "Gene", "known").distinct())
     hidden = genes.where("known").drop("known")
     judged = hidden.select(*LOCUS_KEY).distinct()
-    # Links of every gene to the hidden genes of a locus.
-    to_hidden = materialize(pairs.join(hidden, "Gene").groupBy(*LOCUS_KEY, "neighbour").agg(F.count("*").alias("links")))
-    # Genes next to a seed only through the hidden ones.
-    linked = sd.seed_neighbourhood(pairs, seeds).withColumnRenamed("Gene", "neighbour")
-    cut_off = to_hidden.join(linked, "neighbour").where("links = seeds_linked").select(*LOCUS_KEY, "neighbour")
-    lost = (genes.join(judged, LOCUS_KEY, "left_semi").join(pairs, "Gene")
-            .join(cut_off, [*LOCUS_KEY, "neighbour"], "left_semi")
-            .groupBy(*LOCUS_KEY, "Gene").agg(F.count("*").alias("lost")))
+    members = genes.drop("known").join(judged, LOCUS_KEY, "left_semi")
+    # Links of each candidate to the hidden genes of its locus.
+    to_known = pairs.join(marked.select(F.col("Gene").alias("neighbour")), "neighbour", "left_semi")
+    to_hidden = pairs_within_loci(to_known, members).groupBy(*LOCUS_KEY, "Gene").agg(F.count("*").alias("links"))
+    # A neighbour is next to a seed only through the hidden genes if the locus holds all its seeds.
+    # Neighbours with the same seeds are counted together, then looked up in the loci of the gene.
+    alike = (pairs.join(members.select("Gene"), "Gene", "left_semi").join(sets_of_seeds(pairs, hidden, seeds), "neighbour")
+             .groupBy("Gene", F.col("rarest").alias("neighbour"), "seeds").agg(F.count("*").alias("alike")))
+    lost = (pairs_within_loci(alike, members).withColumn("seed", F.explode("seeds"))
+            .join(hidden.withColumnRenamed("Gene", "seed"), [*LOCUS_KEY, "seed"], "left_semi")
+            .groupBy(*LOCUS_KEY, "Gene", "seeds").agg(F.count("*").alias("held"), F.first("alike").alias("alike"))
+            .where(F.col("held") == F.size("seeds")).groupBy(*LOCUS_KEY, "Gene").agg(F.sum("alike").alias("lost")))
     direct = F.col("direct_PPI_count") - F.coalesce("links", F.lit(0))
     secondary = F.col("secondary_PPI_count") - F.coalesce("lost", F.lit(0))
     return (rows.join(judged, LOCUS_KEY, "left_semi")
-            .join(to_hidden.withColumnRenamed("neighbour", "Gene"), [*LOCUS_KEY, "Gene"], "left")
+            .join(to_hidden, [*LOCUS_KEY, "Gene"], "left")
             .join(lost, [*LOCUS_KEY, "Gene"], "left")
             .withColumns({"direct_PPI_count": direct, "secondary_PPI_count": secondary})
             .drop("links", "lost", *LOCUS_KEY))
