@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from locuspick.operators import recovery
+from locuspick.operators import across_loci, recovery
 from locuspick.sources.schemas import TABLE_SCHEMAS
 from tests.tables import candidate_row
 
@@ -31,11 +31,17 @@ def stored(monkeypatch):
             return kept
         return run
 
-    for module in (recovery,):
+    for module in (across_loci, recovery):
         monkeypatch.setattr(module, "materialize", counted(module.materialize))
     return counts
 
 
+def test_loci_reached_through_a_common_gene(tables, stored):
+    got = {(r.loci, r.Gene): r.linked_loci for r in across_loci.links_across_loci(*tables).collect()}
+    assert got == {(i, gene): MANY - 1 for i in range(MANY) for gene in ("HUB", f"G{i}")}
+    assert max(stored) <= 2 * MANY + 2
+
+
 def test_hiding_a_common_known_gene(tables, stored):
     locus_genes, pairs = tables
     annotated = locus_genes.withColumns({"direct_PPI_count": F.when(F.col("Gene") == "HUB", 0).otherwise(1).cast("long"),
