@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuspick.functions.columns import is_human, trim_ws
+from locuspick.operators.candidates import pairs_within_loci
 from locuspick.sources.schemas import LINK_SCORE_COLUMNS, LOCUS_GENE_COLUMNS
 
 # Registers of a partner-count sketch, as a power of two.
@@ -137,13 +138,11 @@ def locus_candidate_subnetwork(locus_genes: DataFrame, edges: DataFrame) -> Data
     the locus members; pairs of genes within a locus are never enumerated.
     """
     members = (locus_genes.where(F.col("loci").isNotNull())
-               .select("loci", trim_ws("Gene").alias("gene_a")).distinct())
+               .select("loci", trim_ws("Gene").alias("Gene")).distinct())
     pairs = (edges.where(F.col("Gene1") != F.col("Gene2"))
-             .select(F.least("Gene1", "Gene2").alias("gene_a"), F.greatest("Gene1", "Gene2").alias("gene_b"),
+             .select(F.least("Gene1", "Gene2").alias("Gene"), F.greatest("Gene1", "Gene2").alias("neighbour"),
                      "coexpression", "experiments", "database")
-             .groupBy("gene_a", "gene_b")
+             .groupBy("Gene", "neighbour")
              .agg(F.max("coexpression").alias("coexpression"), F.max("experiments").alias("experiments"),
                   F.max("database").alias("database")))
-    return (pairs.join(members, "gene_a")
-            .join(members.select("loci", F.col("gene_a").alias("gene_b")), ["loci", "gene_b"], "left_semi")
-            .select("loci", "gene_a", "gene_b", "coexpression", "experiments", "database"))
+    return pairs_within_loci(pairs, members).withColumnsRenamed({"Gene": "gene_a", "neighbour": "gene_b"})
