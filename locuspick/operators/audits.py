@@ -116,15 +116,13 @@ def channel_evidence_summary(links: DataFrame) -> DataFrame:
 def locus_network_density(locus_genes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per non-NULL locus with two or more distinct genes: genes, and linked unordered gene pairs.
 
-    Only network edges are walked (gene -> neighbour in the same locus); pairs
-    of genes within a locus are never enumerated.
+    Only network edges are walked; pairs of genes within a locus are never
+    enumerated, nor all links of a gene for each of its loci.
     """
     members = (locus_genes.where(F.col("loci").isNotNull())
                .select("loci", trim_ws("Gene").alias("Gene")).distinct())
     sizes = members.groupBy("loci").agg(F.count("*").alias("genes")).where(F.col("genes") >= 2)
-    linked = (members.join(pairs.where(F.col("Gene") < F.col("neighbour")), "Gene")
-              .join(members.select("loci", F.col("Gene").alias("neighbour")), ["loci", "neighbour"],
-                    "left_semi")
+    linked = (pairs_within_loci(pairs.where(F.col("Gene") < F.col("neighbour")), members)
               .groupBy("loci").agg(F.count("*").alias("linked_pairs")))
     return (sizes.join(linked, "loci", "left")
             .select("loci", "genes", F.coalesce("linked_pairs", F.lit(0)).cast("long").alias("linked_pairs")))

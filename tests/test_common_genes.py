@@ -52,6 +52,13 @@ def most_rows(df):
     return rows, max(found)
 
 
+def test_linked_pairs_of_each_locus(tables):
+    locus_genes, pairs = tables
+    rows, most = most_rows(audits.locus_network_density(locus_genes, pairs))
+    assert {tuple(r) for r in rows} == {(i, 2, 1) for i in range(MANY)}
+    assert most <= 4 * MANY
+
+
 def test_subnetwork_of_each_locus(tables):
     locus_genes, pairs = tables
     edges = pairs.select(F.col("Gene").alias("Gene1"), F.col("neighbour").alias("Gene2"),
