@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from locuspick.operators import across_loci, audits, recovery
+from locuspick.operators import across_loci, audits, random_picks, recovery
 from locuspick.sources.schemas import TABLE_SCHEMAS
 from tests.tables import candidate_row
 
@@ -31,7 +31,7 @@ def stored(monkeypatch):
             return kept
         return run
 
-    for module in (across_loci, recovery):
+    for module in (across_loci, random_picks, recovery):
         monkeypatch.setattr(module, "materialize", counted(module.materialize))
     return counts
 
@@ -83,3 +83,10 @@ def test_hiding_a_common_known_gene(tables, stored):
     got = hidden.select("direct_PPI_count", "secondary_PPI_count").distinct().collect()
     assert [tuple(r) for r in got] == [(0, 0)] and hidden.count() == 2 * MANY
     assert max(stored) <= 2 * MANY + 2
+
+
+def test_picks_keep_one_row_for_each_gene(tables, stored):
+    candidates, pairs = tables
+    got = random_picks.links_against_chance(candidates, candidates.where("Gene != 'AHUB'"), pairs).first()
+    assert (got.selected_genes, got.links) == (MANY, 1)
+    assert max(stored) <= 2 * MANY + 2
