@@ -75,36 +75,57 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     return (keys >> np.uint64(_KEY_BITS)).astype(np.int64), keys & _KEY_MASK, times, block.rows
 
 
+def _batches_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    """Number of texts and all their shingles, several thousand texts at a time."""
+    held, size, texts = [], 0, 0
+    for batch in batches:
+        for low, high in blocks(batch.column(0)):
+            held.append(shingles(batch.column(0).slice(low, high - low))[1])
+            size, texts = size + len(held[-1]), texts + high - low
+            if size > 4_000_000:
+                yield texts, np.concatenate(held)
+                held, size, texts = [], 0, 0
+    if held:
+        yield texts, np.concatenate(held)
+
+
 def frequent_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the shingles in at least ``FREQUENT_SHARE`` of all documents, in order, and their weights.
 
-    Tasks count several thousand documents at a time and pass on what occurs there twice or more,
-    so a count may miss one document for each such batch.
+    Counts are exact.  A first pass names candidates: each batch reports the shingles in at least half that share
+    of its own documents, so what all batches leave out stays below half the share of all.  At most twice
+    as many shingles as can be frequent remain; a second pass counts these in every document.
     """
-    ship_package(docs.sparkSession)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
-            keys, times = np.unique(np.concatenate(held), return_counts=True)
-            often = times >= 2
-            return pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(times[often])], names=["key", "n"])
-
-        held, size = [], 0
-        for batch in batches:
-            for low, high in blocks(batch.column(0)):
-                held.append(shingles(batch.column(0).slice(low, high - low))[1])
-                size += len(held[-1])
-                if size > 4_000_000:
-                    yield counted()
-                    held, size = [], 0
-        if held:
-            yield counted()
-
-    least = max(2.0, FREQUENT_SHARE * docs.count())
-    found = (docs.select(F.col(text).cast("string")).mapInArrow(run, "key long, n long")
+    spark = docs.sparkSession
+    ship_package(spark)
+    texts = docs.select(F.col(text).cast("string"))
+    half = FREQUENT_SHARE / 2
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for n, found in _batches_of_keys(batches):
+            keys, times = np.unique(found, return_counts=True)
+            often = times >= half * n
+            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(times[often])], names=["key", "n"])
+
+    total = docs.count()
+    least = max(2.0, FREQUENT_SHARE * total)
+    likely = (texts.mapInArrow(report, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+              .where(F.col("n") >= least - half * total - 1e-6).select("key").orderBy("key").toArrow())
+    candidates = spark.sparkContext.broadcast(np.asarray(likely.column(0)).view(np.uint64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = candidates.value
+        times = np.zeros(len(wanted), dtype=np.int64)
+        for _, found in _batches_of_keys(batches) if len(wanted) else ():
+            place = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
+            times += np.bincount(place[wanted[place] == found], minlength=len(wanted))
+        seen = times > 0
+        yield pa.RecordBatch.from_arrays([pa.array(wanted[seen].view(np.int64)), pa.array(times[seen])], names=["key", "n"])
+
+    found = (texts.mapInArrow(count, "key long, n long")
              .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("key").toArrow())
-    total = least / FREQUENT_SHARE
-    weights = np.log(total / np.minimum(np.asarray(found.column(1)), total)) / np.log(1 / FREQUENT_SHARE)
+    most = least / FREQUENT_SHARE
+    weights = np.log(most / np.minimum(np.asarray(found.column(1)), most)) / np.log(1 / FREQUENT_SHARE)
     return np.asarray(found.column(0)).view(np.uint64), np.clip(weights, LEAST_WEIGHT, 1.0)
 
 

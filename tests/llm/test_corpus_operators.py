@@ -62,6 +62,23 @@ def test_classes_hold_every_link_of_a_bucket(spark):
     assert {r.class_id for r in neardup.near_duplicate_classes(docs).collect()} == set(expected)
 
 
+@pytest.mark.parametrize("share, slices", [(0.001, 40), (0.4, 4), (0.4, 1)])
+def test_frequent_shingles_are_counted_in_every_document(spark, monkeypatch, share, slices):
+    monkeypatch.setattr(neardup, "FREQUENT_SHARE", share)
+    # Made-up texts of their own words and some of ten common phrases, each more often towards one end of the table.
+    random_ = random.Random(8)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(5)) for i in range(10)]
+    texts = [" ".join(_prose(100 + d, 20) + [p for i, p in enumerate(phrases) if random_.random() < (d if i % 2 else 40 - d) / 40])
+             for d in range(40)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize([(t,) for t in texts], slices), "text string")
+    counts = collections.Counter(neardup.shingles(pa.array(texts))[1].tolist())
+    least = max(2, share * 40)
+    keys, weights = neardup.frequent_shingles(docs, "text")
+    assert keys.tolist() == sorted(k for k, n in counts.items() if n >= least) and len(keys)
+    expected = [max(neardup.LEAST_WEIGHT, math.log(least / share / min(counts[k], least / share)) / math.log(1 / share)) for k in keys.tolist()]
+    assert weights.tolist() == pytest.approx(expected)
+
+
 def test_sampling_estimates_weighted_similarity():
     random_ = np.random.default_rng(5)
     keys = np.sort(random_.integers(0, 1 << 44, 900, dtype=np.uint64))
