@@ -24,7 +24,7 @@ def duckdb_result(sql: str, base_dir: str, extra_views: dict[str, str] | None =
         if os.path.exists(f"{base_dir}/{name}.parquet"):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     for name, body in (extra_views or {}).items():
-        con.execute(f"CREATE VIEW {name} AS {body}")
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS {body}")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
     return columns, cur.fetchall()
