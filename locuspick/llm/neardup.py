@@ -38,6 +38,8 @@ SAMPLES = BANDS * BAND_SAMPLES
 # most (shingles of a mean document / this share) shingles can be frequent.
 FREQUENT_SHARE = 0.001
 LEAST_WEIGHT = 0.3
+# Shingles that a task counts at once.
+COUNTED_SHINGLES = 1 << 20
 
 # Members of a bucket that are compared at once.
 BLOCK_MEMBERS = 2048
@@ -48,6 +50,8 @@ MIN_AGREEMENT = 0.5
 
 _KEY_BITS = 44
 _KEY_MASK = np.uint64((1 << _KEY_BITS) - 1)
+# Buckets in which shingles are counted; the 32 bits below name a shingle within its bucket.
+KEY_BUCKETS = 1 << (_KEY_BITS - 32)
 _DRAWS = 1 << 16
 
 
@@ -75,58 +79,57 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     return (keys >> np.uint64(_KEY_BITS)).astype(np.int64), keys & _KEY_MASK, times, block.rows
 
 
-def _batches_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
-    """Number of texts and all their shingles, several thousand texts at a time."""
-    held, size, texts = [], 0, 0
+def _dealt_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All shingles of the texts, each with the number of texts it stands in, in a bucket by the upper bits of its key."""
+    edges = np.arange(KEY_BUCKETS + 1, dtype=np.uint64) << np.uint64(32)
+
+    def dealt() -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(held), return_counts=True)
+        places = pa.py_buffer((np.searchsorted(keys, edges) * 4).astype(np.int32))
+        lists = [pa.Array.from_buffers(pa.binary(), KEY_BUCKETS, [None, places, pa.py_buffer(v.astype(np.uint32))]) for v in (keys, times)]
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(KEY_BUCKETS)), *lists], names=["bucket", "names", "times"])
+
+    held, size = [], 0
     for batch in batches:
         for low, high in blocks(batch.column(0)):
             held.append(shingles(batch.column(0).slice(low, high - low))[1])
-            size, texts = size + len(held[-1]), texts + high - low
-            if size > 4_000_000:
-                yield texts, np.concatenate(held)
-                held, size, texts = [], 0, 0
-    if held:
-        yield texts, np.concatenate(held)
+            size += len(held[-1])
+            if size >= COUNTED_SHINGLES:
+                yield dealt()
+                held, size = [], 0
+    if size:
+        yield dealt()
 
 
 def frequent_shingles(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the shingles in at least ``FREQUENT_SHARE`` of all documents, in order, and their weights.
 
-    Counts are exact.  A first pass names candidates: each batch reports the shingles in at least half that share
-    of its own documents, so what all batches leave out stays below half the share of all.  At most twice
-    as many shingles as can be frequent remain; a second pass counts these in every document.
+    Every shingle of every document is counted, the rare ones too.  Tasks send their counts packed, one row for
+    each bucket of keys, and the counts of a bucket are added up together.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(text).cast("string"))
-    half = FREQUENT_SHARE / 2
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for n, found in _batches_of_keys(batches):
-            keys, times = np.unique(found, return_counts=True)
-            often = times >= half * n
-            yield pa.RecordBatch.from_arrays([pa.array(keys[often].view(np.int64)), pa.array(times[often])], names=["key", "n"])
-
-    total = docs.count()
-    least = max(2.0, FREQUENT_SHARE * total)
-    likely = (texts.mapInArrow(report, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-              .where(F.col("n") >= least - half * total - 1e-6).select("key").orderBy("key").toArrow())
-    candidates = spark.sparkContext.broadcast(np.asarray(likely.column(0)).view(np.uint64))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = candidates.value
-        times = np.zeros(len(wanted), dtype=np.int64)
-        for _, found in _batches_of_keys(batches) if len(wanted) else ():
-            place = np.minimum(np.searchsorted(wanted, found), len(wanted) - 1)
-            times += np.bincount(place[wanted[place] == found], minlength=len(wanted))
-        seen = times > 0
-        yield pa.RecordBatch.from_arrays([pa.array(wanted[seen].view(np.int64)), pa.array(times[seen])], names=["key", "n"])
-
-    found = (texts.mapInArrow(count, "key long, n long")
-             .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).orderBy("key").toArrow())
+    least = max(2.0, FREQUENT_SHARE * docs.count())
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in _runs(batches):
+            for run in runs:
+                names, times = (np.frombuffer(b"".join(run.column(c).to_pylist()), dtype=np.uint32) for c in ("names", "times"))
+                names, place = np.unique(names, return_inverse=True)
+                total = np.bincount(place, weights=times, minlength=len(names)).astype(np.int64)
+                often = total >= least
+                keys = names[often].astype(np.int64) + (run.column("bucket")[0].as_py() << 32)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total[often])], names=["key", "n"])
+
+    # A few tasks for each core: many small ones would send many rows of few shingles.
+    texts = docs.select(F.col(text).cast("string")).coalesce(4 * spark.sparkContext.defaultParallelism)
+    dealt = texts.mapInArrow(_dealt_shingles, "bucket long, names binary, times binary")
+    found = dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add_up, "key long, n long").toArrow()
+    keys, times = np.asarray(found.column(0)).view(np.uint64), np.asarray(found.column(1))
+    order = np.argsort(keys)
     most = least / FREQUENT_SHARE
-    weights = np.log(most / np.minimum(np.asarray(found.column(1)), most)) / np.log(1 / FREQUENT_SHARE)
-    return np.asarray(found.column(0)).view(np.uint64), np.clip(weights, LEAST_WEIGHT, 1.0)
+    weights = np.log(most / np.minimum(times[order], most)) / np.log(1 / FREQUENT_SHARE)
+    return keys[order], np.clip(weights, LEAST_WEIGHT, 1.0)
 
 
 def tf_idf(keys: np.ndarray, times: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

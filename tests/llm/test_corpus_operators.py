@@ -79,6 +79,19 @@ def test_frequent_shingles_are_counted_in_every_document(spark, monkeypatch, sha
     assert weights.tolist() == pytest.approx(expected)
 
 
+def test_all_shingles_are_sent_in_a_fixed_number_of_rows():
+    texts = pa.array([" ".join(_prose(d, 60) + _prose(999, 9)) for d in range(30)] + [None, ""])
+    every = collections.Counter(neardup.shingles(texts)[1].tolist())
+    sent, = neardup._dealt_shingles(iter([pa.RecordBatch.from_arrays([texts.slice(0, 7)], names=["text"]),
+                                          pa.RecordBatch.from_arrays([texts.slice(7)], names=["text"])]))
+    found = {}
+    for row in sent.to_pylist():
+        names, times = (np.frombuffer(row[c], np.uint32).tolist() for c in ("names", "times"))
+        found.update({(row["bucket"] << 32) + name: n for name, n in zip(names, times, strict=True)})
+    assert found == every and max(every.values()) == 30
+    assert len(sent) == neardup.KEY_BUCKETS
+
+
 def test_sampling_estimates_weighted_similarity():
     random_ = np.random.default_rng(5)
     keys = np.sort(random_.integers(0, 1 << 44, 900, dtype=np.uint64))
