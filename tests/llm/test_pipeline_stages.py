@@ -56,3 +56,17 @@ def test_every_stage_takes_odd_and_empty_tables(spark, docs, scratch):
         assert stage(spark, docs.limit(0), scratch).count() == 0, name
         rows = stage(spark, docs.unionByName(docs), scratch).collect()
         assert {r.doc_id for r in rows} <= {r.doc_id for r in docs.collect()}, name
+
+
+def test_stages_pass_few_documents_at_once(spark, scratch, monkeypatch):
+    name = corpus_pipeline.BATCH_SETTING
+    before, seen = spark.conf.get(name), []
+
+    def stage(spark, docs, sf_dir):
+        seen.append(spark.conf.get(name))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    spark.range(3).selectExpr("id AS doc_id", "'some text' AS text").write.parquet(f"{scratch}/documents.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 3
+    assert seen == [str(corpus_pipeline.BATCH_DOCUMENTS)] * 2 and spark.conf.get(name) == before
