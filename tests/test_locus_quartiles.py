@@ -14,3 +14,10 @@ def test_exact_for_loci_of_any_size(spark):
     expected = {k: np.subtract(*np.quantile(np.array(xs), [0.75, 0.25])) for k, xs in scores.items() if k != 5}
     assert {r.loci for r in got} == set(expected)
     assert all(abs(r.IQR_Per_Locus - expected[r.loci]) < 1e-12 for r in got)
+
+
+def test_only_large_loci_are_bracketed(spark):
+    rows = [(locus, float(x)) for locus in range(300) for x in range(3)] + [(None, float(x)) for x in range(2500)]
+    scores = cand.with_locus_key(spark.createDataFrame(rows, "loci long, x double"))
+    brackets = cand.quartile_brackets(scores).select(cand.loci_from_key(), "part").collect()
+    assert sorted((r.loci, r.part) for r in brackets) == [(None, part) for part in range(cand.QUARTILE_PARTS)]
