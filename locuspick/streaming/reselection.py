@@ -29,6 +29,7 @@ from locuspick.operators import network as net
 from locuspick.operators import seeds as sd
 from locuspick.operators import selection as sel
 from locuspick.operators.revisions import LATEST_COLUMNS, apply_revisions, latest_revisions
+from locuspick.session import materialize
 from locuspick.sources import sinks
 from locuspick.sources.tables import read_table
 from locuspick.streaming.keyed_table import KeyedTable
@@ -39,6 +40,10 @@ SELECTION_SCHEMA = ("loci long, Gene string, RF_Score double, Training_Score dou
                     "secondary_PPI_count long, tier int")
 
 
+# What the selection needs to know of a candidate.
+ANNOTATED_COLUMNS = [c for c in sel.SELECTION_COLUMNS if c != "tier"]
+
+
 class ReselectionTables:
     def __init__(self, root: str):
         self.root = root
@@ -63,13 +68,11 @@ class ReselectionTables:
     def select(self, spark: SparkSession, rows: DataFrame, all_rows: DataFrame | None = None) -> DataFrame:
         """Selection over ``rows`` with seeds taken from ``all_rows`` (default: ``rows``)."""
         pairs = spark.read.parquet(self.pairs)
-        if all_rows is not None:
-            # Both counts of a gene need only its own links and those of its neighbours.
-            genes = rows.select(trim_ws("Gene").alias("Gene")).distinct()
-            near = pairs.join(genes, "Gene", "left_semi").select(F.col("neighbour").alias("Gene"))
-            pairs = pairs.join(genes.unionByName(near).distinct(), "Gene", "left_semi")
-        seeds = sd.seed_rows(rows if all_rows is None else all_rows)
-        annotated = cand.annotate_candidates(cand.clean_candidates(rows), sd.gene_counts(pairs, seeds))
+        # Counts are needed for the genes of ``rows`` only.
+        genes = None if all_rows is None else sd.candidate_genes(rows)
+        counts = sd.gene_counts(pairs, sd.seed_rows(rows if all_rows is None else all_rows), genes)
+        # The selection reads its candidates several times; stored, they are annotated once.
+        annotated = materialize(cand.annotate_candidates(cand.clean_candidates(rows), counts).select(*ANNOTATED_COLUMNS))
         return sel.selected_rows(sel.flag_candidates(annotated)).select(*sel.SELECTION_COLUMNS)
 
     def changed_seeds(self, spark: SparkSession, latest: DataFrame, batch_id: int) -> DataFrame:
@@ -79,7 +82,8 @@ class ReselectionTables:
             stored = sinks.read_candidates(spark, self.candidates).withColumn("Gene", trim_ws("Gene")) \
                 .join(latest.select("Gene").distinct(), "Gene", "left_semi")
             before, after = sd.seed_genes(stored), sd.seed_genes(apply_revisions(stored, latest))
-            changed = before.join(after, "Gene", "left_anti").unionByName(after.join(before, "Gene", "left_anti"))
+            # A gene that is a seed on one side only.
+            changed = before.unionByName(after).groupBy("Gene").count().where(F.col("count") == 1).select("Gene")
             changed.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
@@ -96,9 +100,9 @@ class ReselectionTables:
     def affected_loci(self, spark: SparkSession, rows: DataFrame, changed: DataFrame, revised: DataFrame) -> DataFrame:
         """Locus keys of the revised rows and of genes within two steps of a changed seed."""
         pairs = spark.read.parquet(self.pairs)
-        one_step = pairs.join(changed, "Gene", "left_semi").select(F.col("neighbour").alias("Gene")).distinct()
-        two_steps = pairs.join(one_step, "Gene", "left_semi").select(F.col("neighbour").alias("Gene"))
-        genes = changed.unionByName(one_step).unionByName(two_steps).distinct()
+        neighbours = lambda genes: pairs.join(genes, "Gene", "left_semi").select(F.col("neighbour").alias("Gene"))
+        one_step = changed.unionByName(neighbours(changed)).distinct()
+        genes = changed.unionByName(neighbours(one_step)).distinct()
         near = cand.with_locus_key(rows.withColumn("Gene", trim_ws("Gene"))).join(genes, "Gene", "left_semi")
         return near.select(*cand.LOCUS_KEY).unionByName(cand.with_locus_key(revised).select(*cand.LOCUS_KEY)).distinct()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from locuspick.plans import network as netp
 from locuspick.plans import revisions as revp
 from locuspick.sources import validate as vd
+from locuspick.sources.schemas import LOCUS_GENES
 from locuspick.sources.tables import read_table
 from locuspick.streaming import jobs, reselection
 from tests.oracle import data_dir, normalized
@@ -101,6 +102,19 @@ def test_reselection_stream_equals_batch(spark, scratch, parts):
     assert _rows(got) == _rows(revp.reselect_after_revisions(spark, base))
 
 
+def test_affected_loci_are_annotated_once(spark, scratch):
+    links = [("A", "C"), ("B", "T"), ("S", "T")]
+    tables = reselection.ReselectionTables(scratch)
+    spark.createDataFrame(links + [(b, a) for a, b in links], "Gene string, neighbour string").write.parquet(tables.pairs)
+    scored = [(1, "A", 0.5, 0.0), (1, "B", 0.5, 0.0), (2, "S", 0.9, 1.0), (2, "T", 0.1, 0.0)]
+    given = spark.createDataFrame(scored, "loci long, Gene string, RF_Score double, Training_Score double")
+    rows = given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in LOCUS_GENES])
+    got = tables.select(spark, rows.where("loci = 1"), rows)
+    # B wins by its neighbour T, which lies in another locus and touches the seed S.
+    assert [tuple(r) for r in got.collect()] == [(1, "B", 0.5, 0.0, 0, 1, 3)]
+    assert not got.inputFiles(), "the network is read again whenever the selection reads its candidates"
+
+
 def test_continuous_trigger_reaches_the_same_table(spark, scratch):
     arrivals = _Arrivals(spark, scratch, "score_revisions", "revision_id", 2)
     base = arrivals.base
